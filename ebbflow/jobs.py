@@ -8,8 +8,9 @@ lazy DataFrame with the job's output columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbflow.operators import traffic
+from ebbflow.operators import sensors, traffic
 from ebbflow.tables import load
 
 
@@ -74,3 +75,91 @@ def dedupe_redelivered_behavior(spark: SparkSession, data_dir: str) -> DataFrame
 def redistribute_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream spread round-robin over 8 partitions."""
     return traffic.redistribute(load(spark, data_dir, "behavior_log"), 8)
+
+
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "sensor_readings")
+
+
+def sensor_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running level total per sensor after every reading."""
+    return sensors.running_sum(_readings(spark, data_dir))
+
+
+def sensor_running_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean level per sensor after every reading."""
+    return sensors.running_avg(_readings(spark, data_dir))
+
+
+def sensor_running_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct levels per sensor so far, after every reading."""
+    return sensors.running_distinct(_readings(spark, data_dir))
+
+
+def sensor_running_top3(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three highest levels per sensor so far, after every reading."""
+    return sensors.running_top(_readings(spark, data_dir), 3)
+
+
+def consecutive_high_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two adjacent readings of a sensor both above level 10."""
+    return sensors.consecutive_high(_readings(spark, data_dir))
+
+
+def sliding_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every second reading, the sensor's last three readings."""
+    return sensors.count_windows(_readings(spark, data_dir), 3, 2)
+
+
+def tumbling_count_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disjoint batches of three readings per sensor."""
+    return sensors.count_windows(_readings(spark, data_dir), 3, 3)
+
+
+def sensor_json_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message payload after every reading: the sensor's running record."""
+    return sensors.running_records(_readings(spark, data_dir)).select(
+        "seq", "value")
+
+
+def sensor_history_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor ordered list of running records, as a store holds it."""
+    return sensors.running_records(_readings(spark, data_dir)).select(
+        F.col("id").alias("key"), "pos", "value")
+
+
+def sensor_latest_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest running record per sensor, as a key-value store holds it."""
+    return sensors.latest_json(_readings(spark, data_dir))
+
+
+def sensor_to_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest running record per sensor, as a search index holds it."""
+    return sensors.latest_json(_readings(spark, data_dir), "doc_id", "document")
+
+
+def sensor_upsert_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest running record per sensor, as the upserted table holds it."""
+    return sensors.latest_records(_readings(spark, data_dir))
+
+
+def route_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings labelled main, s2 or other by first matching rule."""
+    return sensors.route(_readings(spark, data_dir))
+
+
+def table_filter_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SQL over the readings: sensor_1's ids and levels."""
+    return sensors.table_filter_project(spark, _readings(spark, data_dir))
+
+
+def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and switch updates as one typed stream."""
+    return sensors.merge_streams(_readings(spark, data_dir),
+                                 load(spark, data_dir, "config_updates"))
+
+
+def config_switch_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's branch from the switch value in force at its time."""
+    return sensors.apply_config(_readings(spark, data_dir),
+                                load(spark, data_dir, "config_updates"))

@@ -129,14 +129,15 @@ def _last(arr: Column, k: int) -> Column:
 
 def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
               order: Sequence[str] | str, payload: Sequence[str],
-              before: int = 0, after: int = 0,
+              before: int = 0, after: int = 0, position: str | None = None,
               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Attach the ``before`` preceding and ``after`` following rows of a key.
 
     Adds ``prev_rows`` (up to ``before`` structs of ``payload``, oldest
     first) and ``next_rows`` (up to ``after`` structs, nearest first) in
     ``order``. This is ``lag``/``lead`` and short row frames without sending
-    a whole key to one task.
+    a whole key to one task. With ``position`` set, also adds that column:
+    the row's 1-based position within its key.
     """
     keys, order = _cols(keys), _cols(order)
     d = with_bucket(df, order[0], target_rows)
@@ -150,13 +151,17 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
         cols["_nin"] = F.collect_list(item).over(w.rowsBetween(1, after))
     d = d.withColumns(cols)
 
-    edge_rows = d.where((F.col("_rn") <= after)
+    edge_rows = d.where((F.col("_rn") <= F.greatest(F.lit(after), F.lit(1)))
                         | (F.col("_rn") > F.col("_cnt") - before))
     edges = edge_rows.groupBy(*keys, _B).agg(F.array_sort(F.collect_list(
         F.struct(F.col("_rn").alias("rn"), F.col("_cnt").alias("cnt"),
                  item.alias("v")))).alias("_e"))
     w_b = _window(keys).orderBy(_B)
     halo = []
+    if position:
+        halo.append(F.coalesce(F.sum(F.get("_e", 0)["cnt"]).over(
+            w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            .alias("_po"))
     if before:
         tails = F.transform(F.filter("_e", lambda x: x["rn"] > x["cnt"] - before),
                             lambda x: x["v"])
@@ -178,9 +183,11 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
     if after:
         final["next_rows"] = F.slice(F.concat(F.col("_nin"),
                                               F.coalesce("_nh", empty)), 1, after)
+    if position:
+        final[position] = (F.col("_po") + F.col("_rn")).cast("long")
     out = out.withColumns(final)
     return out.drop(*[c for c in ("_rn", "_cnt", "_pin", "_nin", "_ph", "_nh",
-                                  _B) if c in out.columns])
+                                  "_po", _B) if c in out.columns])
 
 
 def item_type(df: DataFrame, payload: Sequence[str]):
@@ -196,3 +203,86 @@ def row_number(df: DataFrame, keys: Sequence[str] | str | None,
     """1-based position of each row within its key in ``order``."""
     return running(df, keys, order, {name: ("count", F.lit(1))},
                    target_rows=target_rows)
+
+
+def running_set(df: DataFrame, keys: Sequence[str] | str | None,
+                order: Sequence[str] | str, value: str, name: str,
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Sorted distinct non-null ``value``s of the key seen so far, per row.
+
+    Inside a bucket the set grows with a running ``collect_set``. The values
+    contributed by earlier buckets come from a small time line per key: each
+    distinct value once, at the bucket where it first appears.
+    """
+    keys, order = _cols(keys), _cols(order)
+    d = with_bucket(df, order[0], target_rows)
+    w_in = _window(keys, _B).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_in", F.collect_set(value).over(w_in))
+    firsts = (d.where(F.col(value).isNotNull()).groupBy(*keys, value)
+              .agg(F.min(_B).alias(_B))
+              .select(*keys, _B, F.lit(1).alias("_k"), F.col(value).alias("_v")))
+    present = (d.select(*keys, _B).distinct()
+               .select(*keys, _B, F.lit(0).alias("_k"),
+                       F.lit(None).cast(df.schema[value].dataType).alias("_v")))
+    w_t = _window(keys).orderBy(_B, "_k").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    before = (present.unionByName(firsts)
+              .withColumn("_pre", F.collect_set("_v").over(w_t))
+              .where(F.col("_k") == 0).select(*keys, _B, "_pre"))
+    out = d.join(before, on=[*keys, _B], how="left")
+    merged = F.array_sort(F.array_union(
+        F.coalesce("_pre", F.array().cast(F.ArrayType(df.schema[value].dataType))),
+        F.col("_in")))
+    return out.withColumn(name, merged).drop("_in", "_pre", _B)
+
+
+def _chain_top(df: DataFrame, part: list[str], order: list[str],
+               value: Column, k: int, prefix: str) -> DataFrame:
+    """Running k largest values as columns prefix1..prefixk (descending).
+
+    The j-th largest so far is the running maximum, over rows, of the
+    smaller of the row's value and the (j-1)-th largest just before it.
+    """
+    w = _window(part).orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn(f"{prefix}1", F.max(value).over(run))
+    for j in range(2, k + 1):
+        prev = F.lag(f"{prefix}{j - 1}").over(w)
+        df = df.withColumn(f"_cand{j}", F.when(prev.isNotNull() & value.isNotNull(),
+                                               F.least(value, prev)))
+        df = df.withColumn(f"{prefix}{j}", F.max(f"_cand{j}").over(run))
+        df = df.drop(f"_cand{j}")
+    return df
+
+
+def running_top(df: DataFrame, keys: Sequence[str] | str | None,
+                order: Sequence[str] | str, value: str, k: int, name: str,
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """The ``k`` largest non-null ``value``s of the key so far, descending.
+
+    Duplicates are kept. Each bucket computes its own running top-k; the
+    top-k of all earlier buckets comes from the same computation run over a
+    small table of per-bucket top-k lists, and the two lists are merged.
+    """
+    keys, order = _cols(keys), _cols(order)
+    d = with_bucket(df, order[0], target_rows)
+    d = _chain_top(d, keys + [_B], order, F.col(value), k, "_m")
+    tops = F.array_compact(F.array(*[F.col(f"_m{j}") for j in range(1, k + 1)]))
+    d = d.withColumn("_in", tops)
+    order_key = F.struct(*[F.col(c) for c in order])
+    per_bucket = (d.groupBy(*keys, _B).agg(F.max_by("_in", order_key).alias("_t"))
+                  .select(*keys, _B, F.posexplode_outer("_t").alias("_i", "_x"))
+                  .withColumn("_i", F.coalesce("_i", F.lit(0))))
+    chained = _chain_top(per_bucket, keys, [_B, "_i"], F.col("_x"), k, "_p")
+    through = (chained.groupBy(*keys, _B).agg(F.max_by(
+        F.array_compact(F.array(*[F.col(f"_p{j}") for j in range(1, k + 1)])),
+        "_i").alias("_thr")))
+    before = through.select(*keys, _B, F.lag("_thr").over(
+        _window(keys).orderBy(_B)).alias("_pre"))
+    out = d.join(before, on=[*keys, _B], how="left")
+    empty = F.array().cast(F.ArrayType(df.schema[value].dataType))
+    merged = F.slice(F.sort_array(F.concat(F.coalesce("_pre", empty),
+                                           F.col("_in")), asc=False), 1, k)
+    return (out.withColumn(name, merged)
+            .drop("_in", "_pre", _B, *[f"_m{j}" for j in range(1, k + 1)]))
