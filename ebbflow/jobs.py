@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.operators import sensors, traffic
+from ebbflow.operators import lateness, sensors, text, traffic, windows
 from ebbflow.tables import load
 
 
@@ -163,3 +163,74 @@ def config_switch_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's branch from the switch value in force at its time."""
     return sensors.apply_config(_readings(spark, data_dir),
                                 load(spark, data_dir, "config_updates"))
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "text_lines")
+
+
+def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word over all text lines."""
+    return text.word_count(_lines(spark, data_dir))
+
+
+def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line's words with their positions."""
+    return text.tokenize(_lines(spark, data_dir))
+
+
+def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per word occurrence, the count of that word so far."""
+    return text.running_word_count(_lines(spark, data_dir))
+
+
+def recoverable_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``word_n`` messages a restartable running word count delivers."""
+    return text.word_count_messages(
+        text.running_word_count(_lines(spark, data_dir)))
+
+
+def token_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comma-separated tokens of every line, as an ordered log."""
+    return text.token_log(_lines(spark, data_dir))
+
+
+def tumbling_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor per 5-second window."""
+    return windows.window_rows(_readings(spark, data_dir), size=5000)
+
+
+def tumbling_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level total and first timestamp per sensor per 5-second window."""
+    return windows.window_sum(_readings(spark, data_dir), size=5000)
+
+
+def tumbling_window_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean level per sensor per 5-second window."""
+    return windows.window_avg(_readings(spark, data_dir), size=5000)
+
+
+def sliding_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 5-second windows starting every 2 seconds."""
+    return windows.window_rows(_readings(spark, data_dir), size=5000,
+                               slide=2000)
+
+
+def session_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor session (more than 3 s of silence splits)."""
+    return windows.session_rows(_readings(spark, data_dir), gap=3000)
+
+
+def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watermark in force at each reading and the reading's lag."""
+    return lateness.watermark_trace(_readings(spark, data_dir))
+
+
+def split_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings tagged late when their 5-second window had closed."""
+    return lateness.split_late_rows(_readings(spark, data_dir))
+
+
+def window_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-second window firings with 2 seconds of allowed lateness."""
+    return lateness.window_with_lateness(_readings(spark, data_dir))

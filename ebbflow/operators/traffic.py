@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.time import floor_to, is_exactly
+from ebbflow.operators.windows import with_windows
 from ebbflow.plans import ordered
 
 HOUR = 3600
@@ -21,26 +22,6 @@ def page_views(behavior: DataFrame) -> DataFrame:
     return behavior.where(is_exactly("behavior", "pv"))
 
 
-def with_windows(df: DataFrame, size: int, slide: int, time_col: str = "ts",
-                 unit: str = "s") -> DataFrame:
-    """Add ``window_start``/``window_end`` (epoch, same unit as ``time_col``).
-
-    ``size`` and ``slide`` are in that unit too. One output row per window
-    holding the row; rows with a null time are dropped. Uses Spark's
-    ``window`` so batch and streaming plans agree.
-    """
-    if unit == "s":
-        to_ts, from_ts, word = F.timestamp_seconds, F.unix_seconds, "seconds"
-    else:
-        to_ts, from_ts, word = F.timestamp_millis, F.unix_millis, "milliseconds"
-    w = F.window(to_ts(F.col(time_col)), f"{size} {word}", f"{slide} {word}")
-    return (df.where(F.col(time_col).isNotNull())
-            .withColumn("_w", w)
-            .withColumn("window_start", from_ts(F.col("_w.start")))
-            .withColumn("window_end", from_ts(F.col("_w.end")))
-            .drop("_w"))
-
-
 def hot_items(behavior: DataFrame, size: int = 2 * HOUR, slide: int = HOUR,
               n: int = 3) -> DataFrame:
     """Top ``n`` most viewed items per sliding window.
