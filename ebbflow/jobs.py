@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.operators import lateness, sensors, text, traffic, windows
+from ebbflow.operators import (activity, fraud, lateness, orders, sensors, text,
+                               traffic, windows)
 from ebbflow.tables import load
 
 
@@ -234,3 +235,64 @@ def split_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-second window firings with 2 seconds of allowed lateness."""
     return lateness.window_with_lateness(_readings(spark, data_dir))
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pays matched with provider receipts on transaction id."""
+    return orders.reconcile_payments(load(spark, data_dir, "order_log"),
+                                     load(spark, data_dir, "receipt_log"))
+
+
+def order_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-order creation, payment, delay and receipt flags."""
+    return orders.payment_audit(load(spark, data_dir, "order_log"),
+                                load(spark, data_dir, "receipt_log"))
+
+
+def receipt_match_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily receipts per channel, matched and unmatched."""
+    return orders.receipts_by_channel(load(spark, data_dir, "receipt_log"),
+                                      load(spark, data_dir, "order_log"))
+
+
+def order_status_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order status from 30-minute event-time sessions."""
+    return orders.status_by_session(load(spark, data_dir, "order_log"))
+
+
+def order_status_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order status from a create-then-pay pattern within 30 minutes."""
+    return orders.status_by_pattern(load(spark, data_dir, "order_log"))
+
+
+def ad_click_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ad click with its capped daily count and blacklist status."""
+    return fraud.ad_click_blacklist(load(spark, data_dir, "ad_click_log"))
+
+
+def ad_clicks_by_province_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily clicks per province and ad without blocked clicks."""
+    return fraud.clean_province_clicks(load(spark, data_dir, "ad_click_log"))
+
+
+def login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two adjacent failed logins of a user within 2 seconds."""
+    return fraud.login_fail_pairs(load(spark, data_dir, "login_log"))
+
+
+def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive failed logins in event time, at most 2 seconds apart."""
+    return fraud.login_fail_bursts(load(spark, data_dir, "login_log"))
+
+
+def channel_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketing events per channel and behaviour."""
+    return activity.channel_behavior_counts(load(spark, data_dir, "marketing_log"))
+
+
+def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One user-activity stream from four logs."""
+    return activity.union_activity(load(spark, data_dir, "behavior_log"),
+                                   load(spark, data_dir, "ad_click_log"),
+                                   load(spark, data_dir, "login_log"),
+                                   load(spark, data_dir, "marketing_log"))
