@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.operators import (activity, fraud, lateness, orders, sensors, text,
+from ebbflow.operators import (activity, alerts, fraud, lateness, orders,
+                               patterns, sensors, text,
                                traffic, windows)
 from ebbflow.tables import load
 
@@ -296,3 +297,55 @@ def union_streams(spark: SparkSession, data_dir: str) -> DataFrame:
                                    load(spark, data_dir, "ad_click_log"),
                                    load(spark, data_dir, "login_log"),
                                    load(spark, data_dir, "marketing_log"))
+
+
+def pattern_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor_1 reading with the next sensor_1 reading."""
+    return patterns.match_times(_readings(spark, data_dir),
+                                patterns.sensor_is("sensor_1"))
+
+
+def pattern_until(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All runs of sensor_1 readings not crossing a sensor_2 reading."""
+    return patterns.match_until(_readings(spark, data_dir),
+                                patterns.sensor_is("sensor_1"),
+                                patterns.sensor_is("sensor_2"))
+
+
+def pattern_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two to four consecutive sensor_1 readings."""
+    return patterns.match_repeat(_readings(spark, data_dir),
+                                 patterns.sensor_is("sensor_1"), 2, 4)
+
+
+def pattern_any(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings from sensor_1 or above level 20."""
+    return patterns.match_any(_readings(spark, data_dir),
+                              [patterns.sensor_is("sensor_1"), F.col("vc") > 20])
+
+
+def pattern_next_within(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sensor_1 directly followed by sensor_2 within 2 s, with timeouts."""
+    return patterns.match_next_within(_readings(spark, data_dir),
+                                      patterns.sensor_is("sensor_1"),
+                                      patterns.sensor_is("sensor_2"), 2000)
+
+
+def delayed_threshold_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert 5 s after a high reading unless the next one falls below 10."""
+    return alerts.delayed_threshold_alert(_readings(spark, data_dir))
+
+
+def wall_clock_threshold_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5-second high-level alert on the job's processing clock."""
+    return alerts.wall_clock_threshold_alert(_readings(spark, data_dir))
+
+
+def rising_level_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert when a sensor's level has not fallen for 5 seconds."""
+    return alerts.rising_level_alert(_readings(spark, data_dir))
+
+
+def sensor_daily_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings, alerts of three kinds, late readings."""
+    return alerts.daily_alert_digest(_readings(spark, data_dir))
