@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ebbflow.operators import (activity, alerts, fraud, lateness, orders,
                                patterns, sensors, text,
                                traffic, windows)
+from ebbflow.sources import ingest
 from ebbflow.tables import load
 
 
@@ -349,3 +350,8 @@ def rising_level_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_daily_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor and day: readings, alerts of three kinds, late readings."""
     return alerts.daily_alert_digest(_readings(spark, data_dir))
+
+
+def ingest_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity and event time of every raw landing line."""
+    return ingest.validate_feed(load(spark, data_dir, "raw_feed"))
