@@ -9,7 +9,7 @@ row. A reading is late when its *window* has closed: ``wm >= window_end``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbflow.functions.time import floor_to
@@ -89,21 +89,19 @@ def window_with_lateness(readings: DataFrame, key: str = "id",
     tagged = tagged.withColumn(
         "_state", F.when(wm.isNull() | (wm < end), "on_time")
         .when(wm < end + lateness, "admitted").otherwise("dropped"))
-    group = [key, "window_start"]
-    on_time = (tagged.where(F.col("_state") == "on_time").groupBy(*group)
-               .agg(F.sort_array(F.collect_list("seq")).alias("_base")))
-    late = tagged.where(F.col("_state") == "admitted")
-    w = Window.partitionBy(*group).orderBy("seq")
-    late = (late.withColumn("firing", F.row_number().over(w))
-            .withColumn("_late", F.collect_list("seq").over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .select(*group, "firing", "_late"))
-    empty = F.array().cast("array<bigint>")
-    first = on_time.select(*group, F.lit(0).alias("firing"),
-                           F.col("_base").alias("seqs"))
-    refire = (late.join(on_time, group, "left")
-              .select(*group, "firing",
-                      F.concat(F.coalesce("_base", empty), "_late")
+    state = F.col("_state")
+    grouped = tagged.groupBy(key, "window_start").agg(
+        F.sort_array(F.collect_list(F.when(state == "on_time", F.col("seq"))))
+        .alias("_base"),
+        F.sort_array(F.collect_list(F.when(state == "admitted", F.col("seq"))))
+        .alias("_late"))
+    first = (grouped.where(F.size("_base") > 0)
+             .select(key, "window_start", F.lit(0).alias("firing"),
+                     F.col("_base").alias("seqs")))
+    refire = (grouped.select(key, "window_start", "_base",
+                             "_late", F.posexplode("_late").alias("_i", "_s"))
+              .select(key, "window_start", (F.col("_i") + 1).alias("firing"),
+                      F.concat("_base", F.slice("_late", 1, F.col("_i") + 1))
                       .alias("seqs")))
     out = first.unionByName(refire)
     return out.select(key, F.col("window_start").cast("long"),

@@ -130,33 +130,29 @@ def status_by_session(orders: DataFrame, gap: int = 1800,
     session of exactly two rows is ``paid``. Otherwise its first row by seq
     decides: a create is remembered (``unpaid`` if no later session
     follows), a pay is ``paid_late`` after a remembered create and
-    ``pay_without_create`` otherwise.
+    ``pay_without_create`` otherwise. What a session needs from its order's
+    other sessions (the first remembered create, the last session) is one
+    per-order aggregate joined back.
     """
-    d = ordered.neighbors(orders, "order_id", ["ts", "seq"], ["ts"], before=1,
+    d = ordered.neighbors(orders, "order_id", ["ts", "seq"], ["ts", "seq"],
+                          opens=lambda p, c: c["ts"] - p["ts"] > gap,
                           target_rows=target_rows)
-    prev = F.get("prev_rows", 0)["ts"]
-    d = d.withColumn("_open", F.when(prev.isNull() | (F.col("ts") - prev > gap),
-                                     F.col("ts")))
-    d = ordered.running(d.drop("prev_rows"), "order_id", ["ts", "seq"],
-                        {"session_start": ("max", F.col("_open"))},
-                        target_rows=target_rows)
-    sessions = d.groupBy("order_id", "session_start").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by("event_type", "seq").alias("_first"),
-        F.max("ts").alias("_last"))
+    sessions = d.groupBy("order_id", F.col("seg_start.ts").alias("session_start")
+                         ).agg(F.count(F.lit(1)).alias("_n"),
+                               F.min_by("event_type", "seq").alias("_first"),
+                               F.max("ts").alias("_last"))
     remembered = (F.col("_n") != 2) & is_exactly("_first", "create")
     sessions = sessions.withColumn("_rem", remembered)
-    sessions = ordered.running(sessions, "order_id", "session_start",
-                               {"_prior": ("count", F.when(F.col("_rem"), 1))},
-                               exclusive=True, target_rows=target_rows)
-    last = sessions.groupBy("order_id").agg(
+    per_order = sessions.groupBy("order_id").agg(
+        F.min(F.when(F.col("_rem"), F.col("session_start"))).alias("_first_rem"),
         F.max("session_start").alias("_final"))
-    sessions = sessions.join(last, "order_id")
+    sessions = sessions.join(per_order, "order_id")
     lone_pay = (F.col("_n") != 2) & is_exactly("_first", "pay")
     status = (F.when(F.col("_n") == 2, "paid")
               .when(F.col("_rem") & (F.col("session_start") == F.col("_final")),
                     "unpaid")
-              .when(lone_pay & (F.col("_prior") > 0), "paid_late")
+              .when(lone_pay & (F.col("_first_rem") < F.col("session_start")),
+                    "paid_late")
               .when(lone_pay, "pay_without_create"))
     return (sessions.withColumn("status", status)
             .where(F.col("status").isNotNull())
@@ -195,25 +191,26 @@ def status_by_pattern(orders: DataFrame, within: int = 1800,
     ``within`` earlier is ``paid``; any other pay is ``paid_late`` when a
     create came before it, else ``pay_without_create``; a create after which
     no pay follows at all is ``unpaid``. A paired pay is never also a lone
-    pay. Pays after a row are the order's pay total minus the running count.
+    pay. "Before" and "after" compare with the order's first create and
+    last pay, one per-order aggregate joined back.
     """
-    order = ["ts", "seq"]
-    d = ordered.neighbors(orders, "order_id", order, ["event_type", "ts"],
-                          before=1, target_rows=target_rows)
-    d = ordered.running(d, "order_id", order, {
-        "_creates": ("count", F.when(_is_create(), 1)),
-        "_pays": ("count", F.when(_is_pay(), 1)),
-    }, target_rows=target_rows)
-    totals = orders.groupBy("order_id").agg(F.count_if(_is_pay()).alias("_all_pays"))
-    d = d.join(totals, "order_id")
+    d = ordered.neighbors(orders, "order_id", ["ts", "seq"],
+                          ["event_type", "ts"], before=1,
+                          target_rows=target_rows)
+    key = F.struct("ts", "seq")
+    per_order = orders.groupBy("order_id").agg(
+        F.min(F.when(_is_create(), key)).alias("_first_create"),
+        F.max(F.when(_is_pay(), key)).alias("_last_pay"))
+    d = d.join(per_order, "order_id")
     prev = F.get("prev_rows", 0)
     paired = (is_exactly(prev["event_type"], "create")
               & (F.col("ts") - prev["ts"] < within))
+    created_before = F.coalesce(F.col("_first_create") < key, F.lit(False))
+    pay_after = F.coalesce(F.col("_last_pay") > key, F.lit(False))
     status = (F.when(_is_pay() & paired, "paid")
-              .when(_is_pay() & (F.col("_creates") > 0), "paid_late")
+              .when(_is_pay() & created_before, "paid_late")
               .when(_is_pay(), "pay_without_create")
-              .when(_is_create() & (F.col("_all_pays") - F.col("_pays") == 0),
-                    "unpaid"))
+              .when(_is_create() & ~pay_after, "unpaid"))
     return (d.withColumn("status", status).where(F.col("status").isNotNull())
             .select("seq", "order_id", "ts", "status"))
 

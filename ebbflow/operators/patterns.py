@@ -86,16 +86,20 @@ def match_until(df: DataFrame, pred: Column, stop: Column,
     (segment, position), an equi-join spread by position.
     """
     timed = df.where(F.col("ts").isNotNull())
-    seg = ordered.running(timed.withColumn("_stop", stop).withColumn("_hit", pred),
-                          _keys(key), ORDER,
-                          {"_seg": ("count", F.when(F.col("_stop"), 1))},
-                          target_rows=target_rows)
-    hits = seg.where(F.col("_hit") & ~F.col("_stop"))
+    flagged = timed.withColumn("_stop", F.coalesce(stop, F.lit(False)))
+    flagged = flagged.withColumn("_hit", F.coalesce(pred, F.lit(False))
+                                 & ~F.col("_stop"))
+    seg = ordered.running(flagged, _keys(key), ORDER, {
+        "_seg": ("count", F.when(F.col("_stop"), 1)),
+        "_hits": ("count", F.when(F.col("_hit"), 1)),
+    }, target_rows=target_rows)
+    hits = seg.where(F.col("_hit"))
     group = _keys(key) + ["_seg"]
-    hits = ordered.row_number(hits, group, ORDER, "_pos", target_rows)
-    sizes = hits.groupBy(*group).agg(F.count(F.lit(1)).alias("_m"))
-    starts = (hits.join(sizes, group)
-              .withColumn("n", F.explode(F.sequence(
+    sizes = hits.groupBy(*group).agg(F.min("_hits").alias("_base"),
+                                     F.count(F.lit(1)).alias("_m"))
+    hits = (hits.join(sizes, group)
+            .withColumn("_pos", F.col("_hits") - F.col("_base") + 1))
+    starts = (hits.withColumn("n", F.explode(F.sequence(
                   F.lit(1), F.col("_m") - F.col("_pos") + 1)))
               .withColumn("_end", F.col("_pos") + F.col("n") - 1)
               .select(*group, "_end", "n", F.col("seq").alias("first_seq"),

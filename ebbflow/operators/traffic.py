@@ -116,9 +116,9 @@ def windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
                                   F.lit(0).alias("kind"),
                                   F.lit(0).cast("long").alias("n"))
                 .unionByName(firsts.select("t", F.lit(1).alias("kind"), "n")))
+    width = ordered.bucket_width(views, "ts", target_rows)
     cum = (ordered.running(timeline, None, ["t", "kind"],
-                           {"cum_uv": ("sum", F.col("n"))},
-                           target_rows=target_rows)
+                           {"cum_uv": ("sum", F.col("n"))}, width=width)
            .where(F.col("kind") == 0)
            .select(F.col("t").alias("window_end"), "cum_uv").distinct())
     return (per_window.join(cum, "window_end")
@@ -223,9 +223,10 @@ def unique_visitor_count(behavior: DataFrame,
                          target_rows: int = ordered.DEFAULT_TARGET_ROWS
                          ) -> DataFrame:
     """Running distinct-viewer count, one row per user at first appearance."""
-    firsts = (page_views(behavior).groupBy("user_id")
-              .agg(F.min("seq").alias("first_seq")))
-    return (ordered.row_number(firsts, None, "first_seq", "uv", target_rows)
+    views = page_views(behavior)
+    firsts = views.groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+    width = ordered.bucket_width(views, "seq", target_rows)
+    return (ordered.row_number(firsts, None, "first_seq", "uv", width=width)
             .select("user_id", "first_seq", F.col("uv").cast("long")))
 
 

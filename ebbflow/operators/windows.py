@@ -72,21 +72,16 @@ def session_rows(readings: DataFrame, key: str = "id", gap: int = 3000,
     """Sessions per key: a gap of more than ``gap`` starts a new one.
 
     A row opens a session when it is the key's first or lies more than
-    ``gap`` after the previous row in ``(ts, seq)`` order; a running maximum
-    of opening times labels every row with its session. Both steps are
-    range-bucketed scans, so a busy key does not land in one task.
+    ``gap`` after the previous row in ``(ts, seq)`` order. The labelling is
+    one range-bucketed scan, so a busy key does not land in one task; the
+    sessions are then an ordinary aggregate.
     """
     timed = readings.where(F.col("ts").isNotNull())
-    d = ordered.neighbors(timed, key, ["ts", "seq"], ["ts"], before=1,
+    d = ordered.neighbors(timed, key, ["ts", "seq"], ["ts", "seq"],
+                          opens=lambda p, c: c["ts"] - p["ts"] > gap,
                           target_rows=target_rows)
-    prev = F.get("prev_rows", 0)["ts"]
-    d = d.withColumn("_open", F.when(prev.isNull() | (F.col("ts") - prev > gap),
-                                     F.col("ts")))
-    d = ordered.running(d.drop("prev_rows"), key, ["ts", "seq"],
-                        {"_start": ("max", F.col("_open"))},
-                        target_rows=target_rows)
     listed = F.sort_array(F.collect_list(F.struct("seq", "vc")))
-    return (d.groupBy(key, "_start")
+    return (d.groupBy(key, F.col("seg_start.ts").alias("_start"))
             .agg(F.count(F.lit(1)).alias("n"), listed.alias("_rows"),
                  F.max("ts").alias("_last"))
             .select(key, F.col("_start").cast("long").alias("window_start"),

@@ -49,9 +49,19 @@ def bucket_width(df: DataFrame, order_col: str, target_rows: int) -> Column:
 
 
 def with_bucket(df: DataFrame, order_col: str,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Add the bucket column used by the helpers below."""
-    width = bucket_width(df, order_col, target_rows)
+                target_rows: int = DEFAULT_TARGET_ROWS,
+                width: Column | float | None = None) -> DataFrame:
+    """Add the bucket column used by the helpers below.
+
+    ``width`` may be given to reuse one measured width across a chain of
+    helpers; otherwise it is measured on ``df``. Measuring on a derived
+    DataFrame re-evaluates its plan, so chains pass the width of their base
+    table (any width is correct; it only sets the bucket sizes).
+    """
+    if width is None:
+        width = bucket_width(df, order_col, target_rows)
+    elif not isinstance(width, Column):
+        width = F.lit(float(width))
     return df.withColumn(_B, F.floor(F.col(order_col).cast("double") / width))
 
 
@@ -72,7 +82,8 @@ _OPS = {
 def running(df: DataFrame, keys: Sequence[str] | str | None,
             order: Sequence[str] | str, aggs: Mapping[str, tuple[str, Column]],
             exclusive: bool = False,
-            target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+            target_rows: int = DEFAULT_TARGET_ROWS,
+            width: Column | float | None = None) -> DataFrame:
     """Running aggregates per key in ``order``, one value per row.
 
     ``aggs`` maps an output name to ``(op, expr)`` with op one of ``sum``,
@@ -81,7 +92,7 @@ def running(df: DataFrame, keys: Sequence[str] | str | None,
     the value covers strictly earlier rows.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows)
+    d = with_bucket(df, order[0], target_rows, width)
     w_in = _window(keys, _B).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     w_b = _window(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -130,7 +141,8 @@ def _last(arr: Column, k: int) -> Column:
 def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
               order: Sequence[str] | str, payload: Sequence[str],
               before: int = 0, after: int = 0, position: str | None = None,
-              target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+              opens=None, target_rows: int = DEFAULT_TARGET_ROWS,
+              width: Column | float | None = None) -> DataFrame:
     """Attach the ``before`` preceding and ``after`` following rows of a key.
 
     Adds ``prev_rows`` (up to ``before`` structs of ``payload``, oldest
@@ -138,9 +150,15 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
     ``order``. This is ``lag``/``lead`` and short row frames without sending
     a whole key to one task. With ``position`` set, also adds that column:
     the row's 1-based position within its key.
+
+    ``opens(prev, cur)`` labels segments in the same pass: given the payload
+    structs of a row and of the row before it, it says whether the row opens
+    a new segment (the key's first row always does). ``seg_start`` is then
+    the struct of ``order`` columns of the opening row of each row's
+    segment; ``order`` columns must be part of ``payload``.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows)
+    d = with_bucket(df, order[0], target_rows, width)
     item = F.struct(*[F.col(c) for c in payload])
     w = _window(keys, _B).orderBy(*order)
     cols = {"_rn": F.row_number().over(w),
@@ -149,13 +167,27 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
         cols["_pin"] = F.collect_list(item).over(w.rowsBetween(-before, -1))
     if after:
         cols["_nin"] = F.collect_list(item).over(w.rowsBetween(1, after))
+    if opens is not None:
+        before = max(before, 1)
+        cols["_pin"] = F.collect_list(item).over(w.rowsBetween(-before, -1))
     d = d.withColumns(cols)
+    key_of = (lambda v: F.struct(*[v[c].alias(c) for c in order]))
+    if opens is not None:
+        prev_in = F.get("_pin", F.size("_pin") - 1)
+        open_in = F.when(F.col("_rn") > 1, opens(prev_in, item))
+        d = d.withColumn("_oin", F.when(open_in, key_of(item)))
+        d = d.withColumn("_sin", F.max("_oin").over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     edge_rows = d.where((F.col("_rn") <= F.greatest(F.lit(after), F.lit(1)))
-                        | (F.col("_rn") > F.col("_cnt") - before))
+                        | (F.col("_rn") > F.col("_cnt") - before)
+                        | (F.col("_rn") == F.col("_cnt")))
+    fields = [F.col("_rn").alias("rn"), F.col("_cnt").alias("cnt"),
+              item.alias("v")]
+    if opens is not None:
+        fields.append(F.col("_sin").alias("s"))
     edges = edge_rows.groupBy(*keys, _B).agg(F.array_sort(F.collect_list(
-        F.struct(F.col("_rn").alias("rn"), F.col("_cnt").alias("cnt"),
-                 item.alias("v")))).alias("_e"))
+        F.struct(*fields))).alias("_e"))
     w_b = _window(keys).orderBy(_B)
     halo = []
     if position:
@@ -172,7 +204,16 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
                             lambda x: x["v"])
         halo.append(F.slice(F.flatten(F.collect_list(heads).over(
             w_b.rowsBetween(1, after))), 1, after).alias("_nh"))
-    edges = edges.select(*keys, _B, *halo)
+    edges = edges.select(*keys, _B, *halo, *(["_e"] if opens else []))
+    if opens is not None:
+        first = F.get("_e", 0)["v"]
+        prev_last = F.get("_ph", F.size("_ph") - 1)
+        first_open = prev_last.isNull() | F.coalesce(opens(prev_last, first),
+                                                      F.lit(False))
+        edges = edges.withColumn("_fo", F.when(first_open, key_of(first)))
+        end_state = F.greatest(F.get("_e", F.size("_e") - 1)["s"], F.col("_fo"))
+        edges = edges.withColumn("_carry", F.max(end_state).over(
+            w_b.rowsBetween(Window.unboundedPreceding, -1))).drop("_e")
 
     out = d.join(edges, on=[*keys, _B], how="left")
     final = {}
@@ -185,9 +226,13 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
                                               F.coalesce("_nh", empty)), 1, after)
     if position:
         final[position] = (F.col("_po") + F.col("_rn")).cast("long")
+    if opens is not None:
+        final["seg_start"] = F.greatest(F.col("_sin"), F.col("_fo"),
+                                        F.col("_carry"))
     out = out.withColumns(final)
     return out.drop(*[c for c in ("_rn", "_cnt", "_pin", "_nin", "_ph", "_nh",
-                                  "_po", _B) if c in out.columns])
+                                  "_po", "_oin", "_sin", "_fo", "_carry", _B)
+                      if c in out.columns])
 
 
 def item_type(df: DataFrame, payload: Sequence[str]):
@@ -199,15 +244,17 @@ def item_type(df: DataFrame, payload: Sequence[str]):
 
 def row_number(df: DataFrame, keys: Sequence[str] | str | None,
                order: Sequence[str] | str, name: str = "rn",
-               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+               target_rows: int = DEFAULT_TARGET_ROWS,
+               width: Column | float | None = None) -> DataFrame:
     """1-based position of each row within its key in ``order``."""
     return running(df, keys, order, {name: ("count", F.lit(1))},
-                   target_rows=target_rows)
+                   target_rows=target_rows, width=width)
 
 
 def running_set(df: DataFrame, keys: Sequence[str] | str | None,
                 order: Sequence[str] | str, value: str, name: str,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS,
+                width: Column | float | None = None) -> DataFrame:
     """Sorted distinct non-null ``value``s of the key seen so far, per row.
 
     Inside a bucket the set grows with a running ``collect_set``. The values
@@ -215,7 +262,7 @@ def running_set(df: DataFrame, keys: Sequence[str] | str | None,
     distinct value once, at the bucket where it first appears.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows)
+    d = with_bucket(df, order[0], target_rows, width)
     w_in = _window(keys, _B).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in", F.collect_set(value).over(w_in))
@@ -258,7 +305,8 @@ def _chain_top(df: DataFrame, part: list[str], order: list[str],
 
 def running_top(df: DataFrame, keys: Sequence[str] | str | None,
                 order: Sequence[str] | str, value: str, k: int, name: str,
-                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS,
+                width: Column | float | None = None) -> DataFrame:
     """The ``k`` largest non-null ``value``s of the key so far, descending.
 
     Duplicates are kept. Each bucket computes its own running top-k; the
@@ -266,7 +314,7 @@ def running_top(df: DataFrame, keys: Sequence[str] | str | None,
     small table of per-bucket top-k lists, and the two lists are merged.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows)
+    d = with_bucket(df, order[0], target_rows, width)
     d = _chain_top(d, keys + [_B], order, F.col(value), k, "_m")
     tops = F.array_compact(F.array(*[F.col(f"_m{j}") for j in range(1, k + 1)]))
     d = d.withColumn("_in", tops)
