@@ -80,8 +80,9 @@ def running_top(readings: DataFrame, k: int = 3, target_rows: int = T
 
 SENSOR_RUNNING_TOP3_SQL = """
 SELECT seq, id,
-       list_slice(list_reverse_sort(list(vc) OVER (PARTITION BY id ORDER BY seq
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)), 1, 3) AS top
+       list_slice(list_reverse_sort(list_filter(list(vc) OVER (
+                  PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                  AND CURRENT ROW), lambda x: x IS NOT NULL)), 1, 3) AS top
 FROM sensor_readings
 """
 

@@ -158,6 +158,9 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
     segment; ``order`` columns must be part of ``payload``.
     """
     keys, order = _cols(keys), _cols(order)
+    if opens is None and before <= 1 and after <= 1:
+        return _adjacent(df, keys, order, payload, before, after, position,
+                         target_rows, width)
     d = with_bucket(df, order[0], target_rows, width)
     item = F.struct(*[F.col(c) for c in payload])
     w = _window(keys, _B).orderBy(*order)
@@ -235,6 +238,56 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
                       if c in out.columns])
 
 
+def _adjacent(df: DataFrame, keys: list[str], order: list[str],
+              payload: Sequence[str], before: int, after: int,
+              position: str | None, target_rows: int,
+              width: Column | float | None) -> DataFrame:
+    """:func:`neighbors` for at most one row on each side.
+
+    A bucket's first and last rows are ``min_by``/``max_by`` aggregates over
+    the input, combined map-side, so only one window pass touches the rows.
+    """
+    d = with_bucket(df, order[0], target_rows, width)
+    item = F.struct(*[F.col(c) for c in payload])
+    order_key = F.struct(*[F.col(c) for c in order])
+    w = _window(keys, _B).orderBy(*order)
+    empty = F.array().cast(F.ArrayType(item_type(df, payload)))
+    cols = {}
+    if before:
+        cols["_pin"] = F.lag(item).over(w)
+    if after:
+        cols["_nin"] = F.lead(item).over(w)
+    if position:
+        cols["_rn"] = F.row_number().over(w)
+    d = d.withColumns(cols)
+    edges = d.groupBy(*keys, _B).agg(F.min_by(item, order_key).alias("_hd"),
+                                     F.max_by(item, order_key).alias("_tl"),
+                                     F.count(F.lit(1)).alias("_n"))
+    w_b = _window(keys).orderBy(_B)
+    halo = []
+    if before:
+        halo.append(F.lag("_tl").over(w_b).alias("_ph"))
+    if after:
+        halo.append(F.lead("_hd").over(w_b).alias("_nh"))
+    if position:
+        halo.append(F.coalesce(F.sum("_n").over(
+            w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            .alias("_po"))
+    out = d.join(edges.select(*keys, _B, *halo), on=[*keys, _B], how="left")
+    final = {}
+    if before:
+        prev = F.coalesce(F.col("_pin"), F.col("_ph"))
+        final["prev_rows"] = F.when(prev.isNull(), empty).otherwise(F.array(prev))
+    if after:
+        nxt = F.coalesce(F.col("_nin"), F.col("_nh"))
+        final["next_rows"] = F.when(nxt.isNull(), empty).otherwise(F.array(nxt))
+    if position:
+        final[position] = (F.col("_po") + F.col("_rn")).cast("long")
+    out = out.withColumns(final)
+    return out.drop(*[c for c in ("_pin", "_nin", "_rn", "_ph", "_nh", "_po",
+                                  _B) if c in out.columns])
+
+
 def item_type(df: DataFrame, payload: Sequence[str]):
     """Struct type of ``payload`` columns of ``df``."""
     from pyspark.sql.types import StructType
