@@ -27,7 +27,8 @@ def _is_create():
 
 def pays(orders: DataFrame) -> DataFrame:
     """Pay rows that carry a transaction id."""
-    return orders.where(_is_pay() & F.col("tx_id").isNotNull())
+    return orders.where((F.col("event_type") == "pay")
+                        & F.col("tx_id").isNotNull())
 
 
 def reconcile_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -98,8 +99,7 @@ def receipts_by_channel(receipts: DataFrame, orders: DataFrame) -> DataFrame:
     A receipt is matched when some pay row has its tx_id. Pay tx_ids are
     reduced to distinct values first, so the left join adds no rows.
     """
-    paid = (orders.where(_is_pay() & F.col("tx_id").isNotNull())
-            .select("tx_id").distinct().withColumn("_m", F.lit(1)))
+    paid = (pays(orders).select("tx_id").distinct().withColumn("_m", F.lit(1)))
     tagged = receipts.join(paid, "tx_id", "left")
     out = (tagged.withColumn("day", day_of_seconds("ts"))
            .groupBy("day", "pay_channel")

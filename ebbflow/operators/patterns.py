@@ -24,7 +24,7 @@ def _keys(key: str | None) -> list[str]:
 
 
 def _sensor(name: str) -> Column:
-    return F.coalesce(F.col("id") == name, F.lit(False))
+    return F.col("id") == name
 
 
 def match_times(df: DataFrame, pred: Column, n: int = 2, key: str | None = None,
@@ -126,9 +126,9 @@ FROM m a JOIN m b ON a.seg = b.seg AND b.k >= a.k
 
 def match_any(df: DataFrame, preds: Sequence[Column]) -> DataFrame:
     """Single-row pattern: rows matching any of ``preds``."""
-    cond = F.lit(False)
-    for p in preds:
-        cond = cond | F.coalesce(p, F.lit(False))
+    cond = preds[0]
+    for p in preds[1:]:
+        cond = cond | p
     return df.where(cond)
 
 
@@ -146,10 +146,11 @@ def match_next_within(df: DataFrame, first: Column, second: Column,
     ``within`` later; ``timeout`` when there is no next row or it comes at
     or after the bound; nothing otherwise.
     """
-    timed = df.where(F.col("ts").isNotNull()).withColumn("_second", second)
+    timed = (df.where(F.col("ts").isNotNull())
+             .withColumn("_second", F.coalesce(second, F.lit(False))))
     d = ordered.neighbors(timed, _keys(key), ORDER, ["seq", "ts", "_second"],
                           after=1, target_rows=target_rows)
-    d = d.where(first)
+    d = d.where(F.coalesce(first, F.lit(False)))
     nxt = F.get("next_rows", 0)
     gap = nxt["ts"] - F.col("ts")
     timeout = nxt.isNull() | (gap >= within)
@@ -177,5 +178,6 @@ FROM o WHERE id = 'sensor_1'
 
 
 def sensor_is(name: str) -> Column:
-    """Exact, null-safe test of the reading's sensor id."""
+    """Exact test of the reading's sensor id (null for a null id, which
+    filters drop; flags built from it are null-safe)."""
     return _sensor(name)

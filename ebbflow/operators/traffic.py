@@ -18,8 +18,11 @@ HOUR = 3600
 
 
 def page_views(behavior: DataFrame) -> DataFrame:
-    """Rows whose behaviour is exactly ``pv``."""
-    return behavior.where(is_exactly("behavior", "pv"))
+    """Rows whose behaviour is exactly ``pv``.
+
+    A plain equality, so the filter is pushed into the parquet scan.
+    """
+    return behavior.where(F.col("behavior") == "pv")
 
 
 def hot_items(behavior: DataFrame, size: int = 2 * HOUR, slide: int = HOUR,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ebbflow.functions.time import day_of_seconds, is_exactly
+from ebbflow.functions.time import day_of_seconds
 from ebbflow.operators import sensors, text, traffic
 
 EVENT_TIME = "event_time"
@@ -216,7 +216,7 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame,
     other in either direction, which lets Spark drop old state; that changes
     the answer for partners further apart.
     """
-    pays = (orders.where(is_exactly("event_type", "pay")
+    pays = (orders.where((F.col("event_type") == "pay")
                          & F.col("tx_id").isNotNull())
             .select(F.col("seq").alias("pay_seq"), "order_id", "tx_id",
                     F.col("ts").alias("pay_ts")))
