@@ -355,3 +355,19 @@ def sensor_daily_alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity and event time of every raw landing line."""
     return ingest.validate_feed(load(spark, data_dir, "raw_feed"))
+
+
+def item_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item and day: views, carts, favourites, buys and buy rate."""
+    return traffic.item_funnel_daily(load(spark, data_dir, "behavior_log"))
+
+
+def login_fail_address_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive failed logins from one address within 2 seconds."""
+    return fraud.address_fail_bursts(load(spark, data_dir, "login_log"))
+
+
+def order_pay_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily create-to-pay delay quantiles of paid orders."""
+    return orders.pay_delay_quantiles(load(spark, data_dir, "order_log"),
+                                      load(spark, data_dir, "receipt_log"))

@@ -126,3 +126,35 @@ SELECT user_id, pseq AS first_seq, seq AS last_seq, pts AS first_ts,
   FROM login_log WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq))
 WHERE event_type = 'fail' AND pet = 'fail' AND ts - pts <= 2
 """
+
+
+def address_fail_bursts(logins: DataFrame, max_gap: int = 2,
+                        target_rows: int = T) -> DataFrame:
+    """Consecutive failed logins from one address, across users, in
+    event-time order and at most ``max_gap`` seconds apart.
+
+    Catches one host trying many accounts, which per-user checks miss.
+    Rows without an address are left out.
+    """
+    d = logins.where(F.col("ip").isNotNull() & F.col("ts").isNotNull())
+    d = ordered.neighbors(d, "ip", ["ts", "seq"],
+                          ["seq", "ts", "event_type", "user_id"], before=1,
+                          target_rows=target_rows)
+    prev = F.get("prev_rows", 0)
+    hit = ((F.col("event_type") == "fail") & (prev["event_type"] == "fail")
+           & (F.col("ts") - prev["ts"] <= max_gap))
+    return d.where(hit).select(
+        "ip", prev["seq"].alias("first_seq"), F.col("seq").alias("last_seq"),
+        prev["user_id"].alias("first_user"), F.col("user_id").alias("last_user"),
+        prev["ts"].alias("first_ts"), F.col("ts").alias("last_ts"))
+
+
+LOGIN_FAIL_ADDRESS_BURSTS_SQL = """
+SELECT ip, pseq AS first_seq, seq AS last_seq, puser AS first_user,
+       user_id AS last_user, pts AS first_ts, ts AS last_ts FROM (
+  SELECT *, lag(seq) OVER w AS pseq, lag(ts) OVER w AS pts,
+         lag(event_type) OVER w AS pet, lag(user_id) OVER w AS puser
+  FROM login_log WHERE ip IS NOT NULL
+  WINDOW w AS (PARTITION BY ip ORDER BY ts, seq))
+WHERE event_type = 'fail' AND pet = 'fail' AND ts - pts <= 2
+"""

@@ -232,3 +232,24 @@ z AS (SELECT seq, order_id, ts, CASE
       FROM o)
 SELECT * FROM z WHERE status IS NOT NULL
 """
+
+
+def pay_delay_quantiles(orders: DataFrame, receipts: DataFrame,
+                        accuracy: int = 10000) -> DataFrame:
+    """Per UTC day of creation: paid orders and create-to-pay delay quantiles.
+
+    Quantiles are approximate (``percentile_approx`` sketches merge
+    map-side, so a busy day needs no sort); ``accuracy`` bounds the rank
+    error at about 1/accuracy of the day's orders.
+    """
+    audit = payment_audit(orders, receipts).where(
+        F.col("pay_delay_s").isNotNull())
+    q = F.percentile_approx("pay_delay_s", [0.5, 0.9, 0.99], accuracy)
+    return (audit.withColumn("day", day_of_seconds("create_ts"))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("orders"),
+                                q.alias("_q"),
+                                F.count_if("on_time").alias("on_time"))
+            .select("day", F.col("orders").cast("long"),
+                    F.col("on_time").cast("long"),
+                    F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
+                    F.col("_q")[2].alias("p99_s")))

@@ -335,3 +335,33 @@ def redistribute(df: DataFrame, partitions: int = 8, how: str = "rebalance",
     if how == "rescale":
         return df.coalesce(partitions)
     raise ValueError(f"unknown redistribution {how!r}")
+
+
+def item_funnel_daily(behavior: DataFrame) -> DataFrame:
+    """Per item and UTC day: views, carts, favourites, buys and buy rate.
+
+    Behaviours compare exactly; ``conversion`` is buys over views (null on
+    a day without views). One partial aggregate, so a hot item is reduced
+    map-side.
+    """
+    kinds = ["pv", "cart", "fav", "buy"]
+    d = (behavior.where(F.col("ts").isNotNull())
+         .withColumn("day", F.to_date(F.timestamp_seconds("ts"))))
+    out = d.groupBy("item_id", "day").agg(
+        *[F.count_if(F.col("behavior") == k).alias(k) for k in kinds])
+    rate = F.when(F.col("pv") > 0, F.col("buy") / F.col("pv"))
+    return out.select("item_id", "day", *[F.col(k).cast("long") for k in kinds],
+                      rate.alias("conversion"))
+
+
+ITEM_FUNNEL_DAILY_SQL = """
+SELECT item_id, CAST(to_timestamp(ts) AS DATE) AS day,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy')
+                 / count(*) FILTER (WHERE behavior = 'pv') END AS conversion
+FROM behavior_log WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
