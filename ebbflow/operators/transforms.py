@@ -1,0 +1,40 @@
+"""Generic stateless steps: projection, filtering, relational queries,
+unions and merges. One expression serves batch and streaming."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+
+def project(df: DataFrame, *exprs: Column | str) -> DataFrame:
+    """One row in, one row out: the given columns or expressions."""
+    return df.select(*exprs)
+
+
+def filter_events(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows satisfying ``predicate`` (a column or SQL text)."""
+    return df.where(predicate)
+
+
+def table_query(spark: SparkSession, df: DataFrame, where: str,
+                select: Sequence[str]) -> DataFrame:
+    """A relational query written as SQL text over ``df`` (no temp view)."""
+    cols = ", ".join(select)
+    return spark.sql(f"SELECT {cols} FROM {{t}} WHERE {where}", t=df)
+
+
+def union_streams(*dfs: DataFrame) -> DataFrame:
+    """All rows of same-shaped inputs; duplicates kept, order undefined."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def merge_streams(left: DataFrame, right: DataFrame,
+                  left_exprs: Sequence[Column], right_exprs: Sequence[Column]
+                  ) -> DataFrame:
+    """Two differently shaped inputs mapped to one shape, then unioned."""
+    return left.select(*left_exprs).unionByName(right.select(*right_exprs))

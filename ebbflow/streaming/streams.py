@@ -267,3 +267,130 @@ def blacklist_stream(clicks: DataFrame, threshold: int = 100,
         count, "user_id long, ad_id long, day date, seq long, n long, "
                "status string", COUNT_STATE, "append",
         GroupStateTimeout.EventTimeTimeout))
+
+
+def windowed_page_views(behavior: DataFrame, delay: str = "3 seconds",
+                        size: str = "2 hours", slide: str = "1 hour"
+                        ) -> DataFrame:
+    """Shop-wide views per sliding window, emitted once per closed window."""
+    timed = with_event_time(behavior, delay)
+    w = F.window(EVENT_TIME, size, slide)
+    return (traffic.page_views(timed).groupBy(w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("pv"))
+            .select(F.unix_seconds(F.col("w.start")).alias("window_start"),
+                    F.unix_seconds(F.col("w.end")).alias("window_end"), "pv"))
+
+
+def windowed_unique_visitors(behavior: DataFrame, delay: str = "3 seconds",
+                             size: str = "2 hours", slide: str = "1 hour"
+                             ) -> DataFrame:
+    """Distinct viewers per sliding window on a stream.
+
+    Two chained aggregations in append mode: distinct (window, user) pairs,
+    then a count per window once the window has closed.
+    """
+    timed = with_event_time(behavior, delay)
+    w = F.window(EVENT_TIME, size, slide)
+    pairs = traffic.page_views(timed).groupBy(w.alias("w"), "user_id").count()
+    return (pairs.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
+            .select(F.unix_seconds(F.col("w.start")).alias("window_start"),
+                    F.unix_seconds(F.col("w.end")).alias("window_end"), "uv"))
+
+
+def new_visitors(behavior: DataFrame) -> DataFrame:
+    """Each viewer once, when first seen (state holds every viewer id)."""
+    return traffic.page_views(behavior).dropDuplicates(["user_id"])
+
+
+def session_rows(readings: DataFrame, delay: str = "3 seconds",
+                 gap: str = "3 seconds") -> DataFrame:
+    """Per sensor session of readings, emitted when the session closes."""
+    timed = with_event_time(readings, delay, unit="ms")
+    listed = F.sort_array(F.collect_list(F.struct("seq", "vc")))
+    return (timed.groupBy("id", F.session_window(EVENT_TIME, gap).alias("s"))
+            .agg(F.count(F.lit(1)).alias("n"), listed.alias("_rows"),
+                 F.min("ts").alias("window_start"), F.max("ts").alias("_last"))
+            .select("id", "window_start", "_last", "n",
+                    F.col("_rows.seq").alias("seqs"),
+                    F.col("_rows.vc").alias("vcs")))
+
+
+def windows_with_lateness(readings: DataFrame, delay: str = "3 seconds",
+                          lateness: str = "2 seconds",
+                          size: str = "5 seconds") -> DataFrame:
+    """Tumbling windows kept open for ``delay + lateness`` in update mode.
+
+    Each micro-batch that changes a window re-emits it in full, so a late
+    reading within the lateness re-fires its window; later ones are
+    dropped. Update mode also emits early, partial results.
+    """
+    both = f"{_seconds(delay) + _seconds(lateness)} seconds"
+    timed = with_event_time(readings, both, unit="ms")
+    return (timed.groupBy("id", F.window(EVENT_TIME, size).alias("w"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sort_array(F.collect_list("seq")).alias("seqs"))
+            .select("id", F.unix_millis(F.col("w.start")).alias("window_start"),
+                    F.unix_millis(F.col("w.end")).alias("window_end"),
+                    "n", "seqs"))
+
+
+def _seconds(duration: str) -> float:
+    value, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60,
+             "hour": 3600, "hours": 3600, "millisecond": 0.001,
+             "milliseconds": 0.001}[unit]
+    return float(value) * scale
+
+
+def start_config_routing(readings: DataFrame, config_path: str,
+                         out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Route each micro-batch of readings by the switch values stored so far.
+
+    The switch table at ``config_path`` is re-read for every micro-batch,
+    so each switch change applies to readings that arrive after it.
+    """
+    spark = readings.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        from ebbflow.tables import SCHEMAS
+        configs = spark.read.schema(SCHEMAS["config_updates"]).parquet(config_path)
+        write_batch(sensors.apply_config(batch, configs), out, batch_id)
+
+    return _start(readings.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def start_upsert(records: DataFrame, key: str, version: str, url: str,
+                 table: str, checkpoint: str, trigger: dict | None = None,
+                 column_types: str | None = None) -> StreamingQuery:
+    """Upsert the latest record per key of every micro-batch into a table.
+
+    With a ``processingTime`` trigger of 2 seconds the table is flushed
+    every 2 seconds in batches of 1,024 rows, each merge retried 3 times.
+    """
+    from ebbflow.sinks import writers
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        latest = writers.latest_rows(batch, [key], version).drop(version)
+        writers.upsert_jdbc(latest, url, table, [key],
+                            column_types=column_types)
+
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def start_search_index(records: DataFrame, doc_id: str, version: str,
+                       document: str, client_factory, checkpoint: str,
+                       bulk_size: int = 2,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Index each micro-batch's latest documents in bulk requests.
+
+    The unbounded form flushes every ``bulk_size`` actions within a batch
+    and every trigger interval (e.g. ``{"processingTime": "2 seconds"}``).
+    """
+    from ebbflow.sinks import writers
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        writers.write_search_index(batch, doc_id, version, document,
+                                   client_factory, bulk_size)
+
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, trigger)

@@ -160,3 +160,115 @@ def test_running_counts_end_at_batch_values(spark, sf_small, which):
     want = (jobs.channel_behavior_counts(spark, sf_small) if which == "channel"
             else traffic.page_view_count(load(spark, sf_small, "behavior_log")))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def _memory(df, name, mode="append"):
+    return (df.writeStream.format("memory").queryName(name).outputMode(mode)
+            .option("checkpointLocation", scratch()).trigger(availableNow=True)
+            .start())
+
+
+def test_windowed_streams_match_batch(spark, sf_small):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "behavior_log.parquet"))
+    flush = pa.table({"seq": [10**12], "user_id": [1], "item_id": [1],
+                      "category_id": [1], "behavior": ["pv"],
+                      "ts": [4_000_000_000]}, schema=schema)
+    src = chunked(sf_small, "behavior_log", 3, flush)
+    stream = load_stream(spark, src, "behavior_log", max_files_per_trigger=1)
+    run(_memory(streams.windowed_page_views(stream, "800 days"), "wpv"))
+    got = spark.sql("SELECT * FROM wpv WHERE window_start < 3999999999")
+    assert normalise(got.collect()) == normalise(
+        jobs.windowed_page_views(spark, sf_small).collect())
+    stream = load_stream(spark, src, "behavior_log", max_files_per_trigger=1)
+    run(_memory(streams.windowed_unique_visitors(stream, "800 days"), "wuv"))
+    got = spark.sql("SELECT * FROM wuv WHERE window_start < 3999999999")
+    want = jobs.windowed_unique_visitors(spark, sf_small).select(
+        "window_start", "window_end", "uv")
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_new_visitors_stream(spark, sf_small):
+    stream = load_stream(spark, chunked(sf_small, "behavior_log", 3),
+                         "behavior_log", max_files_per_trigger=1)
+    run(_memory(streams.new_visitors(stream), "nv"))
+    got = spark.sql("SELECT count(*) AS n FROM nv").first().n
+    assert got == jobs.unique_visitor_count(spark, sf_small).count()
+
+
+def test_session_stream_matches_batch(spark, sf_small):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet"))
+    flush = pa.table({"seq": [10**12], "id": ["flush"], "ts": [4_000_000_000_000],
+                      "vc": [1]}, schema=schema)
+    src = chunked(sf_small, "sensor_readings", 3, flush)
+    stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
+    run(_memory(streams.session_rows(stream, "800 days", "3 seconds"), "ses"))
+    got = spark.sql("SELECT id, window_start, _last + 3000 AS window_end, n, seqs,"
+                    " vcs FROM ses WHERE id <> 'flush'")
+    assert normalise(got.collect()) == normalise(
+        jobs.session_window_rows(spark, sf_small).collect())
+
+
+def test_config_routing_stream(spark, sf_small):
+    out = scratch()
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 2),
+                         "sensor_readings", max_files_per_trigger=1)
+    cfg = os.path.join(sf_small, "config_updates.parquet")
+    run(streams.start_config_routing(stream, cfg, out, scratch()))
+    got = spark.read.parquet(out).drop("batch")
+    assert normalise(got.collect()) == normalise(
+        jobs.config_switch_routing(spark, sf_small).collect())
+
+
+def test_upsert_stream(spark, sf_small):
+    from ebbflow.sinks import writers
+    from pyspark.sql import functions as F
+    url = "jdbc:derby:memory:ebbflow_stream;create=true"
+    writers.run_jdbc(spark, url, [
+        'CREATE TABLE sensor_live ("id" VARCHAR(64) PRIMARY KEY, "ts" BIGINT, '
+        '"vc" BIGINT)'])
+    src = chunked(sf_small, "sensor_readings", 3)
+    stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
+    records = stream.select("id", "seq", "ts", F.col("vc").cast("long"))
+    run(streams.start_upsert(records, "id", "seq", url, "sensor_live", scratch(),
+                             column_types="id VARCHAR(64)"))
+    stored = spark.read.jdbc(url, "sensor_live")
+    last = writers.latest_rows(load(spark, sf_small, "sensor_readings")
+                               .select("id", "seq", "ts", F.col("vc").cast("long")),
+                               ["id"], "seq").drop("seq")
+    assert normalise(stored.collect()) == normalise(last.collect())
+
+
+def test_transforms(spark, sf_small):
+    from pyspark.sql import functions as F
+    from ebbflow.operators import transforms
+    r = load(spark, sf_small, "sensor_readings")
+    q = transforms.table_query(spark, r, "id = 'sensor_1'", ["id", "vc"])
+    assert q.count() == r.where(F.col("id") == "sensor_1").count()
+    u = transforms.union_streams(r, r)
+    assert u.count() == 2 * r.count()
+    assert transforms.project(r, "id").columns == ["id"]
+
+
+def test_lateness_and_index_streams_run(spark, sf_small):
+    import json
+    from tests.test_sinks_sources import FileKV
+    src = chunked(sf_small, "sensor_readings", 3)
+    stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
+    run(_memory(streams.windows_with_lateness(stream), "late_upd", "update"))
+    fired = spark.sql("SELECT * FROM late_upd")
+    assert fired.count() > 0
+    assert set(fired.columns) == {"id", "window_start", "window_end", "n", "seqs"}
+    root = tempfile.mkdtemp(prefix="idx-", dir="/tmp")
+    recs = jobs.sensor_json_to_topic(spark, sf_small).join(
+        load(spark, sf_small, "sensor_readings").select("seq", "id"), "seq")
+    rec_dir = tempfile.mkdtemp(prefix="recs-", dir="/tmp")
+    recs.write.mode("overwrite").parquet(rec_dir)
+    rstream = spark.readStream.schema(recs.schema).parquet(rec_dir)
+    run(streams.start_search_index(rstream, "id", "seq", "value",
+                                   lambda: FileKV(root), scratch()))
+    want = {r.doc_id: json.loads(r.document) for r in
+            jobs.sensor_to_search_index(spark, sf_small).collect()}
+    kv = FileKV(root)
+    assert {k: json.loads(kv._load(k)["doc"]) for k in want} == want
