@@ -30,6 +30,13 @@ def build_session(master: str | None = None, app: str = "ebbflow",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the cluster names, if any.
+
+    Read from ``spark.checkpoint.dir`` (or a folder already set on the
+    context); this library never sets it.
+    """
+    sc = spark.sparkContext
+    value = sc.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = sc.getCheckpointDir()
     return value or None

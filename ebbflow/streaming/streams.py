@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ebbflow.functions.time import day_of_seconds
 from ebbflow.operators import sensors, text, traffic
+from ebbflow.session import checkpoint_dir
 
 EVENT_TIME = "event_time"
 
@@ -96,6 +97,21 @@ def _start(writer, checkpoint: str, trigger: dict | None):
     return writer.start()
 
 
+def checkpoint_for(spark, name: str, checkpoint: str | None = None) -> str:
+    """Where a streaming job keeps its progress and state.
+
+    An explicit ``checkpoint`` wins; otherwise a folder named ``name`` under
+    the shared folder the cluster names in ``spark.checkpoint.dir``.
+    """
+    if checkpoint:
+        return checkpoint
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError("no checkpoint location given and "
+                         "spark.checkpoint.dir is not set")
+    return base.rstrip("/") + "/" + name
+
+
 def channel_counts(marketing: DataFrame) -> DataFrame:
     """Running counts per (channel, behaviour); use update output mode."""
     return (marketing.groupBy("channel", "behavior")

@@ -116,3 +116,38 @@ def test_running_set_and_top_match_model(spark, rows, target, parts):
             want_tops[seq] = sorted(seen, reverse=True)[:3]
     assert got_sets == want_sets
     assert got_tops == want_tops
+
+
+def test_hot_key_is_split_into_bounded_buckets(spark):
+    from pyspark.sql import functions as F
+    # Made-up log where one key holds 90% of the rows.
+    n = 20000
+    df = spark.range(n).select(
+        F.col("id").alias("seq"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("k"), F.col("id") % 7))
+        .otherwise(F.lit("hot")).alias("k"),
+        (F.col("id") % 5).cast("int").alias("v"))
+    target = 1000
+    sizes = (ordered.with_bucket(df, "seq", target).groupBy("k", "_bkt").count()
+             .agg(F.max("count"), F.countDistinct("_bkt")).first())
+    assert sizes[0] <= target and sizes[1] >= n // target
+    out = ordered.running(df, "k", "seq", {"s": ("sum", F.col("v"))},
+                          target_rows=target)
+    hot = [r.s for r in out.where("k = 'hot'").orderBy("seq").collect()]
+    vals = [r.v for r in df.where("k = 'hot'").orderBy("seq").collect()]
+    running, total = [], 0
+    for v in vals:
+        total += v
+        running.append(total)
+    assert hot == running
+
+
+def test_checkpoint_location_comes_from_session(spark, monkeypatch):
+    import pytest
+    from ebbflow.streaming import streams
+    assert streams.checkpoint_for(spark, "q", "/tmp/x") == "/tmp/x"
+    monkeypatch.setattr(streams, "checkpoint_dir", lambda s: "/tmp/shared-ck/")
+    assert streams.checkpoint_for(spark, "q") == "/tmp/shared-ck/q"
+    monkeypatch.setattr(streams, "checkpoint_dir", lambda s: None)
+    with pytest.raises(ValueError):
+        streams.checkpoint_for(spark, "q")
