@@ -78,10 +78,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_dir(path, batch_id))
 
 
-def start_hot_items(behavior: DataFrame, out: str, checkpoint: str,
+def start_hot_items(behavior: DataFrame, out: str, checkpoint: str | None = None,
                     n: int = 3, delay: str = "3 seconds",
                     trigger: dict | None = None) -> StreamingQuery:
     """Rank every completed window and append its top ``n`` to ``out``."""
+    checkpoint = checkpoint_for(behavior.sparkSession, "hot_items", checkpoint)
     counts = windowed_item_views(behavior, delay)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -155,7 +156,7 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
 
 
 def start_recoverable_word_count(lines: DataFrame, topic_out: str,
-                                 second_out: str, checkpoint: str,
+                                 second_out: str, checkpoint: str | None = None,
                                  trigger: dict | None = None,
                                  publish: Callable[[DataFrame, int], None]
                                  | None = None) -> StreamingQuery:
@@ -167,6 +168,8 @@ def start_recoverable_word_count(lines: DataFrame, topic_out: str,
     nor repeats updates. ``publish`` may also send the batch to a topic
     (at least once; consumers drop repeats by payload).
     """
+    checkpoint = checkpoint_for(lines.sparkSession, "recoverable_word_count",
+                                checkpoint)
     counts = text.word_count_messages(running_word_counts(lines))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -181,17 +184,19 @@ def start_recoverable_word_count(lines: DataFrame, topic_out: str,
                   checkpoint, trigger)
 
 
-def start_token_log(lines: DataFrame, out: str, checkpoint: str,
+def start_token_log(lines: DataFrame, out: str, checkpoint: str | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append every line's comma tokens to a parquet log (exactly once)."""
+    checkpoint = checkpoint_for(lines.sparkSession, "token_log", checkpoint)
     return _start(text.token_log(lines).writeStream.format("parquet")
                   .option("path", out).outputMode("append"), checkpoint,
                   trigger)
 
 
-def start_routes(readings: DataFrame, out: str, checkpoint: str,
+def start_routes(readings: DataFrame, out: str, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Write each routed reading under its route's folder."""
+    checkpoint = checkpoint_for(readings.sparkSession, "routes", checkpoint)
     return _start(sensors.route(readings).writeStream.format("parquet")
                   .option("path", out).partitionBy("route")
                   .outputMode("append"), checkpoint, trigger)
@@ -200,7 +205,7 @@ def start_routes(readings: DataFrame, out: str, checkpoint: str,
 RECORD_COLS = ("user_id", "item_id", "category_id", "behavior", "ts")
 
 
-def start_dedupe(behavior: DataFrame, out: str, checkpoint: str,
+def start_dedupe(behavior: DataFrame, out: str, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append each clickstream record once, at its first arrival.
 
@@ -208,6 +213,7 @@ def start_dedupe(behavior: DataFrame, out: str, checkpoint: str,
     already in ``out`` (a null-safe anti-join), so a replayed or restarted
     batch writes nothing twice.
     """
+    checkpoint = checkpoint_for(behavior.sparkSession, "dedupe", checkpoint)
     cols = list(RECORD_COLS)
     spark = behavior.sparkSession
     schema = behavior.select("seq", *cols).schema
@@ -219,7 +225,8 @@ def start_dedupe(behavior: DataFrame, out: str, checkpoint: str,
         cond = [firsts[c].eqNullSafe(seen[c]) for c in cols]
         firsts.join(seen, cond, "left_anti").write.mode("append").parquet(out)
 
-    return _start(behavior.writeStream.foreachBatch(sink), checkpoint, trigger)
+    return _start(behavior.writeStream.foreachBatch(sink), checkpoint,
+                  trigger)
 
 
 def reconcile_stream(orders: DataFrame, receipts: DataFrame,
@@ -359,13 +366,14 @@ def _seconds(duration: str) -> float:
 
 
 def start_config_routing(readings: DataFrame, config_path: str,
-                         out: str, checkpoint: str,
+                         out: str, checkpoint: str | None = None,
                          trigger: dict | None = None) -> StreamingQuery:
     """Route each micro-batch of readings by the switch values stored so far.
 
     The switch table at ``config_path`` is re-read for every micro-batch,
     so each switch change applies to readings that arrive after it.
     """
+    checkpoint = checkpoint_for(readings.sparkSession, "config_routing", checkpoint)
     spark = readings.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -377,13 +385,15 @@ def start_config_routing(readings: DataFrame, config_path: str,
 
 
 def start_upsert(records: DataFrame, key: str, version: str, url: str,
-                 table: str, checkpoint: str, trigger: dict | None = None,
+                 table: str, checkpoint: str | None = None,
+                 trigger: dict | None = None,
                  column_types: str | None = None) -> StreamingQuery:
     """Upsert the latest record per key of every micro-batch into a table.
 
     With a ``processingTime`` trigger of 2 seconds the table is flushed
     every 2 seconds in batches of 1,024 rows, each merge retried 3 times.
     """
+    checkpoint = checkpoint_for(records.sparkSession, "upsert", checkpoint)
     from ebbflow.sinks import writers
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -395,7 +405,7 @@ def start_upsert(records: DataFrame, key: str, version: str, url: str,
 
 
 def start_search_index(records: DataFrame, doc_id: str, version: str,
-                       document: str, client_factory, checkpoint: str,
+                       document: str, client_factory, checkpoint: str | None = None,
                        bulk_size: int = 2,
                        trigger: dict | None = None) -> StreamingQuery:
     """Index each micro-batch's latest documents in bulk requests.
@@ -403,6 +413,7 @@ def start_search_index(records: DataFrame, doc_id: str, version: str,
     The unbounded form flushes every ``bulk_size`` actions within a batch
     and every trigger interval (e.g. ``{"processingTime": "2 seconds"}``).
     """
+    checkpoint = checkpoint_for(records.sparkSession, "search_index", checkpoint)
     from ebbflow.sinks import writers
 
     def sink(batch: DataFrame, batch_id: int) -> None:
