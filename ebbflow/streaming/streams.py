@@ -421,3 +421,111 @@ def start_search_index(records: DataFrame, doc_id: str, version: str,
                                    client_factory, bulk_size)
 
     return _start(records.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def keyed_scan(df: DataFrame, keys: list[str], order: list[str], step,
+               out_schema: str, state_schema: str) -> DataFrame:
+    """Per-key scan in ``order`` across micro-batches (append mode).
+
+    ``step(rows, state)`` gets one key's rows of a micro-batch as a pandas
+    DataFrame sorted by ``order`` and the key's state tuple (``None`` at
+    first); it returns the output rows and the new state tuple. Only the
+    per-key state crosses batches, so memory is bounded by the keys.
+    """
+    def run(key, frames, state: GroupState):
+        rows = pd.concat(list(frames), ignore_index=True)
+        rows = rows.sort_values(order, kind="stable").reset_index(drop=True)
+        out, new_state = step(rows, state.get if state.exists else None)
+        state.update(new_state)
+        yield out
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        run, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
+def running_sum_trace(readings: DataFrame) -> DataFrame:
+    """Per reading: the sensor's first ts and running level total."""
+    def step(rows, state):
+        first, total = state if state else (int(rows["ts"].iloc[0]), None)
+        vc = rows["vc"].astype("float64")
+        seen = vc.notna().cumsum()
+        sums = vc.fillna(0).cumsum() + (total or 0)
+        has = (seen > 0) | (total is not None)
+        rows["first_ts"] = first
+        rows["total"] = sums.where(has).astype("Int64")
+        last = rows["total"].iloc[-1]
+        return (rows[["seq", "id", "first_ts", "total"]],
+                (first, None if pd.isna(last) else int(last)))
+
+    return keyed_scan(readings, ["id"], ["seq"], step,
+                      "seq long, id string, first_ts long, total long",
+                      "first_ts long, total long")
+
+
+def consecutive_high_stream(readings: DataFrame, threshold: int = 10
+                            ) -> DataFrame:
+    """Readings above ``threshold`` right after another such reading."""
+    def step(rows, state):
+        prev = rows["vc"].shift(1)
+        if state is not None:
+            prev.iloc[0] = state[0]
+        hit = (rows["vc"] > threshold) & (prev > threshold)
+        out = rows.loc[hit, ["seq", "id"]].assign(
+            prev=prev[hit].astype("int64"), value=rows.loc[hit, "vc"].astype("int64"))
+        last = rows["vc"].iloc[-1]
+        return out, (None if pd.isna(last) else int(last),)
+
+    return keyed_scan(readings, ["id"], ["seq"], step,
+                      "seq long, id string, prev int, value int", "vc int")
+
+
+def login_fail_pairs_stream(logins: DataFrame, max_gap: int = 2) -> DataFrame:
+    """Adjacent failed attempts of a user in arrival order within
+    ``max_gap`` seconds (absolute difference)."""
+    def step(rows, state):
+        failed = rows["event_type"] == "fail"
+        prev_fail = failed.shift(1, fill_value=False)
+        prev_seq = rows["seq"].shift(1)
+        prev_ts = rows["ts"].shift(1)
+        if state is not None:
+            prev_seq.iloc[0], prev_ts.iloc[0] = state[0], state[1]
+            prev_fail.iloc[0] = bool(state[2])
+        hit = failed & prev_fail & ((rows["ts"] - prev_ts).abs() <= max_gap)
+        out = pd.DataFrame({
+            "user_id": rows.loc[hit, "user_id"],
+            "first_seq": prev_seq[hit].astype("int64"),
+            "second_seq": rows.loc[hit, "seq"],
+            "first_ts": prev_ts[hit].astype("int64"),
+            "second_ts": rows.loc[hit, "ts"]})
+        last = rows.iloc[-1]
+        return out, (int(last["seq"]), int(last["ts"]), bool(failed.iloc[-1]))
+
+    return keyed_scan(logins, ["user_id"], ["seq"], step,
+                      "user_id long, first_seq long, second_seq long, "
+                      "first_ts long, second_ts long",
+                      "seq long, ts long, failed boolean")
+
+
+def tag_late_stream(readings: DataFrame, size_ms: int = 5000,
+                    delay: str = "3 seconds") -> DataFrame:
+    """Tag readings whose tumbling window had closed when they arrived.
+
+    The state function sees every row, late ones included, together with
+    the watermark in force for the micro-batch; a row is late when that
+    watermark has reached its window's end. Filter on ``is_late`` for the
+    late output and feed the rest to the window job.
+    """
+    timed = with_event_time(readings, delay, unit="ms")
+
+    def tag(key, frames, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        for rows in frames:
+            start = (rows["ts"] // size_ms) * size_ms
+            rows = rows.assign(window_start=start,
+                               is_late=(wm > 0) & (wm >= start + size_ms))
+            yield rows[["seq", "id", "ts", "vc", "window_start", "is_late"]]
+
+    return timed.groupBy("id").applyInPandasWithState(
+        tag, "seq long, id string, ts long, vc int, window_start long, "
+             "is_late boolean", "unused int", "append",
+        GroupStateTimeout.NoTimeout)

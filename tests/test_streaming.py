@@ -272,3 +272,32 @@ def test_lateness_and_index_streams_run(spark, sf_small):
             jobs.sensor_to_search_index(spark, sf_small).collect()}
     kv = FileKV(root)
     assert {k: json.loads(kv._load(k)["doc"]) for k in want} == want
+
+
+@pytest.mark.parametrize("kind", ["sum", "high", "login"])
+def test_keyed_scans_match_batch(spark, sf_small, kind):
+    name = "login_log" if kind == "login" else "sensor_readings"
+    stream = load_stream(spark, chunked(sf_small, name, 4), name,
+                         max_files_per_trigger=1)
+    if kind == "sum":
+        df, want = streams.running_sum_trace(stream), jobs.sensor_running_sum
+    elif kind == "high":
+        df, want = streams.consecutive_high_stream(stream), jobs.consecutive_high_alert
+    else:
+        df, want = streams.login_fail_pairs_stream(stream), jobs.login_fail_pairs
+    run(_memory(df, f"scan_{kind}"))
+    got = spark.sql(f"SELECT * FROM scan_{kind}")
+    assert normalise(got.collect()) == normalise(want(spark, sf_small).collect())
+
+
+def test_late_tags_follow_the_watermark(spark, sf_small):
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 4),
+                         "sensor_readings", max_files_per_trigger=1)
+    run(_memory(streams.tag_late_stream(stream), "late_tags"))
+    got = spark.sql("SELECT * FROM late_tags")
+    assert got.count() == load(spark, sf_small, "sensor_readings").count()
+    # A late tag needs a window that ended at least the delay before the
+    # newest reading of an earlier micro-batch.
+    newest = load(spark, sf_small, "sensor_readings").agg({"ts": "max"}).first()[0]
+    late = got.where("is_late").collect()
+    assert all(r.window_start + 5000 <= newest - 3000 for r in late)
