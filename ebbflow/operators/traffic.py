@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.time import floor_to, is_exactly
-from ebbflow.operators.windows import with_windows
+from ebbflow.operators.windows import expand_panes, with_panes, with_windows
 from ebbflow.plans import ordered
 
 HOUR = 3600
@@ -25,25 +25,38 @@ def page_views(behavior: DataFrame) -> DataFrame:
     return behavior.where(F.col("behavior") == "pv")
 
 
+def _pane_counts(views: DataFrame, keys: list[str], size: int,
+                 slide: int) -> DataFrame:
+    """Rows per (window, keys), counted per pane first.
+
+    Counting per (pane, keys) with a map-side partial aggregate shrinks the
+    data before each pane is expanded into the windows that contain it.
+    """
+    panes = (with_panes(views, slide).groupBy("pane", *keys)
+             .agg(F.count(F.lit(1)).alias("_c")))
+    return (expand_panes(panes, size, slide)
+            .groupBy("window_start", "window_end", *keys)
+            .agg(F.sum("_c").alias("_n")))
+
+
 def hot_items(behavior: DataFrame, size: int = 2 * HOUR, slide: int = HOUR,
               n: int = 3) -> DataFrame:
     """Top ``n`` most viewed items per sliding window.
 
-    Views are counted per (window, item) with a partial aggregate, then
-    ranked by views descending and item id; the ``rank <= n`` filter lets
-    Spark keep only ``n`` candidates per window before the ranking exchange.
+    Views are counted per (pane, item), expanded into windows and summed,
+    then ranked by views descending and item id; the ``rank <= n`` filter
+    lets Spark keep only ``n`` candidates per window before the ranking
+    exchange.
     """
-    counts = (with_windows(page_views(behavior).select("item_id", "ts"),
-                           size, slide)
-              .groupBy("window_start", "window_end", "item_id")
-              .agg(F.count(F.lit(1)).alias("views")))
+    counts = _pane_counts(page_views(behavior).select("item_id", "ts"),
+                          ["item_id"], size, slide)
     rank = F.row_number().over(Window.partitionBy("window_start")
-                               .orderBy(F.desc("views"), F.asc("item_id")))
+                               .orderBy(F.desc("_n"), F.asc("item_id")))
     return (counts.withColumn("rank", rank).where(F.col("rank") <= n)
             .select(F.col("window_start").cast("long"),
                     F.col("window_end").cast("long"),
                     F.col("rank").cast("int"), F.col("item_id").cast("long"),
-                    F.col("views").cast("long")))
+                    F.col("_n").cast("long").alias("views")))
 
 
 HOT_ITEMS_SQL = """
@@ -63,9 +76,9 @@ SELECT s AS window_start, s + 7200 AS window_end, CAST(rk AS INTEGER) AS rank,
 def windowed_page_views(behavior: DataFrame, size: int = 2 * HOUR,
                         slide: int = HOUR) -> DataFrame:
     """Page views of the whole shop per sliding window."""
-    return (with_windows(page_views(behavior).select("ts"), size, slide)
-            .groupBy("window_start", "window_end")
-            .agg(F.count(F.lit(1)).alias("pv")))
+    counts = _pane_counts(page_views(behavior).select("ts"), [], size, slide)
+    return counts.select("window_start", "window_end",
+                         F.col("_n").cast("long").alias("pv"))
 
 
 WINDOWED_PAGE_VIEWS_SQL = """
@@ -80,10 +93,10 @@ FROM w GROUP BY s
 def windowed_category_page_views(behavior: DataFrame, size: int = 2 * HOUR,
                                  slide: int = HOUR) -> DataFrame:
     """Page views per product category per sliding window (null is a group)."""
-    return (with_windows(page_views(behavior).select("category_id", "ts"),
-                         size, slide)
-            .groupBy("window_start", "window_end", "category_id")
-            .agg(F.count(F.lit(1)).alias("views")))
+    counts = _pane_counts(page_views(behavior).select("category_id", "ts"),
+                          ["category_id"], size, slide)
+    return counts.select("window_start", "window_end", "category_id",
+                         F.col("_n").cast("long").alias("views"))
 
 
 WINDOWED_CATEGORY_PAGE_VIEWS_SQL = """
@@ -103,14 +116,15 @@ def windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
                              ) -> DataFrame:
     """Distinct viewers per sliding window, plus the cumulative count.
 
-    ``uv`` counts distinct users within the window (distinct pairs are
-    formed by a partial aggregate, so no window's users meet in one task
-    before being reduced). ``cum_uv`` counts users whose first view is before
+    ``uv`` counts distinct users within the window: (pane, user) pairs are
+    made distinct first, then expanded into windows and counted. ``cum_uv`` counts users whose first view is before
     the window end: users are reduced to their first view time, counted per
     time, and a running sum over the time line is read at each window end.
     """
     views = page_views(behavior).where(F.col("ts").isNotNull())
-    per_window = (with_windows(views.select("user_id", "ts"), size, slide)
+    pairs = with_panes(views.select("user_id", "ts"), slide).select(
+        "pane", "user_id").distinct()
+    per_window = (expand_panes(pairs, size, slide)
                   .groupBy("window_start", "window_end")
                   .agg(F.count_distinct("user_id").alias("uv")))
     firsts = (views.groupBy("user_id").agg(F.min("ts").alias("t"))
@@ -145,17 +159,23 @@ FROM u
 
 def approx_windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
                                     slide: int = HOUR,
-                                    rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct viewers per sliding window (HyperLogLog++).
+                                    lg_k: int = 14) -> DataFrame:
+    """Estimated distinct viewers per sliding window (HyperLogLog sketches).
 
-    Sketches are built map-side and merged, so memory per window is fixed
-    by ``rsd`` however many users a window has.
+    One sketch per pane (``2^lg_k`` buckets, about 0.8% relative error at
+    the default) is built map-side; a window's estimate is the union of its
+    panes' sketches, so memory per window is fixed however many users it
+    has and no user list is ever shuffled per window.
     """
-    return (with_windows(page_views(behavior).select("user_id", "ts"),
-                         size, slide)
+    panes = (with_panes(page_views(behavior).select("user_id", "ts"), slide)
+             .groupBy("pane").agg(F.hll_sketch_agg("user_id", lg_k)
+                                  .alias("_sk")))
+    return (expand_panes(panes, size, slide)
             .groupBy("window_start", "window_end")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("long")
-                 .alias("uv_approx")))
+            .agg(F.hll_union_agg("_sk").alias("_sk"))
+            .select("window_start", "window_end",
+                    F.hll_sketch_estimate("_sk").cast("long")
+                    .alias("uv_approx")))
 
 
 def hourly_traffic_summary(behavior: DataFrame, hour: int = HOUR) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbflow.functions.time import floor_to
 from ebbflow.plans import ordered
 
 
@@ -33,6 +34,31 @@ def with_windows(df: DataFrame, size: int, slide: int, time_col: str = "ts",
             .drop("_w"))
 
 
+def with_panes(df: DataFrame, slide: int, time_col: str = "ts") -> DataFrame:
+    """Add ``pane``: the start of the ``slide``-long tumbling pane of a row.
+
+    Rows with a null time are dropped. Sliding windows whose size is a
+    multiple of the slide are unions of consecutive panes, so a job can
+    aggregate panes first and expand only the pane aggregates.
+    """
+    return (df.where(F.col(time_col).isNotNull())
+            .withColumn("pane", floor_to(time_col, slide)))
+
+
+def expand_panes(panes: DataFrame, size: int, slide: int) -> DataFrame:
+    """Each pane row once per sliding window containing it.
+
+    Adds ``window_start``/``window_end``; ``size`` must be a multiple of
+    ``slide``. Windows are the epoch-aligned ones Spark's ``window`` makes.
+    """
+    if size % slide:
+        raise ValueError("window size must be a multiple of the slide")
+    starts = F.array(*[F.col("pane") - F.lit(k * slide)
+                       for k in range(size // slide)])
+    return (panes.withColumn("window_start", F.explode(starts))
+            .withColumn("window_end", F.col("window_start") + F.lit(size)))
+
+
 def _rows_in(df: DataFrame, keys: list[str]) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("seq", "vc")))
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
