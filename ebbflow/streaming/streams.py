@@ -529,3 +529,127 @@ def tag_late_stream(readings: DataFrame, size_ms: int = 5000,
         tag, "seq long, id string, ts long, vc int, window_start long, "
              "is_late boolean", "unused int", "append",
         GroupStateTimeout.NoTimeout)
+
+
+# Buffered readings of one sensor that the watermark has not yet passed.
+_BUFFER = "buf_seq array<bigint>, buf_ts array<bigint>, buf_vc array<int>"
+
+
+def ordered_readings_scan(readings: DataFrame, step, out_schema: str,
+                          scan_schema: str, initial: tuple,
+                          delay: str = "3 seconds") -> DataFrame:
+    """Per-sensor scan of readings in ``(ts, seq)`` order on a stream.
+
+    Rows are buffered in state until the watermark has passed them (later
+    rows cannot sort before them any more), then handed to
+    ``step(ready, scan, watermark) -> (rows out, scan, wake_at)`` in event
+    time order. ``wake_at`` asks for a call once the watermark passes that
+    time even if no row arrives, which is how pending timers fire. Memory per
+    sensor is the rows within the delay plus the scan state.
+    """
+    timed = with_event_time(readings, delay, unit="ms")
+    n_buf = 3
+
+    def run(key, frames, state: GroupState):
+        wm = state.getCurrentWatermarkMs()
+        parts = [f[["seq", "ts", "vc"]] for f in frames]
+        saved = state.get if state.exists else None
+        if saved is not None:
+            parts.append(pd.DataFrame({"seq": saved[0], "ts": saved[1],
+                                       "vc": pd.array(saved[2], dtype="Int64")}))
+        rows = (pd.concat(parts, ignore_index=True) if parts
+                else pd.DataFrame(columns=["seq", "ts", "vc"]))
+        rows = rows.sort_values(["ts", "seq"], kind="stable")
+        ready, keep = rows[rows["ts"] < wm], rows[rows["ts"] >= wm]
+        scan = tuple(saved[n_buf:]) if saved is not None else initial
+        out, scan, wake_at = step(key[0], ready.reset_index(drop=True), scan, wm)
+        state.update((keep["seq"].astype("int64").tolist(),
+                      keep["ts"].astype("int64").tolist(),
+                      [None if pd.isna(v) else int(v) for v in keep["vc"]])
+                     + tuple(scan))
+        wakes = [t for t in ([wake_at] if wake_at is not None else [])
+                 + keep["ts"].astype("int64").tolist()]
+        if wakes:
+            state.setTimeoutTimestamp(int(max(min(wakes) + 1, wm + 1)))
+        yield out
+
+    return timed.groupBy("id").applyInPandasWithState(
+        run, out_schema, f"{_BUFFER}, {scan_schema}", "append",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def delayed_threshold_alert_stream(readings: DataFrame, threshold: int = 10,
+                                   wait: int = 5000, delay: str = "3 seconds"
+                                   ) -> DataFrame:
+    """The delayed high-level alert fired as event time passes deadlines.
+
+    A high reading's deadline is decided by the next considered reading, or
+    fires once the watermark is past it with no such reading.
+    """
+    def step(sensor, ready, scan, wm):
+        last_ts, last_vc, decided, emitted = scan
+        alerts = []
+
+        def fire(at):
+            nonlocal emitted
+            if emitted is None or at != emitted:
+                alerts.append(at)
+                emitted = at
+
+        for ts, vc in zip(ready["ts"], ready["vc"]):
+            if pd.isna(vc) or vc == threshold:
+                continue
+            if last_vc is not None and last_vc > threshold and not decided:
+                if not (vc < threshold and ts <= last_ts + wait):
+                    fire(last_ts + wait)
+            last_ts, last_vc, decided = int(ts), int(vc), False
+        wake = None
+        if last_vc is not None and last_vc > threshold and not decided:
+            if wm > last_ts + wait:
+                fire(last_ts + wait)
+                decided = True
+            else:
+                wake = last_ts + wait
+        out = pd.DataFrame({"id": [sensor] * len(alerts), "alert_ts": alerts})
+        return out, (last_ts, last_vc, decided, emitted), wake
+
+    return ordered_readings_scan(
+        readings, step, "id string, alert_ts long",
+        "last_ts long, last_vc int, decided boolean, emitted long",
+        (None, None, False, None), delay)
+
+
+def rising_level_alert_stream(readings: DataFrame, span: int = 5000,
+                              delay: str = "3 seconds") -> DataFrame:
+    """Alert when a sensor's level has not fallen for ``span``, on a stream."""
+    def step(sensor, ready, scan, wm):
+        start, deadline, prev, running = scan
+        alerts = []
+        for ts, vc in zip(ready["ts"], ready["vc"]):
+            if pd.isna(vc):
+                continue
+            ts, vc = int(ts), int(vc)
+            if running and ts > deadline:
+                alerts.append((start, deadline))
+                running, prev = False, None
+            if not running:
+                start, deadline, running = ts, ts + span, True
+            elif prev is not None and vc < prev:
+                start, deadline = ts, ts + span
+            prev = vc
+        wake = None
+        if running:
+            if wm > deadline:
+                alerts.append((start, deadline))
+                running, prev = False, None
+            else:
+                wake = deadline
+        out = pd.DataFrame({"id": [sensor] * len(alerts),
+                            "start_ts": [a for a, _ in alerts],
+                            "alert_ts": [b for _, b in alerts]})
+        return out, (start, deadline, prev, running), wake
+
+    return ordered_readings_scan(
+        readings, step, "id string, start_ts long, alert_ts long",
+        "start long, deadline long, prev int, running boolean",
+        (None, None, None, False), delay)

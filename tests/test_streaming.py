@@ -301,3 +301,25 @@ def test_late_tags_follow_the_watermark(spark, sf_small):
     newest = load(spark, sf_small, "sensor_readings").agg({"ts": "max"}).first()[0]
     late = got.where("is_late").collect()
     assert all(r.window_start + 5000 <= newest - 3000 for r in late)
+
+
+@pytest.mark.parametrize("delay", ["800 days", "1 hour"])
+@pytest.mark.parametrize("kind", ["delayed", "rising"])
+def test_timer_alert_streams_match_batch(spark, sf_small, kind, delay):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet"))
+    # Made-up far-future reading of an extra sensor, standing for end of input.
+    flush = pa.table({"seq": [10**12], "id": ["zz_flush"],
+                      "ts": [4_000_000_000_000], "vc": [1]}, schema=schema)
+    src = chunked(sf_small, "sensor_readings", 6, flush)
+    stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
+    if kind == "delayed":
+        df = streams.delayed_threshold_alert_stream(stream, delay=delay)
+        want = jobs.delayed_threshold_alert(spark, sf_small)
+    else:
+        df = streams.rising_level_alert_stream(stream, delay=delay)
+        want = jobs.rising_level_alert(spark, sf_small)
+    name = f"timer_{kind}_{delay.split()[1]}"
+    run(_memory(df, name))
+    got = spark.sql(f"SELECT * FROM {name} WHERE id <> 'zz_flush'")
+    assert normalise(got.collect()) == normalise(want.collect())
