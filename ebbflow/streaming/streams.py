@@ -12,6 +12,7 @@ micro-batches arrive in ``seq`` order.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
 
@@ -653,3 +654,88 @@ def rising_level_alert_stream(readings: DataFrame, span: int = 5000,
         readings, step, "id string, start_ts long, alert_ts long",
         "start long, deadline long, prev int, running boolean",
         (None, None, None, False), delay)
+
+
+def running_avg_trace(readings: DataFrame) -> DataFrame:
+    """Per reading: mean of the sensor's non-null levels so far."""
+    def step(rows, state):
+        total, count = state if state else (0, 0)
+        vc = rows["vc"].astype("float64")
+        sums = vc.fillna(0).cumsum() + total
+        counts = vc.notna().cumsum() + count
+        rows["avg"] = (sums / counts).where(counts > 0)
+        return (rows[["seq", "id", "avg"]],
+                (int(sums.iloc[-1]), int(counts.iloc[-1])))
+
+    return keyed_scan(readings, ["id"], ["seq"], step,
+                      "seq long, id string, avg double", "total long, n long")
+
+
+def running_levels_trace(readings: DataFrame) -> DataFrame:
+    """Per reading: sorted distinct levels of the sensor so far.
+
+    The state is the sensor's set of levels seen, one entry per value.
+    """
+    def step(rows, state):
+        seen = set(state[0]) if state else set()
+        out = []
+        for vc in rows["vc"]:
+            if not pd.isna(vc):
+                seen.add(int(vc))
+            out.append(sorted(seen))
+        rows["levels"] = out
+        return rows[["seq", "id", "levels"]], (sorted(seen),)
+
+    return keyed_scan(readings, ["id"], ["seq"], step,
+                      "seq long, id string, levels array<int>",
+                      "levels array<int>")
+
+
+def running_top_trace(readings: DataFrame, k: int = 3) -> DataFrame:
+    """Per reading: the sensor's ``k`` highest levels so far, descending."""
+    def step(rows, state):
+        top = list(state[0]) if state else []
+        out = []
+        for vc in rows["vc"]:
+            if not pd.isna(vc):
+                top = sorted(top + [int(vc)], reverse=True)[:k]
+            out.append(list(top))
+        rows["top"] = out
+        return rows[["seq", "id", "top"]], (top,)
+
+    return keyed_scan(readings, ["id"], ["seq"], step,
+                      "seq long, id string, top array<int>", "top array<int>")
+
+
+def count_windows_stream(readings: DataFrame, size: int = 3,
+                         slide: int = 2) -> DataFrame:
+    """Every ``slide``-th reading of a sensor emits its last ``size``.
+
+    State keeps the reading count and the last ``size - 1`` readings.
+    """
+    def step(rows, state):
+        count = state[0] if state else 0
+        tail = list(zip(state[1], state[2])) if state else []
+        out = []
+        for seq, vc in zip(rows["seq"], rows["vc"]):
+            count += 1
+            window = (tail + [(int(seq), None if pd.isna(vc) else int(vc))])
+            window = window[-size:]
+            if count % slide == 0 and (slide < size or count >= size):
+                out.append((int(seq), len(window), [s for s, _ in window],
+                            [v for _, v in window]))
+            tail = window[-(size - 1):] if size > 1 else []
+        frame = pd.DataFrame(out, columns=["seq", "n", "seqs", "vcs"])
+        frame["n"] = frame["n"].astype("int32")
+        frame["vcs"] = [json.dumps(v) for v in frame["vcs"]]
+        frame.insert(0, "id", rows["id"].iloc[0])
+        return (frame[["id", "seq", "n", "seqs", "vcs"]],
+                (count, [s for s, _ in tail], [v for _, v in tail]))
+
+    # Levels may be null inside a window; the stateful step hands them over
+    # as JSON text, which arrays with null elements survive.
+    out = keyed_scan(readings, ["id"], ["seq"], step,
+                     "id string, seq long, n int, seqs array<bigint>, "
+                     "vcs string",
+                     "count long, tail_seq array<bigint>, tail_vc array<int>")
+    return out.withColumn("vcs", F.from_json("vcs", "array<int>"))

@@ -323,3 +323,21 @@ def test_timer_alert_streams_match_batch(spark, sf_small, kind, delay):
     run(_memory(df, name))
     got = spark.sql(f"SELECT * FROM {name} WHERE id <> 'zz_flush'")
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+@pytest.mark.parametrize("kind", ["avg", "levels", "top", "sliding", "tumbling"])
+def test_arrival_scans_match_batch(spark, sf_small, kind):
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 4),
+                         "sensor_readings", max_files_per_trigger=1)
+    df, want = {
+        "avg": (streams.running_avg_trace, jobs.sensor_running_avg),
+        "levels": (streams.running_levels_trace, jobs.sensor_running_distinct),
+        "top": (streams.running_top_trace, jobs.sensor_running_top3),
+        "sliding": (lambda s: streams.count_windows_stream(s, 3, 2),
+                    jobs.sliding_count_window),
+        "tumbling": (lambda s: streams.count_windows_stream(s, 3, 3),
+                     jobs.tumbling_count_window),
+    }[kind]
+    run(_memory(df(stream), f"arr_{kind}"))
+    got = spark.sql(f"SELECT * FROM arr_{kind}")
+    assert normalise(got.collect()) == normalise(want(spark, sf_small).collect())
