@@ -532,53 +532,85 @@ def tag_late_stream(readings: DataFrame, size_ms: int = 5000,
         GroupStateTimeout.NoTimeout)
 
 
-# Buffered readings of one sensor that the watermark has not yet passed.
-_BUFFER = "buf_seq array<bigint>, buf_ts array<bigint>, buf_vc array<int>"
-
-
-def ordered_readings_scan(readings: DataFrame, step, out_schema: str,
-                          scan_schema: str, initial: tuple,
-                          delay: str = "3 seconds") -> DataFrame:
-    """Per-sensor scan of readings in ``(ts, seq)`` order on a stream.
-
-    Rows are buffered in state until the watermark has passed them (later
-    rows cannot sort before them any more), then handed to
-    ``step(ready, scan, watermark) -> (rows out, scan, wake_at)`` in event
-    time order. ``wake_at`` asks for a call once the watermark passes that
-    time even if no row arrives, which is how pending timers fire. Memory per
-    sensor is the rows within the delay plus the scan state.
+def ordered_scan(df: DataFrame, key: str, extra: dict[str, str], step,
+                 out_schema: str, scan_schema: str, initial: tuple,
+                 delay: str = "3 seconds", unit: str = "ms") -> DataFrame:
+    """Per-key scan of rows in ``(ts, seq)`` order on a stream.
+
+    Rows (``seq``, ``ts`` and the ``extra`` columns, given with their SQL
+    types) are buffered in state until the watermark has passed them, since
+    later rows cannot sort before them any more; then they are handed to
+    ``step(key, ready, scan, watermark) -> (rows out, scan, wake_at)`` in
+    event-time order. ``wake_at`` asks for a call once the watermark passes
+    that time even if no row arrives, which is how pending timers fire.
+    Memory per key is the rows within the delay plus the scan state.
     """
-    timed = with_event_time(readings, delay, unit="ms")
-    n_buf = 3
-
-    def run(key, frames, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        parts = [f[["seq", "ts", "vc"]] for f in frames]
+    timed = with_event_time(df, delay, unit=unit)
+    cols = ["seq", "ts", *extra]
+    types = {"seq": "bigint", "ts": "bigint", **extra}
+    buffer = ", ".join(f"buf_{c} array<{types[c]}>" for c in cols)
+    n_buf = len(cols)
+    wm_scale = 1 if unit == "ms" else 1000
+
+    def run(group, frames, state: GroupState):
+        wm = state.getCurrentWatermarkMs() // wm_scale
+        parts = [f[cols] for f in frames]
         saved = state.get if state.exists else None
         if saved is not None:
-            parts.append(pd.DataFrame({"seq": saved[0], "ts": saved[1],
-                                       "vc": pd.array(saved[2], dtype="Int64")}))
+            parts.append(pd.DataFrame(
+                {c: pd.Series(saved[i], dtype="object") for i, c in enumerate(cols)}))
         rows = (pd.concat(parts, ignore_index=True) if parts
-                else pd.DataFrame(columns=["seq", "ts", "vc"]))
+                else pd.DataFrame(columns=cols))
         rows = rows.sort_values(["ts", "seq"], kind="stable")
         ready, keep = rows[rows["ts"] < wm], rows[rows["ts"] >= wm]
         scan = tuple(saved[n_buf:]) if saved is not None else initial
-        out, scan, wake_at = step(key[0], ready.reset_index(drop=True), scan, wm)
-        state.update((keep["seq"].astype("int64").tolist(),
-                      keep["ts"].astype("int64").tolist(),
-                      [None if pd.isna(v) else int(v) for v in keep["vc"]])
-                     + tuple(scan))
-        wakes = [t for t in ([wake_at] if wake_at is not None else [])
-                 + keep["ts"].astype("int64").tolist()]
+        out, scan, wake_at = step(group[0], ready.reset_index(drop=True), scan, wm)
+        kept = tuple([None if pd.isna(v) else (int(v) if types[c] in
+                      ("bigint", "int") else v) for v in keep[c]] for c in cols)
+        state.update(kept + tuple(scan))
+        wakes = ([wake_at] if wake_at is not None else []) + [
+            int(t) for t in keep["ts"]]
         if wakes:
-            state.setTimeoutTimestamp(int(max(min(wakes) + 1, wm + 1)))
+            state.setTimeoutTimestamp(int(max(min(wakes) + 1, wm + 1))
+                                      * wm_scale)
         yield out
 
-    return timed.groupBy("id").applyInPandasWithState(
-        run, out_schema, f"{_BUFFER}, {scan_schema}", "append",
+    return timed.groupBy(key).applyInPandasWithState(
+        run, out_schema, f"{buffer}, {scan_schema}", "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
+def ordered_readings_scan(readings: DataFrame, step, out_schema: str,
+                          scan_schema: str, initial: tuple,
+                          delay: str = "3 seconds") -> DataFrame:
+    """:func:`ordered_scan` over sensor readings (``vc`` buffered, ms)."""
+    return ordered_scan(readings, "id", {"vc": "int"}, step, out_schema,
+                        scan_schema, initial, delay, "ms")
+
+
+def login_fail_bursts_stream(logins: DataFrame, max_gap: int = 2,
+                             delay: str = "1 minute") -> DataFrame:
+    """Consecutive failed logins of a user in event-time order, at most
+    ``max_gap`` seconds apart, emitted once the watermark passes them."""
+    def step(user, ready, scan, wm):
+        last_seq, last_ts, last_fail = scan
+        out = []
+        for seq, ts, kind in zip(ready["seq"], ready["ts"], ready["event_type"]):
+            failed = kind == "fail"
+            if failed and last_fail and ts - last_ts <= max_gap:
+                out.append((user, last_seq, int(seq), last_ts, int(ts)))
+            last_seq, last_ts, last_fail = int(seq), int(ts), bool(failed)
+        frame = pd.DataFrame(out, columns=["user_id", "first_seq", "last_seq",
+                                           "first_ts", "last_ts"])
+        return frame, (last_seq, last_ts, last_fail), None
+
+    return ordered_scan(
+        logins, "user_id", {"event_type": "string"}, step,
+        "user_id long, first_seq long, last_seq long, first_ts long, "
+        "last_ts long", "last_seq long, last_ts long, last_fail boolean",
+        (None, None, False), delay, "s")
+
+
 def delayed_threshold_alert_stream(readings: DataFrame, threshold: int = 10,
                                    wait: int = 5000, delay: str = "3 seconds"
                                    ) -> DataFrame:

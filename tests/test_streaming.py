@@ -341,3 +341,19 @@ def test_arrival_scans_match_batch(spark, sf_small, kind):
     run(_memory(df(stream), f"arr_{kind}"))
     got = spark.sql(f"SELECT * FROM arr_{kind}")
     assert normalise(got.collect()) == normalise(want(spark, sf_small).collect())
+
+
+def test_login_bursts_stream_matches_batch(spark, sf_small):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "login_log.parquet"))
+    # Made-up far-future login standing for end of input.
+    flush = pa.table({"seq": [10**12], "user_id": [-1], "ip": ["0.0.0.0"],
+                      "event_type": ["success"], "ts": [4_000_000_000]},
+                     schema=schema)
+    src = chunked(sf_small, "login_log", 5, flush)
+    stream = load_stream(spark, src, "login_log", max_files_per_trigger=1)
+    run(_memory(streams.login_fail_bursts_stream(stream, delay="1 hour"),
+                "bursts"))
+    got = spark.sql("SELECT * FROM bursts")
+    assert normalise(got.collect()) == normalise(
+        jobs.login_fail_bursts(spark, sf_small).collect())
