@@ -771,3 +771,70 @@ def count_windows_stream(readings: DataFrame, size: int = 3,
                      "vcs string",
                      "count long, tail_seq array<bigint>, tail_vc array<int>")
     return out.withColumn("vcs", F.from_json("vcs", "array<int>"))
+
+
+def order_pattern_stream(orders: DataFrame, within: int = 1800,
+                         delay: str = "1 minute") -> DataFrame:
+    """Order events matched against create-then-pay within ``within``.
+
+    Emits two kinds of rows per order, in event-time order: ``lone`` pays
+    with their final status (``paid`` when directly after a create less
+    than ``within`` earlier, else ``paid_late`` or ``pay_without_create``)
+    and ``timeout`` creates not directly followed by such a pay. A create
+    times out once the watermark passes its bound or the next row decides
+    it. :func:`classify_order_events` turns the union into statuses.
+    """
+    def step(order, ready, scan, wm):
+        last_seq, last_ts, last_type, creates, open_create = scan
+        out = []
+        for seq, ts, kind in zip(ready["seq"], ready["ts"], ready["event_type"]):
+            seq, ts = int(seq), int(ts)
+            if open_create and not (kind == "pay" and ts - last_ts < within):
+                out.append((order, last_seq, last_ts, "timeout", "create"))
+            if kind == "pay":
+                if last_type == "create" and ts - last_ts < within:
+                    status = "paid"
+                elif creates:
+                    status = "paid_late"
+                else:
+                    status = "pay_without_create"
+                out.append((order, seq, ts, status, "pay"))
+            open_create = kind == "create"
+            creates = creates or kind == "create"
+            last_seq, last_ts, last_type = seq, ts, kind
+        wake = None
+        if open_create:
+            if wm >= last_ts + within:
+                out.append((order, last_seq, last_ts, "timeout", "create"))
+                open_create = False
+            else:
+                wake = last_ts + within
+        frame = pd.DataFrame(out, columns=["order_id", "seq", "ts", "status",
+                                           "kind"])
+        return frame, (last_seq, last_ts, last_type, creates, open_create), wake
+
+    return ordered_scan(
+        orders, "order_id", {"event_type": "string"}, step,
+        "order_id long, seq long, ts long, status string, kind string",
+        "last_seq long, last_ts long, last_type string, creates boolean, "
+        "open_create boolean", (None, None, None, False, False), delay, "s")
+
+
+def classify_order_events(events: DataFrame) -> DataFrame:
+    """Final statuses from the pattern stream's output (a batch step).
+
+    Pays keep their status. A timed-out create is ``unpaid`` unless a pay
+    of the same order comes after it; that is one per-order aggregate (the
+    last pay) joined back.
+    """
+    pays_ = events.where(F.col("kind") == "pay")
+    last_pay = pays_.select(F.col("order_id").alias("_o"),
+                            F.struct("ts", "seq").alias("_k")).groupBy("_o").agg(
+        F.max("_k").alias("_last_pay"))
+    creates = (events.where(F.col("kind") == "create")
+               .join(last_pay, F.col("order_id") == F.col("_o"), "left")
+               .where(F.col("_last_pay").isNull()
+                      | (F.col("_last_pay") < F.struct("ts", "seq")))
+               .withColumn("status", F.lit("unpaid")))
+    cols = ["seq", "order_id", "ts", "status"]
+    return pays_.select(*cols).unionByName(creates.select(*cols))

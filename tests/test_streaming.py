@@ -357,3 +357,18 @@ def test_login_bursts_stream_matches_batch(spark, sf_small):
     got = spark.sql("SELECT * FROM bursts")
     assert normalise(got.collect()) == normalise(
         jobs.login_fail_bursts(spark, sf_small).collect())
+
+
+def test_order_pattern_stream_matches_batch(spark, sf_small):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "order_log.parquet"))
+    # Made-up far-future event of an extra order, standing for end of input.
+    flush = pa.table({"seq": [10**12], "order_id": [-1], "event_type": ["x"],
+                      "tx_id": [None], "ts": [4_000_000_000]}, schema=schema)
+    src = chunked(sf_small, "order_log", 5, flush)
+    stream = load_stream(spark, src, "order_log", max_files_per_trigger=1)
+    run(_memory(streams.order_pattern_stream(stream, delay="2 hours"), "opat"))
+    events = spark.sql("SELECT * FROM opat")
+    got = streams.classify_order_events(events)
+    assert normalise(got.collect()) == normalise(
+        jobs.order_status_by_pattern(spark, sf_small).collect())
