@@ -838,3 +838,78 @@ def classify_order_events(events: DataFrame) -> DataFrame:
                .withColumn("status", F.lit("unpaid")))
     cols = ["seq", "order_id", "ts", "status"]
     return pays_.select(*cols).unionByName(creates.select(*cols))
+
+
+def _keyed(readings: DataFrame, key: str | None) -> tuple[DataFrame, str]:
+    if key:
+        return readings, key
+    # One global sequence: a single key, so the pattern runs serially.
+    return readings.withColumn("_all", F.lit(0)), "_all"
+
+
+def next_within_stream(readings: DataFrame, first: str = "sensor_1",
+                       second: str = "sensor_2", within: int = 2000,
+                       key: str | None = None, delay: str = "3 seconds"
+                       ) -> DataFrame:
+    """A ``first`` reading directly followed by a ``second`` one within the
+    bound, with timeouts fired by event time (ids compare exactly)."""
+    df, k = _keyed(readings, key)
+
+    def step(group, ready, scan, wm):
+        p_seq, p_ts = scan
+        out = []
+        for seq, ts, sid in zip(ready["seq"], ready["ts"], ready["id"]):
+            seq, ts = int(seq), int(ts)
+            if p_seq is not None:
+                if ts - p_ts >= within:
+                    out.append(("timeout", p_seq, p_ts, None, None))
+                elif sid == second:
+                    out.append(("matched", p_seq, p_ts, seq, ts))
+                p_seq = p_ts = None
+            if sid == first:
+                p_seq, p_ts = seq, ts
+        wake = None
+        if p_seq is not None:
+            if wm >= p_ts + within:
+                out.append(("timeout", p_seq, p_ts, None, None))
+                p_seq = p_ts = None
+            else:
+                wake = p_ts + within
+        frame = pd.DataFrame(out, columns=["status", "first_seq", "first_ts",
+                                           "second_seq", "second_ts"])
+        frame["second_seq"] = frame["second_seq"].astype("Int64")
+        frame["second_ts"] = frame["second_ts"].astype("Int64")
+        return frame, (p_seq, p_ts), wake
+
+    return ordered_scan(df, k, {"id": "string"}, step,
+                        "status string, first_seq long, first_ts long, "
+                        "second_seq long, second_ts long",
+                        "p_seq long, p_ts long", (None, None), delay, "ms")
+
+
+def times_stream(readings: DataFrame, match: str = "sensor_1",
+                 key: str | None = None, delay: str = "3 seconds"
+                 ) -> DataFrame:
+    """Every matching reading with the next matching reading.
+
+    Every reading moves the watermark; non-matching ones are skipped inside
+    the scan, so the last matches are released when time passes them.
+    """
+    df, k = _keyed(readings, key)
+
+    def step(group, ready, scan, wm):
+        p_seq, p_ts = scan
+        out = []
+        hits = ready[ready["id"] == match]
+        for seq, ts in zip(hits["seq"], hits["ts"]):
+            if p_seq is not None:
+                out.append((p_seq, int(seq), p_ts, int(ts)))
+            p_seq, p_ts = int(seq), int(ts)
+        frame = pd.DataFrame(out, columns=["first_seq", "second_seq",
+                                           "first_ts", "second_ts"])
+        return frame, (p_seq, p_ts), None
+
+    return ordered_scan(df, k, {"id": "string"}, step,
+                        "first_seq long, second_seq long, first_ts long, "
+                        "second_ts long", "p_seq long, p_ts long",
+                        (None, None), delay, "ms")

@@ -372,3 +372,23 @@ def test_order_pattern_stream_matches_batch(spark, sf_small):
     got = streams.classify_order_events(events)
     assert normalise(got.collect()) == normalise(
         jobs.order_status_by_pattern(spark, sf_small).collect())
+
+
+@pytest.mark.parametrize("kind", ["next_within", "times"])
+def test_pattern_streams_match_batch(spark, sf_small, kind):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet"))
+    # Made-up far-future reading standing for end of input.
+    flush = pa.table({"seq": [10**12], "id": ["zz_flush"],
+                      "ts": [4_000_000_000_000], "vc": [1]}, schema=schema)
+    src = chunked(sf_small, "sensor_readings", 4, flush)
+    stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
+    if kind == "next_within":
+        df = streams.next_within_stream(stream, delay="1 hour")
+        want = jobs.pattern_next_within(spark, sf_small)
+    else:
+        df = streams.times_stream(stream, delay="1 hour")
+        want = jobs.pattern_times(spark, sf_small)
+    run(_memory(df, f"pat_{kind}"))
+    got = spark.sql(f"SELECT * FROM pat_{kind}")
+    assert normalise(got.collect()) == normalise(want.collect())
