@@ -143,3 +143,14 @@ def test_read_records_and_lines(spark):
     assert [tuple(r) for r in recs.orderBy("ts").collect()] == [
         ("sensor_1", 1000, 5), ("sensor_2", 2000, 7)]
     assert readers.read_lines(spark, root).count() == 2
+
+
+def test_read_records_fails_fast_on_malformed_line(spark):
+    import pytest
+    root = tempfile.mkdtemp(prefix="bad-", dir="/tmp")
+    with open(os.path.join(root, "a.csv"), "w") as f:
+        f.write("sensor_1,1000,5\nsensor_2,x,7\n")
+    with pytest.raises(Exception):
+        readers.read_records(spark, root, "sensor").collect()
+    kept = readers.read_records(spark, root, "sensor", mode="DROPMALFORMED")
+    assert kept.count() == 1
