@@ -153,4 +153,4 @@ def test_read_records_fails_fast_on_malformed_line(spark):
     with pytest.raises(Exception):
         readers.read_records(spark, root, "sensor").collect()
     kept = readers.read_records(spark, root, "sensor", mode="DROPMALFORMED")
-    assert kept.count() == 1
+    assert len(kept.collect()) == 1
