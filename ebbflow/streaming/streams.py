@@ -913,3 +913,69 @@ def times_stream(readings: DataFrame, match: str = "sensor_1",
                         "first_seq long, second_seq long, first_ts long, "
                         "second_ts long", "p_seq long, p_ts long",
                         (None, None), delay, "ms")
+
+
+def repeat_stream(readings: DataFrame, match: str = "sensor_1",
+                  min_n: int = 2, max_n: int = 4, key: str | None = None,
+                  delay: str = "3 seconds") -> DataFrame:
+    """Runs of ``min_n`` to ``max_n`` consecutive matching readings.
+
+    Each new match ends one run per earlier match kept in state (at most
+    ``max_n - 1`` of them), so every run is emitted once, when complete.
+    """
+    df, k = _keyed(readings, key)
+
+    def step(group, ready, scan, wm):
+        seqs, times = list(scan[0] or []), list(scan[1] or [])
+        out = []
+        hits = ready[ready["id"] == match]
+        for seq, ts in zip(hits["seq"], hits["ts"]):
+            seq, ts = int(seq), int(ts)
+            for back in range(1, len(seqs) + 1):
+                n = back + 1
+                if min_n <= n <= max_n:
+                    out.append((seqs[-back], seq, n, times[-back], ts))
+            seqs = (seqs + [seq])[-(max_n - 1):]
+            times = (times + [ts])[-(max_n - 1):]
+        frame = pd.DataFrame(out, columns=["first_seq", "last_seq", "n",
+                                           "first_ts", "last_ts"])
+        frame["n"] = frame["n"].astype("int32")
+        return frame, (seqs, times), None
+
+    return ordered_scan(df, k, {"id": "string"}, step,
+                        "first_seq long, last_seq long, n int, first_ts long, "
+                        "last_ts long", "seqs array<bigint>, times array<bigint>",
+                        ([], []), delay, "ms")
+
+
+def until_stream(readings: DataFrame, match: str = "sensor_1",
+                 stop: str = "sensor_2", key: str | None = None,
+                 delay: str = "3 seconds") -> DataFrame:
+    """Every run of consecutive matches not crossing a stop reading.
+
+    State holds the matches of the open segment; a stop clears it. Each new
+    match ends one run per match of its segment, so a segment of m matches
+    yields m(m+1)/2 runs, each emitted once.
+    """
+    df, k = _keyed(readings, key)
+
+    def step(group, ready, scan, wm):
+        seqs, times = list(scan[0] or []), list(scan[1] or [])
+        out = []
+        for seq, ts, sid in zip(ready["seq"], ready["ts"], ready["id"]):
+            if sid == stop:
+                seqs, times = [], []
+            elif sid == match:
+                seqs.append(int(seq))
+                times.append(int(ts))
+                for i in range(len(seqs)):
+                    out.append((seqs[i], seqs[-1], len(seqs) - i, times[i],
+                                times[-1]))
+        frame = pd.DataFrame(out, columns=["first_seq", "last_seq", "n",
+                                           "first_ts", "last_ts"])
+        return frame, (seqs, times), None
+
+    return ordered_scan(df, k, {"id": "string"}, step,
+                        "first_seq long, last_seq long, n long, first_ts long, "
+                        "last_ts long", "seqs array<bigint>, times array<bigint>",
+                        ([], []), delay, "ms")

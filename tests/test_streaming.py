@@ -374,7 +374,7 @@ def test_order_pattern_stream_matches_batch(spark, sf_small):
         jobs.order_status_by_pattern(spark, sf_small).collect())
 
 
-@pytest.mark.parametrize("kind", ["next_within", "times"])
+@pytest.mark.parametrize("kind", ["next_within", "times", "repeat", "until"])
 def test_pattern_streams_match_batch(spark, sf_small, kind):
     import pyarrow as pa
     schema = pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet"))
@@ -386,9 +386,15 @@ def test_pattern_streams_match_batch(spark, sf_small, kind):
     if kind == "next_within":
         df = streams.next_within_stream(stream, delay="1 hour")
         want = jobs.pattern_next_within(spark, sf_small)
-    else:
+    elif kind == "times":
         df = streams.times_stream(stream, delay="1 hour")
         want = jobs.pattern_times(spark, sf_small)
+    elif kind == "repeat":
+        df = streams.repeat_stream(stream, delay="1 hour")
+        want = jobs.pattern_repeat(spark, sf_small)
+    else:
+        df = streams.until_stream(stream, delay="1 hour")
+        want = jobs.pattern_until(spark, sf_small)
     run(_memory(df, f"pat_{kind}"))
     got = spark.sql(f"SELECT * FROM pat_{kind}")
     assert normalise(got.collect()) == normalise(want.collect())
