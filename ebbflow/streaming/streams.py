@@ -472,7 +472,8 @@ def consecutive_high_stream(readings: DataFrame, threshold: int = 10
             prev.iloc[0] = state[0]
         hit = (rows["vc"] > threshold) & (prev > threshold)
         out = rows.loc[hit, ["seq", "id"]].assign(
-            prev=prev[hit].astype("int64"), value=rows.loc[hit, "vc"].astype("int64"))
+            prev=prev[hit].astype("int64"),
+            value=rows.loc[hit, "vc"].astype("int64"))
         last = rows["vc"].iloc[-1]
         return out, (None if pd.isna(last) else int(last),)
 
