@@ -117,9 +117,10 @@ def windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
     """Distinct viewers per sliding window, plus the cumulative count.
 
     ``uv`` counts distinct users within the window: (pane, user) pairs are
-    made distinct first, then expanded into windows and counted. ``cum_uv`` counts users whose first view is before
-    the window end: users are reduced to their first view time, counted per
-    time, and a running sum over the time line is read at each window end.
+    made distinct first, then expanded into windows and counted. ``cum_uv``
+    counts users whose first view is before the window end: users are
+    reduced to their first view time, counted per time, and a running sum
+    over the time line is read at each window end.
     """
     views = page_views(behavior).where(F.col("ts").isNotNull())
     pairs = with_panes(views.select("user_id", "ts"), slide).select(

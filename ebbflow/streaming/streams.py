@@ -558,8 +558,8 @@ def ordered_scan(df: DataFrame, key: str, extra: dict[str, str], step,
         parts = [f[cols] for f in frames]
         saved = state.get if state.exists else None
         if saved is not None:
-            parts.append(pd.DataFrame(
-                {c: pd.Series(saved[i], dtype="object") for i, c in enumerate(cols)}))
+            parts.append(pd.DataFrame({c: pd.Series(saved[i], dtype="object")
+                                       for i, c in enumerate(cols)}))
         rows = (pd.concat(parts, ignore_index=True) if parts
                 else pd.DataFrame(columns=cols))
         rows = rows.sort_values(["ts", "seq"], kind="stable")
