@@ -980,3 +980,75 @@ def until_stream(readings: DataFrame, match: str = "sensor_1",
                         "first_seq long, last_seq long, n long, first_ts long, "
                         "last_ts long", "seqs array<bigint>, times array<bigint>",
                         ([], []), delay, "ms")
+
+
+def order_session_stream(orders: DataFrame, gap: int = 1800,
+                         delay: str = "1 minute") -> DataFrame:
+    """Order sessions closed by event time, with per-order memory.
+
+    A session closes when a row comes more than ``gap`` after its last row
+    or the watermark passes that point. Every closed session is emitted
+    with its status: ``paid`` for exactly two rows, ``paid_late`` or
+    ``pay_without_create`` for one led by a pay (by the remembered create),
+    null otherwise; ``kind`` marks sessions led by a create. Whether such a
+    session is ``unpaid`` depends on later sessions, so
+    :func:`classify_order_sessions` decides it from the emitted sessions.
+    """
+    def step(order, ready, scan, wm):
+        start, last, n, first_seq, first_type, remembered = scan
+        out = []
+
+        def close():
+            nonlocal remembered
+            status, kind = None, "other"
+            if n == 2:
+                status = "paid"
+            elif first_type == "create":
+                remembered, kind = True, "create"
+            elif first_type == "pay":
+                status = "paid_late" if remembered else "pay_without_create"
+            out.append((order, start, last + gap, status, kind))
+
+        for seq, ts, typ in zip(ready["seq"], ready["ts"], ready["event_type"]):
+            seq, ts = int(seq), int(ts)
+            if n and ts - last > gap:
+                close()
+                n = 0
+            if not n:
+                start, last, n, first_seq, first_type = ts, ts, 1, seq, typ
+            else:
+                last, n = ts, n + 1
+                if seq < first_seq:
+                    first_seq, first_type = seq, typ
+        wake = None
+        if n:
+            if wm > last + gap:
+                close()
+                n = 0
+            else:
+                wake = last + gap
+        frame = pd.DataFrame(out, columns=["order_id", "session_start",
+                                           "session_end", "status", "kind"])
+        return frame, (start, last, n, first_seq, first_type, remembered), wake
+
+    return ordered_scan(
+        orders, "order_id", {"event_type": "string"}, step,
+        "order_id long, session_start long, session_end long, "
+        "status string, kind string",
+        "start long, last long, n long, first_seq long, first_type string, "
+        "remembered boolean", (None, None, 0, None, None, False), delay, "s")
+
+
+def classify_order_sessions(sessions: DataFrame) -> DataFrame:
+    """Final session statuses: a create-led session with no later session
+    of its order is ``unpaid`` (one per-order aggregate joined back)."""
+    last = sessions.select(F.col("order_id").alias("_o"),
+                           F.col("session_start").alias("_s")).groupBy(
+        "_o").agg(F.max("_s").alias("_final"))
+    joined = sessions.join(last, F.col("order_id") == F.col("_o"))
+    status = F.when((F.col("kind") == "create")
+                    & (F.col("session_start") == F.col("_final")),
+                    "unpaid").otherwise(F.col("status"))
+    return (joined.withColumn("status", status)
+            .where(F.col("status").isNotNull())
+            .select("order_id", "session_start", "session_end", "status"))

@@ -398,3 +398,18 @@ def test_pattern_streams_match_batch(spark, sf_small, kind):
     run(_memory(df, f"pat_{kind}"))
     got = spark.sql(f"SELECT * FROM pat_{kind}")
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_order_session_stream_matches_batch(spark, sf_small):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "order_log.parquet"))
+    # Made-up far-future event of an extra order, standing for end of input.
+    flush = pa.table({"seq": [10**12], "order_id": [-1], "event_type": ["x"],
+                      "tx_id": [None], "ts": [4_000_000_000]}, schema=schema)
+    src = chunked(sf_small, "order_log", 5, flush)
+    stream = load_stream(spark, src, "order_log", max_files_per_trigger=1)
+    run(_memory(streams.order_session_stream(stream, delay="2 hours"), "osess"))
+    sessions = spark.sql("SELECT * FROM osess WHERE order_id <> -1")
+    got = streams.classify_order_sessions(sessions)
+    assert normalise(got.collect()) == normalise(
+        jobs.order_status_by_session(spark, sf_small).collect())
