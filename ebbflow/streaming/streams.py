@@ -1052,3 +1052,46 @@ def classify_order_sessions(sessions: DataFrame) -> DataFrame:
     return (joined.withColumn("status", status)
             .where(F.col("status").isNotNull())
             .select("order_id", "session_start", "session_end", "status"))
+
+
+def wall_clock_alert_stream(readings: DataFrame, threshold: int = 10,
+                            wait_ms: int = 5000) -> DataFrame:
+    """The delayed high-level alert on processing time.
+
+    A high reading sets a deadline ``wait_ms`` after the micro-batch's
+    processing time; the next considered reading cancels it when low and
+    not past the deadline. Deadlines that survive are kept in state and
+    emitted by a processing-time timeout once the clock passes them. Use a
+    ``processingTime`` trigger so timeouts can fire between arrivals.
+    """
+    def alert(key, frames, state: GroupState):
+        now = state.getCurrentProcessingTimeMs()
+        pending, open_deadline = ([], None) if not state.exists else (
+            list(state.get[0] or []), state.get[1])
+        if not state.hasTimedOut:
+            rows = pd.concat(list(frames), ignore_index=True)
+            rows = rows.sort_values("seq", kind="stable")
+            for vc in rows["vc"]:
+                if pd.isna(vc) or vc == threshold:
+                    continue
+                if open_deadline is not None:
+                    if not (vc < threshold and now <= open_deadline):
+                        pending.append(open_deadline)
+                    open_deadline = None
+                if vc > threshold:
+                    open_deadline = now + wait_ms
+        if open_deadline is not None and now > open_deadline:
+            pending.append(open_deadline)
+            open_deadline = None
+        due = sorted({d for d in pending if d <= now})
+        pending = sorted(d for d in pending if d > now)
+        waits = pending + ([open_deadline] if open_deadline is not None else [])
+        state.update((pending, open_deadline))
+        if waits:
+            state.setTimeoutDuration(max(1, min(waits) - now + 1))
+        yield pd.DataFrame({"id": [key[0]] * len(due), "alert_ts": due})
+
+    return readings.groupBy("id").applyInPandasWithState(
+        alert, "id string, alert_ts long",
+        "pending array<bigint>, open_deadline long", "append",
+        GroupStateTimeout.ProcessingTimeTimeout)

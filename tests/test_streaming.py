@@ -413,3 +413,27 @@ def test_order_session_stream_matches_batch(spark, sf_small):
     got = streams.classify_order_sessions(sessions)
     assert normalise(got.collect()) == normalise(
         jobs.order_status_by_session(spark, sf_small).collect())
+
+
+def test_wall_clock_alert_stream_fires(spark):
+    import time
+    # Made-up readings: one sensor goes high and stays silent.
+    src = scratch()
+    spark.createDataFrame([(1, "s", 1000, 20), (2, "t", 1000, 5)],
+                          "seq long, id string, ts long, vc int") \
+        .write.mode("overwrite").parquet(src + "/part")
+    stream = load_stream(spark, src + "/part", "sensor_readings")
+    q = (streams.wall_clock_alert_stream(stream, wait_ms=1000).writeStream
+         .format("memory").queryName("wall").outputMode("append")
+         .option("checkpointLocation", scratch())
+         .trigger(processingTime="500 milliseconds").start())
+    deadline = time.time() + 60
+    try:
+        while time.time() < deadline:
+            rows = spark.sql("SELECT * FROM wall").collect()
+            if rows:
+                break
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    assert [r.id for r in rows] == ["s"]
