@@ -154,3 +154,12 @@ def test_read_records_fails_fast_on_malformed_line(spark):
         readers.read_records(spark, root, "sensor").collect()
     kept = readers.read_records(spark, root, "sensor", mode="DROPMALFORMED")
     assert len(kept.collect()) == 1
+
+
+def test_fixed_topic_payload_keeps_nulls(spark):
+    df = spark.createDataFrame([("s", 1, None)], "id string, ts long, vc int")
+    p = writers.topic_payload(df, ["id", "ts", "vc"], topic="levels")
+    row = p.first()
+    assert row.topic == "levels"
+    assert json.loads(row.value) == {"id": "s", "ts": 1, "vc": None}
+    assert writers.topic_writer_options("h:1", "levels")["topic"] == "levels"
