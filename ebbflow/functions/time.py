@@ -17,13 +17,18 @@ def floor_to(col: Column | str, size: int) -> Column:
 
 
 def day_of_seconds(col: Column | str) -> Column:
-    """UTC calendar date of an epoch-seconds value."""
-    return F.to_date(F.timestamp_seconds(_c(col)))
+    """UTC calendar date of an epoch-seconds value.
+
+    Computed from whole days since the epoch, so it does not depend on the
+    session time zone.
+    """
+    return F.date_from_unix_date(F.floor(_c(col) / F.lit(86400)).cast("int"))
 
 
 def day_of_millis(col: Column | str) -> Column:
     """UTC calendar date of an epoch-milliseconds value."""
-    return F.to_date(F.timestamp_millis(_c(col)))
+    return F.date_from_unix_date(
+        F.floor(_c(col) / F.lit(86400000)).cast("int"))
 
 
 def is_exactly(col: Column | str, value: str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbflow.functions.time import floor_to, is_exactly
+from ebbflow.functions.time import day_of_seconds, floor_to, is_exactly
 from ebbflow.operators.windows import expand_panes, with_panes, with_windows
 from ebbflow.plans import ordered
 
@@ -367,7 +367,7 @@ def item_funnel_daily(behavior: DataFrame) -> DataFrame:
     """
     kinds = ["pv", "cart", "fav", "buy"]
     d = (behavior.where(F.col("ts").isNotNull())
-         .withColumn("day", F.to_date(F.timestamp_seconds("ts"))))
+         .withColumn("day", day_of_seconds("ts")))
     out = d.groupBy("item_id", "day").agg(
         *[F.count_if(F.col("behavior") == k).alias(k) for k in kinds])
     rate = F.when(F.col("pv") > 0, F.col("buy") / F.col("pv"))
