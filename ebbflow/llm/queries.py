@@ -3,11 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbflow.llm import simhash
+from ebbflow.llm import packing, sharding, simhash, substrings
 from ebbflow.llm.common import table
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document over 40 shards of near equal bytes.
+
+    ``law`` names what holds for the shards: their bytes are near equal.
+    Adding a shard moves documents anywhere, so ``grown_shard`` stays null.
+    """
+    return sharding.assign_shards(table(spark, data_dir, "documents"), 40).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier one holds."""
+    return substrings.remove_repeats(table(spark, data_dir, "documents")).select(
+        "doc_id", "text", "removed_bytes")
+
+
+def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch and place of every document, in buckets of least padding."""
+    return packing.pack(table(spark, data_dir, "documents"))
