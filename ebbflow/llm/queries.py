@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import packing, sharding, simhash, substrings
+from ebbflow.llm import packing, quality_rules, sharding, simhash, substrings
 from ebbflow.llm.common import table
 
 
@@ -34,3 +34,10 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch and place of every document, in buckets of least padding."""
     return packing.pack(table(spark, data_dir, "documents"))
+
+
+def natural_text_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, and whether it stays."""
+    return quality_rules.judge(table(spark, data_dir, "documents")).select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
