@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import packing, quality_rules, sharding, simhash, substrings
+from ebbflow.llm import packing, quality_model, quality_rules, secrets, sharding, simhash, substrings
 from ebbflow.llm.common import table
 
 
@@ -41,3 +41,28 @@ def natural_text_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(table(spark, data_dir, "documents")).select(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
         "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential-like string of the documents, scored and judged."""
+    forest = secrets.train(secrets.starter_findings())
+    return secrets.scan(table(spark, data_dir, "documents"), forest, path="source").withColumn(
+        "is_secret", F.col("score") >= 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, sample: int = 4000) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones.
+
+    A fifth of all documents, by a checksum of their id, is held out of
+    training. Of the other labels, at most ``sample`` are used.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = table(spark, data_dir, "labels").where(~held_out & F.col("quality").isNotNull()
+        ).select(F.col("doc_id").alias("labelled_id"), F.col("quality").alias("label")
+                 ).orderBy(F.xxhash64("labelled_id"), "labelled_id", "label").limit(sample)
+    model = quality_model.train(docs.join(
+        F.broadcast(labels), F.col("doc_id") == F.col("labelled_id")).select("text", "label"))
+    return quality_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
