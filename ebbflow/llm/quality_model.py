@@ -55,7 +55,7 @@ def buckets(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8,
-        epochs: int = 12, rate: float = 1.0, seed: int = 3) -> Model:
+        epochs: int = 5, rate: float = 0.5, seed: int = 3) -> Model:
     """Train embeddings and softmax on ``buckets, counts, label`` of documents."""
     random = np.random.default_rng(seed)
     table = random.uniform(-1 / size, 1 / size, (BUCKETS, size))
@@ -75,8 +75,8 @@ def fit(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8,
         back = output @ error
         output -= now * np.outer(hidden, error)
         bias -= 0.1 * now * error
-        # Shares are small, so rows move by their part of the largest one.
-        table[at] -= now * np.outer(share / max(share.max(initial=0), 1e-9), back)
+        # Scaled by the shares' norm, or texts of many words would hardly count.
+        table[at] -= now * np.outer(share / max(np.linalg.norm(share), 1e-9), back)
     return Model(table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
@@ -115,13 +115,13 @@ class _Words(dict):
         self.bucket.append(found[0])
         self.total.append(float(self.weight[found].sum()))
         self.parts.append(len(found))
-        self[word] = at = len(self)
-        return at
+        self[word] = len(self)
+        return self[word]
 
 
 def chance(text: str | None, model: Model, known: _Words) -> float:
     """Chance of label 1 for a whole text."""
-    at = np.fromiter(map(known.__getitem__, (text or "").split()), np.int64) - 1
+    at = np.fromiter(map(known.__getitem__, (text or "").split()), np.int64)
     pairs = _pairs(np.frombuffer(known.bucket, np.int64)[at]) if len(at) else at
     parts = (int(np.frombuffer(known.parts, np.int64)[at].sum()) if len(at) else 0) + len(pairs)
     total = (np.frombuffer(known.total)[at].sum() + model.weight[pairs].sum()) if len(at) else 0.0
