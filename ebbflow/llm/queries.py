@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import packing, quality_model, quality_rules, secrets, sharding, simhash, substrings
+from ebbflow.llm import bpe, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings
 from ebbflow.llm.common import table
 
 
@@ -66,3 +66,14 @@ def quality_scores(spark: SparkSession, data_dir: str, sample: int = 4000) -> Da
     return quality_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes they decode to."""
+    ranks = bpe.read_ranks()
+    encoded = bpe.encode(table(spark, data_dir, "documents"), ranks)
+    return bpe.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256
+               ).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
