@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import bpe, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings
+from ebbflow.llm import bpe, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings, vectors
 from ebbflow.llm.common import table
 
 
@@ -77,3 +77,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256
                ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
