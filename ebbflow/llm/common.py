@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,17 +17,30 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder the cluster names in ``spark.checkpoint.dir``. Only where none
+    is named, as in a local session, a new temporary folder serves."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_dir(spark) or tempfile.mkdtemp(prefix="ebbflow-"))
+    return context.getCheckpointDir()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept where every executor can read it.
+    """``df``, computed once and kept where every executor can read it."""
+    _shared_folder(df.sparkSession)
+    return df.checkpoint()
 
-    Uses the folder the cluster names in ``spark.checkpoint.dir``. Only where
-    none is named, as in a local session, a new temporary folder serves.
+
+def written(df: DataFrame) -> DataFrame:
+    """``df``, written as Parquet to a new folder of the shared one and read again.
+
+    Smaller than a checkpoint where rows are long; the files stay until the
+    cluster clears its checkpoint folder.
     """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_dir(df.sparkSession)
-                                 or tempfile.mkdtemp(prefix="ebbflow-"))
-    return df.checkpoint()
+    path = f"{_shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

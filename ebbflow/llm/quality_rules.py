@@ -140,6 +140,9 @@ def judge(docs: DataFrame, max_class_distance: float = 0.185,
     return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
 
 
-def keep_natural(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(docs).where("kept").select("row.*")
+def keep_natural(docs: DataFrame, **limits: float) -> DataFrame:
+    """The documents that :func:`judge` keeps, with their own columns."""
+    # Without a part that Spark may not move, it would copy the whole verdict
+    # into a filter below the measures, and compute each of them many times.
+    fixed = F.col("kept") & (F.spark_partition_id() >= 0)
+    return judge(docs, **limits).select("row", fixed.alias("kept")).where("kept").select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import bpe, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings, vectors
+from ebbflow.llm import bpe, html_text, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings, vectors
 from ebbflow.llm.common import table
 
 
@@ -22,7 +22,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(table(spark, data_dir, "documents"))
+    return simhash.near_duplicates(table(spark, data_dir, "documents")).select(
+        "doc_id", "fingerprint", "component_id")
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +83,9 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return vectors.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract(table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))

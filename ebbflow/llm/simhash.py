@@ -51,16 +51,18 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint's bits as a signed long."""
+    """``doc_id``, ``text_hash`` and ``fp``, the fingerprint's bits as a signed long."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle_words)
-                               for t in batch.column(1)], np.uint64)
+                               for t in batch.column(2)], np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fp"])
+                [*batch.columns[:2], pa.array(prints.view(np.int64))],
+                ["doc_id", "text_hash", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")
-                       ).mapInArrow(run, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                       F.col("text").cast("binary")).mapInArrow(
+        run, "doc_id long, text_hash long, fp long")
 
 
 def covering_masks(bits: list[int], radius: int) -> list[int]:
@@ -177,8 +179,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3,
                     radius: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or in a chain.
 
-    Returns ``doc_id, fingerprint, component_id`` for every row of ``docs``:
-    16 hex digits, and the smallest ``doc_id`` of the group. Equal texts share
+    Returns ``doc_id, fingerprint, component_id, text_hash, group`` for every
+    row of ``docs``: 16 hex digits, the smallest ``doc_id`` of the group, a hash
+    of the text, and a number that the rows of a group share. Equal texts share
     a fingerprint and are compared once. Texts that are null, empty or blank
     have fingerprint 0 and are linked like any other. Rows without ``doc_id``
     take part but never name a group, unless the whole group lacks ids (then
@@ -188,9 +191,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3,
     prints = checkpointed(each.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(fingerprint_links(prints, radius))
     grouped = prints.join(roots, prints["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(names, "root").select("fp", "component_id")
+        "fp", "first_id", F.coalesce("root", "fp").alias("group"))
+    names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = grouped.join(names, "group").select("fp", "component_id", "group")
     return each.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        "component_id", "text_hash", "group")
+
+
+def keep_one(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each near-duplicate group, the one of the lowest id.
+
+    Keeps the columns of ``docs``, whatever their names. Rows without id stay
+    only where their whole group lacks ids; of repeated rows one stays.
+    """
+    groups = near_duplicates(docs, shingle_words, radius)
+    first = groups.groupBy("group").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"),
+                       F.xxhash64("text").alias("hash"))
+    return rows.join(first, F.col("id").eqNullSafe(F.col("first_id"))
+                     & (F.col("hash") == F.col("first_hash"))
+                     ).dropDuplicates(["id", "hash"]).select("row.*")
