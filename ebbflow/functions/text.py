@@ -18,7 +18,7 @@ def split_tokens(line: Column | str, sep: str = " ") -> Column:
     """Array of tokens of ``line`` cut at the single character ``sep``."""
     col = F.col(line) if isinstance(line, str) else line
     esc = re.escape(sep)
-    trimmed = F.regexp_replace(col, f"(?:{esc})+$", "")
+    trimmed = F.regexp_replace(col, rf"(?:{esc})+\z", "")
     return (F.when(col == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, esc, -1)))

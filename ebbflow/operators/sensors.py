@@ -88,13 +88,17 @@ FROM sensor_readings
 
 
 def consecutive_high(readings: DataFrame, threshold: int = 10,
-                     target_rows: int = T) -> DataFrame:
-    """Readings above ``threshold`` whose previous reading was above it too."""
-    d = ordered.neighbors(readings.select("seq", "id", "vc"), "id", "seq",
+                     target_rows: int = T, keep: list[str] | None = None) -> DataFrame:
+    """Readings above ``threshold`` whose previous reading was above it too.
+
+    ``keep`` names further columns of the reading to return.
+    """
+    keep = keep or []
+    d = ordered.neighbors(readings.select("seq", "id", "vc", *keep), "id", "seq",
                           ["vc"], before=1, target_rows=target_rows)
     prev = F.get("prev_rows", 0)["vc"]
     return (d.where((F.col("vc") > threshold) & (prev > threshold))
-            .select("seq", "id", prev.alias("prev"), F.col("vc").alias("value")))
+            .select("seq", "id", prev.alias("prev"), F.col("vc").alias("value"), *keep))
 
 
 CONSECUTIVE_HIGH_ALERT_SQL = """

@@ -111,16 +111,14 @@ FROM w GROUP BY s, category_id
 
 
 def windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
-                             slide: int = HOUR,
-                             target_rows: int = ordered.DEFAULT_TARGET_ROWS
-                             ) -> DataFrame:
+                             slide: int = HOUR) -> DataFrame:
     """Distinct viewers per sliding window, plus the cumulative count.
 
     ``uv`` counts distinct users within the window: (pane, user) pairs are
     made distinct first, then expanded into windows and counted. ``cum_uv``
-    counts users whose first view is before the window end: users are
-    reduced to their first view time, counted per time, and a running sum
-    over the time line is read at each window end.
+    counts users whose first view is before the window end. Windows end where
+    panes do, so new users are counted per pane and summed over the panes,
+    of which even years of views have few.
     """
     views = page_views(behavior).where(F.col("ts").isNotNull())
     pairs = with_panes(views.select("user_id", "ts"), slide).select(
@@ -128,17 +126,12 @@ def windowed_unique_visitors(behavior: DataFrame, size: int = 2 * HOUR,
     per_window = (expand_panes(pairs, size, slide)
                   .groupBy("window_start", "window_end")
                   .agg(F.count_distinct("user_id").alias("uv")))
-    firsts = (views.groupBy("user_id").agg(F.min("ts").alias("t"))
-              .groupBy("t").agg(F.count(F.lit(1)).alias("n")))
-    timeline = (per_window.select(F.col("window_end").alias("t"),
-                                  F.lit(0).alias("kind"),
-                                  F.lit(0).cast("long").alias("n"))
-                .unionByName(firsts.select("t", F.lit(1).alias("kind"), "n")))
-    width = ordered.bucket_width(views, "ts", target_rows)
-    cum = (ordered.running(timeline, None, ["t", "kind"],
-                           {"cum_uv": ("sum", F.col("n"))}, width=width)
-           .where(F.col("kind") == 0)
-           .select(F.col("t").alias("window_end"), "cum_uv").distinct())
+    ends = (pairs.groupBy("user_id").agg(F.min("pane").alias("pane"))
+            .groupBy((F.col("pane") + slide).alias("window_end"))
+            .agg(F.count(F.lit(1)).alias("n"))
+            .unionByName(per_window.select("window_end", F.lit(0).cast("long").alias("n")))
+            .groupBy("window_end").agg(F.sum("n").alias("n")))
+    cum = ends.select("window_end", F.sum("n").over(Window.orderBy("window_end")).alias("cum_uv"))
     return (per_window.join(cum, "window_end")
             .select("window_start", "window_end",
                     F.col("uv").cast("long"), F.col("cum_uv").cast("long")))
@@ -249,8 +242,7 @@ def unique_visitor_count(behavior: DataFrame,
     """Running distinct-viewer count, one row per user at first appearance."""
     views = page_views(behavior)
     firsts = views.groupBy("user_id").agg(F.min("seq").alias("first_seq"))
-    width = ordered.bucket_width(views, "seq", target_rows)
-    return (ordered.row_number(firsts, None, "first_seq", "uv", width=width)
+    return (ordered.row_number(firsts, None, "first_seq", "uv", target_rows)
             .select("user_id", "first_seq", F.col("uv").cast("long")))
 
 

@@ -1,22 +1,21 @@
 """Order-dependent computations that stay parallel when one key is hot.
 
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to
-one task, so a key holding a large share of a log becomes one huge sort. The
-helpers here cut each key's rows into ranges of the leading order column
-("buckets") whose size is bounded by ``target_rows``:
+one task. That is right for most keys, and all the helpers here do where no key
+has more than ``target_rows`` rows. A larger key would become one huge sort, so
+its rows are cut into ranges ("buckets") of the leading order column:
 
 1. the order-dependent expression is computed inside each (key, bucket),
    which Spark spreads over all tasks;
 2. a small table with one row per (key, bucket) carries what a bucket needs
    from the buckets before or after it (a prefix total, the last rows, the
    first rows);
-3. that table is joined back on (key, bucket). The large side is already
-   hash-partitioned on those columns by the window, so only the small side
-   moves.
+3. that table is joined back on (key, bucket). Keys may be null.
 
-The bucket width is derived from the data (span of the order column times
-``target_rows`` over the row count) in a scalar subquery, so the plan stays a
-single lazy DataFrame. Keys must be non-null; callers fill or filter nulls.
+Ranges end at quantiles of the key's own values, so each holds about
+``target_rows`` rows however unevenly the values lie, and a stray time stamp
+changes nothing. Whether any key is that large is counted when a helper is
+called; keys of ordinary size always stay whole.
 """
 
 from __future__ import annotations
@@ -39,30 +38,57 @@ def _cols(names: Sequence[str] | str | None) -> list[str]:
     return list(names)
 
 
-def bucket_width(df: DataFrame, order_col: str, target_rows: int) -> Column:
-    """Width of order-column ranges holding about ``target_rows`` rows each."""
-    c = F.col(order_col).cast("double")
-    span = F.max(c) - F.min(c) + F.lit(1.0)
-    width = F.greatest(F.lit(1.0), F.ceil(span * F.lit(float(target_rows))
-                                          / F.greatest(F.count(c), F.lit(1))))
-    return df.select(width.cast("double").alias("w")).scalar()
+def large_keys(df: DataFrame, keys: list[str], order_col: str,
+               target_rows: int) -> DataFrame | None:
+    """Range bounds of each key beyond ``target_rows`` rows, or None without any.
 
-
-def with_bucket(df: DataFrame, order_col: str,
-                target_rows: int = DEFAULT_TARGET_ROWS,
-                width: Column | float | None = None) -> DataFrame:
-    """Add the bucket column used by the helpers below.
-
-    ``width`` may be given to reuse one measured width across a chain of
-    helpers; otherwise it is measured on ``df``. Measuring on a derived
-    DataFrame re-evaluates its plan, so chains pass the width of their base
-    table (any width is correct; it only sets the bucket sizes).
+    A key gets at most a thousand ranges; beyond that they grow with it.
     """
-    if width is None:
-        width = bucket_width(df, order_col, target_rows)
-    elif not isinstance(width, Column):
-        width = F.lit(float(width))
-    return df.withColumn(_B, F.floor(F.col(order_col).cast("double") / width))
+    if df.count() <= target_rows:
+        return None
+    names = [F.col(c).alias(f"_of_{c}") for c in keys]
+    sizes = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).where(
+        F.col("_rows") > target_rows)
+    if sizes.isEmpty():
+        return None
+    quantiles = F.percentile_approx(
+        order_col, [i / 1000 for i in range(1, 1000)], 10_000).alias("_all")
+    step = F.greatest(F.lit(1), F.floor(F.lit(1000 * target_rows) / F.col("_rows")))
+    rows = _match(df, sizes, keys, "inner") if keys else df.crossJoin(sizes)
+    return (rows.groupBy(*names).agg(quantiles, F.first("_rows").alias("_rows"))
+            .withColumn("_step", step)
+            .select(*[f"_of_{c}" for c in keys], F.array_distinct(F.filter(
+                "_all", lambda x, i: (i + 1) % F.col("_step") == 0)).alias("_bounds")))
+
+
+def _match(df: DataFrame, small: DataFrame, keys: list[str],
+           how: str = "left") -> DataFrame:
+    """Join a table whose keys are named ``_of_<key>``; null keys match."""
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+    return df.join(small, same, how).drop(*[f"_of_{c}" for c in keys])
+
+
+def _rejoin(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    """Join what each (key, bucket) needs back to its rows."""
+    on = [*keys, _B]
+    return _match(df, small.withColumnsRenamed({c: f"_of_{c}" for c in on}), on)
+
+
+def with_bucket(df: DataFrame, keys: Sequence[str] | str | None, order_col: str,
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame | None:
+    """Add the bucket column used by the helpers below; None if no key is large."""
+    keys = _cols(keys)
+    bounds = large_keys(df, keys, order_col, target_rows)
+    if bounds is None:
+        return None
+    cut = _match(df, bounds, keys) if keys else df.crossJoin(bounds)
+    value = F.col(order_col)
+    found = F.aggregate(  # binary search: how many bounds the value reaches
+        F.array(*(F.lit(1 << i) for i in reversed(range(10)))), F.lit(0),
+        lambda at, jump: F.when(F.get("_bounds", at + jump - 1) <= value,
+                                at + jump).otherwise(at))
+    return cut.withColumn(_B, F.when(value.isNull(), -1).when(
+        F.col("_bounds").isNull(), 0).otherwise(found)).drop("_bounds")
 
 
 def _window(keys: list[str], *extra: str):
@@ -82,8 +108,7 @@ _OPS = {
 def running(df: DataFrame, keys: Sequence[str] | str | None,
             order: Sequence[str] | str, aggs: Mapping[str, tuple[str, Column]],
             exclusive: bool = False,
-            target_rows: int = DEFAULT_TARGET_ROWS,
-            width: Column | float | None = None) -> DataFrame:
+            target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Running aggregates per key in ``order``, one value per row.
 
     ``aggs`` maps an output name to ``(op, expr)`` with op one of ``sum``,
@@ -92,9 +117,15 @@ def running(df: DataFrame, keys: Sequence[str] | str | None,
     the value covers strictly earlier rows.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows, width)
+    d = with_bucket(df, keys, order[0], target_rows)
+    last = -1 if exclusive else Window.currentRow
+    if d is None:
+        w = _window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+        return df.withColumns({
+            name: (F.first if op == "first" else _OPS[op][0])(expr).over(w)
+            for name, (op, expr) in aggs.items()})
     w_in = _window(keys, _B).orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+        Window.unboundedPreceding, last)
     w_b = _window(keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     order_key = F.struct(*[F.col(c) for c in order])
 
@@ -115,7 +146,7 @@ def running(df: DataFrame, keys: Sequence[str] | str | None,
 
     offsets = (d.groupBy(*keys, _B).agg(*totals)
                .select(*keys, _B, *prefix))
-    out = d.withColumns(inner).join(offsets, on=[*keys, _B], how="left")
+    out = _rejoin(d.withColumns(inner), offsets, keys)
 
     final = {}
     for name, (op, _) in aggs.items():
@@ -141,8 +172,7 @@ def _last(arr: Column, k: int) -> Column:
 def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
               order: Sequence[str] | str, payload: Sequence[str],
               before: int = 0, after: int = 0, position: str | None = None,
-              opens=None, target_rows: int = DEFAULT_TARGET_ROWS,
-              width: Column | float | None = None) -> DataFrame:
+              opens=None, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Attach the ``before`` preceding and ``after`` following rows of a key.
 
     Adds ``prev_rows`` (up to ``before`` structs of ``payload``, oldest
@@ -160,8 +190,10 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
     keys, order = _cols(keys), _cols(order)
     if opens is None and before <= 1 and after <= 1:
         return _adjacent(df, keys, order, payload, before, after, position,
-                         target_rows, width)
-    d = with_bucket(df, order[0], target_rows, width)
+                         target_rows)
+    d = with_bucket(df, keys, order[0], target_rows)
+    if d is None:
+        return _plain_neighbors(df, keys, order, payload, before, after, position, opens)
     item = F.struct(*[F.col(c) for c in payload])
     w = _window(keys, _B).orderBy(*order)
     cols = {"_rn": F.row_number().over(w),
@@ -218,7 +250,7 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
         edges = edges.withColumn("_carry", F.max(end_state).over(
             w_b.rowsBetween(Window.unboundedPreceding, -1))).drop("_e")
 
-    out = d.join(edges, on=[*keys, _B], how="left")
+    out = _rejoin(d, edges, keys)
     final = {}
     empty = F.array().cast(F.ArrayType(item_type(df, payload)))
     if before:
@@ -238,16 +270,42 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
                       if c in out.columns])
 
 
+def _plain_neighbors(df: DataFrame, keys: list[str], order: list[str],
+                     payload: Sequence[str], before: int, after: int,
+                     position: str | None, opens) -> DataFrame:
+    """:func:`neighbors` with one window over each whole key."""
+    w = _window(keys).orderBy(*order)
+    item = F.struct(*[F.col(c) for c in payload])
+    cols = {}
+    if before:
+        cols["prev_rows"] = F.collect_list(item).over(w.rowsBetween(-before, -1))
+    if after:
+        cols["next_rows"] = F.collect_list(item).over(w.rowsBetween(1, after))
+    if position:
+        cols[position] = F.row_number().over(w).cast("long")
+    if opens is not None:
+        cols["_prev"] = F.lag(item).over(w)
+    out = df.withColumns(cols)
+    if opens is None:
+        return out
+    opened = F.col("_prev").isNull() | F.coalesce(opens(F.col("_prev"), item), F.lit(False))
+    return out.withColumn("_open", F.when(opened, F.struct(*[F.col(c) for c in order]))
+                          ).withColumn("seg_start", F.max("_open").over(w.rowsBetween(
+                              Window.unboundedPreceding, Window.currentRow))
+                          ).drop("_prev", "_open")
+
+
 def _adjacent(df: DataFrame, keys: list[str], order: list[str],
               payload: Sequence[str], before: int, after: int,
-              position: str | None, target_rows: int,
-              width: Column | float | None) -> DataFrame:
+              position: str | None, target_rows: int) -> DataFrame:
     """:func:`neighbors` for at most one row on each side.
 
     A bucket's first and last rows are ``min_by``/``max_by`` aggregates over
     the input, combined map-side, so only one window pass touches the rows.
     """
-    d = with_bucket(df, order[0], target_rows, width)
+    d = with_bucket(df, keys, order[0], target_rows)
+    if d is None:
+        return _plain_neighbors(df, keys, order, payload, before, after, position, None)
     item = F.struct(*[F.col(c) for c in payload])
     order_key = F.struct(*[F.col(c) for c in order])
     w = _window(keys, _B).orderBy(*order)
@@ -273,7 +331,7 @@ def _adjacent(df: DataFrame, keys: list[str], order: list[str],
         halo.append(F.coalesce(F.sum("_n").over(
             w_b.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
             .alias("_po"))
-    out = d.join(edges.select(*keys, _B, *halo), on=[*keys, _B], how="left")
+    out = _rejoin(d, edges.select(*keys, _B, *halo), keys)
     final = {}
     if before:
         prev = F.coalesce(F.col("_pin"), F.col("_ph"))
@@ -297,17 +355,15 @@ def item_type(df: DataFrame, payload: Sequence[str]):
 
 def row_number(df: DataFrame, keys: Sequence[str] | str | None,
                order: Sequence[str] | str, name: str = "rn",
-               target_rows: int = DEFAULT_TARGET_ROWS,
-               width: Column | float | None = None) -> DataFrame:
+               target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """1-based position of each row within its key in ``order``."""
     return running(df, keys, order, {name: ("count", F.lit(1))},
-                   target_rows=target_rows, width=width)
+                   target_rows=target_rows)
 
 
 def running_set(df: DataFrame, keys: Sequence[str] | str | None,
                 order: Sequence[str] | str, value: str, name: str,
-                target_rows: int = DEFAULT_TARGET_ROWS,
-                width: Column | float | None = None) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Sorted distinct non-null ``value``s of the key seen so far, per row.
 
     Inside a bucket the set grows with a running ``collect_set``. The values
@@ -315,7 +371,11 @@ def running_set(df: DataFrame, keys: Sequence[str] | str | None,
     distinct value once, at the bucket where it first appears.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows, width)
+    d = with_bucket(df, keys, order[0], target_rows)
+    if d is None:
+        return df.withColumn(name, F.array_sort(F.collect_set(value).over(
+            _window(keys).orderBy(*order).rowsBetween(
+                Window.unboundedPreceding, Window.currentRow))))
     w_in = _window(keys, _B).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_in", F.collect_set(value).over(w_in))
@@ -330,7 +390,7 @@ def running_set(df: DataFrame, keys: Sequence[str] | str | None,
     before = (present.unionByName(firsts)
               .withColumn("_pre", F.collect_set("_v").over(w_t))
               .where(F.col("_k") == 0).select(*keys, _B, "_pre"))
-    out = d.join(before, on=[*keys, _B], how="left")
+    out = _rejoin(d, before, keys)
     merged = F.array_sort(F.array_union(
         F.coalesce("_pre", F.array().cast(F.ArrayType(df.schema[value].dataType))),
         F.col("_in")))
@@ -358,8 +418,7 @@ def _chain_top(df: DataFrame, part: list[str], order: list[str],
 
 def running_top(df: DataFrame, keys: Sequence[str] | str | None,
                 order: Sequence[str] | str, value: str, k: int, name: str,
-                target_rows: int = DEFAULT_TARGET_ROWS,
-                width: Column | float | None = None) -> DataFrame:
+                target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """The ``k`` largest non-null ``value``s of the key so far, descending.
 
     Duplicates are kept. Each bucket computes its own running top-k; the
@@ -367,9 +426,12 @@ def running_top(df: DataFrame, keys: Sequence[str] | str | None,
     small table of per-bucket top-k lists, and the two lists are merged.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, order[0], target_rows, width)
-    d = _chain_top(d, keys + [_B], order, F.col(value), k, "_m")
+    d = with_bucket(df, keys, order[0], target_rows)
     tops = F.array_compact(F.array(*[F.col(f"_m{j}") for j in range(1, k + 1)]))
+    if d is None:
+        return _chain_top(df, keys, order, F.col(value), k, "_m").withColumn(
+            name, tops).drop(*[f"_m{j}" for j in range(1, k + 1)])
+    d = _chain_top(d, keys + [_B], order, F.col(value), k, "_m")
     d = d.withColumn("_in", tops)
     order_key = F.struct(*[F.col(c) for c in order])
     per_bucket = (d.groupBy(*keys, _B).agg(F.max_by("_in", order_key).alias("_t"))
@@ -381,7 +443,7 @@ def running_top(df: DataFrame, keys: Sequence[str] | str | None,
         "_i").alias("_thr")))
     before = through.select(*keys, _B, F.lag("_thr").over(
         _window(keys).orderBy(_B)).alias("_pre"))
-    out = d.join(before, on=[*keys, _B], how="left")
+    out = _rejoin(d, before, keys)
     empty = F.array().cast(F.ArrayType(df.schema[value].dataType))
     merged = F.slice(F.sort_array(F.concat(F.coalesce("_pre", empty),
                                            F.col("_in")), asc=False), 1, k)

@@ -37,8 +37,9 @@ MILLIS_SOURCES = {"sensor"}
 # Text fields allowed to be empty; an empty value stands for null.
 EMPTY_MEANS_NULL = {("order", "tx_id")}
 
-_DIGITS = r"^-?[0-9]+$"
-_EDGE_SPACE = r"^[\s\p{Z}]|[\s\p{Z}]$"
+# \z, unlike $, does not also match before a line break at the end.
+_DIGITS = r"\A-?[0-9]+\z"
+_EDGE_SPACE = r"\A[\s\p{Z}]|[\s\p{Z}]\z"
 _CONTROL = r"[\p{Cc}\p{Cf}]"
 
 

@@ -128,9 +128,10 @@ def test_hot_key_is_split_into_bounded_buckets(spark):
         .otherwise(F.lit("hot")).alias("k"),
         (F.col("id") % 5).cast("int").alias("v"))
     target = 1000
-    sizes = (ordered.with_bucket(df, "seq", target).groupBy("k", "_bkt").count()
-             .agg(F.max("count"), F.countDistinct("_bkt")).first())
-    assert sizes[0] <= target and sizes[1] >= n // target
+    buckets = ordered.with_bucket(df, "k", "seq", target).groupBy("k", "_bkt").count()
+    sizes = buckets.agg(F.max("count"), F.countDistinct("_bkt")).first()
+    assert sizes[0] <= 2 * target and sizes[1] >= 0.9 * n // target
+    assert buckets.where("k != 'hot'").groupBy("k").count().agg(F.max("count")).first()[0] == 1
     out = ordered.running(df, "k", "seq", {"s": ("sum", F.col("v"))},
                           target_rows=target)
     hot = [r.s for r in out.where("k = 'hot'").orderBy("seq").collect()]
@@ -142,6 +143,26 @@ def test_hot_key_is_split_into_bounded_buckets(spark):
     assert hot == running
 
 
+def test_stray_time_leaves_ranges_even(spark):
+    from pyspark.sql import functions as F
+    # Made-up readings of one sensor, one of them with a clock at 1970.
+    df = spark.range(10_000).select(
+        F.col("id").alias("seq"), F.lit("s").alias("k"),
+        F.when(F.col("id") == 5, 0).otherwise(1_700_000_000_000 + F.col("id")).alias("ts"))
+    largest = ordered.with_bucket(df, "k", "ts", 500).groupBy("_bkt").count().agg(
+        F.max("count")).first()[0]
+    assert largest <= 1000
+
+
+def test_null_keys_number_as_one_key(spark):
+    df = spark.createDataFrame([(None if i % 2 else "a", i) for i in range(20)],
+                               "k string, seq long")
+    for target in (3, 1000):
+        got = ordered.row_number(df, "k", "seq", "n", target).where("k is null")
+        assert sorted((r.seq, r.n) for r in got.collect()) == [
+            (2 * i + 1, i + 1) for i in range(10)]
+
+
 def test_checkpoint_location_comes_from_session(spark, monkeypatch):
     import pytest
     from ebbflow.streaming import streams

@@ -32,7 +32,7 @@ def test_small_buckets_change_nothing(spark, sf_small):
     assert_same(a, traffic.PAGE_VIEW_TRACE_SQL, sf_small)
     b = traffic.behavior_late_views(behavior, target_rows=37)
     assert_same(b, traffic.BEHAVIOR_LATE_VIEWS_SQL, sf_small)
-    c = traffic.windowed_unique_visitors(behavior, target_rows=20)
+    c = traffic.windowed_unique_visitors(behavior)
     assert_same(c, traffic.WINDOWED_UNIQUE_VISITORS_SQL, sf_small)
 
 
