@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.operators import (activity, alerts, fraud, lateness, orders,
-                               patterns, sensors, text,
+from ebbflow.operators import (activity, alerts, fraud, journeys, lateness,
+                               orders, patterns, sensors, text, topics,
                                traffic, windows)
 from ebbflow.sources import ingest
 from ebbflow.tables import load
@@ -371,3 +371,51 @@ def order_pay_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily create-to-pay delay quantiles of paid orders."""
     return orders.pay_delay_quantiles(load(spark, data_dir, "order_log"),
                                       load(spark, data_dir, "receipt_log"))
+
+
+def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages of the archived topic that a committed reader sees."""
+    return topics.committed_messages(load(spark, data_dir, "topic_log"))
+
+
+def account_takeover_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins that succeed right after failures, with the next hour's purchases."""
+    return journeys.suspect_logins(load(spark, data_dir, "login_log"),
+                                   load(spark, data_dir, "behavior_log"))
+
+
+def ad_conversion_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad and day, clicks and the purchases they led to within seven days."""
+    return journeys.ad_conversions(load(spark, data_dir, "ad_click_log"),
+                                   load(spark, data_dir, "behavior_log"))
+
+
+def bot_pair_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a user clicked one ad 100 times or more."""
+    return fraud.bot_pair_days(load(spark, data_dir, "ad_click_log"))
+
+
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items put in the cart and not bought within 24 hours, per day."""
+    return journeys.cart_abandonment(load(spark, data_dir, "behavior_log"))
+
+
+def daily_visit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, visitors, one-item and buying visits and time spent, per day."""
+    return journeys.daily_visits(load(spark, data_dir, "behavior_log"))
+
+
+def install_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of each install day and channel still active at each age."""
+    return journeys.cohort_retention(load(spark, data_dir, "marketing_log"),
+                                     load(spark, data_dir, "behavior_log"))
+
+
+def next_item_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three items viewed most often right after each item."""
+    return journeys.next_items(load(spark, data_dir, "behavior_log"))
+
+
+def sensor_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far above the level around them."""
+    return alerts.spikes(load(spark, data_dir, "sensor_readings"))

@@ -53,6 +53,22 @@ FROM (SELECT *, CAST(to_timestamp(ts) AS DATE) AS day,
 """
 
 
+def bot_pair_days(clicks: DataFrame, threshold: int = 100) -> DataFrame:
+    """Per user and ad, the days with at least ``threshold`` clicks."""
+    return (clicks.groupBy("user_id", "ad_id", day_of_seconds("ts").alias("day"))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= threshold)
+            .groupBy("user_id", "ad_id")
+            .agg(F.array_sort(F.collect_list("day")).alias("days")))
+
+
+BOT_PAIR_DAYS_SQL = """
+SELECT user_id, ad_id, list(day ORDER BY day) AS days FROM (
+  SELECT user_id, ad_id, CAST(to_timestamp(ts) AS DATE) AS day
+  FROM ad_click_log GROUP BY ALL HAVING count(*) >= 100)
+GROUP BY user_id, ad_id
+"""
+
+
 def clean_province_clicks(clicks: DataFrame, threshold: int = 100,
                           target_rows: int = T) -> DataFrame:
     """Daily clicks and users per province and ad, blocked clicks left out."""

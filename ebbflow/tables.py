@@ -35,6 +35,8 @@ SCHEMAS: dict[str, StructType] = {
                              ("channel", S), ("ts", L)),
     "text_lines": _schema(("seq", L), ("line", S)),
     "raw_feed": _schema(("seq", L), ("source", S), ("line", S)),
+    "topic_log": _schema(("seq", L), ("partition", I), ("offset", L),
+                         ("producer_id", L), ("kind", S), ("value", S)),
 }
 
 # Time unit of each log's ``ts`` column: True when milliseconds.

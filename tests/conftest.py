@@ -12,7 +12,7 @@ from ebbflow.session import build_session
 
 LOGS = ["behavior_log", "ad_click_log", "login_log", "order_log",
         "receipt_log", "sensor_readings", "config_updates", "marketing_log",
-        "text_lines", "raw_feed"]
+        "text_lines", "raw_feed", "topic_log"]
 
 
 @pytest.fixture(scope="session")

@@ -4,16 +4,45 @@ import numpy as np
 import pytest
 
 from ebbflow import jobs
-from ebbflow.operators import fraud, traffic
+from ebbflow.operators import alerts, fraud, journeys, topics, traffic
+from ebbflow.tables import load
 from tests.conftest import assert_same, duck
 
 
 @pytest.mark.parametrize("job,sql", [
     (jobs.item_funnel_daily, traffic.ITEM_FUNNEL_DAILY_SQL),
     (jobs.login_fail_address_bursts, fraud.LOGIN_FAIL_ADDRESS_BURSTS_SQL),
+    (jobs.read_topic_stream, topics.COMMITTED_MESSAGES_SQL),
+    (jobs.account_takeover_review, journeys.SUSPECT_LOGINS_SQL),
+    (jobs.ad_conversion_daily, journeys.AD_CONVERSIONS_SQL),
+    (jobs.bot_pair_days, fraud.BOT_PAIR_DAYS_SQL),
+    (jobs.cart_abandonment, journeys.CART_ABANDONMENT_SQL),
+    (jobs.daily_visit_report, journeys.DAILY_VISITS_SQL),
+    (jobs.install_cohort_retention, journeys.COHORT_RETENTION_SQL),
+    (jobs.next_item_paths, journeys.NEXT_ITEMS_SQL),
+    (jobs.sensor_spike_report, alerts.SPIKES_SQL),
 ])
-def test_matches_sql(spark, sf_small, job, sql):
-    assert_same(job(spark, sf_small), sql, sf_small)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, job, sql, folder):
+    data = f"{data_root}/{folder}"
+    assert_same(job(spark, data), sql, data)
+
+
+def test_small_ranges_change_nothing(spark, sf_small):
+    def log(name):
+        return load(spark, sf_small, name)
+
+    for df, sql in [
+        (journeys.daily_visits(log("behavior_log"), target_rows=9), journeys.DAILY_VISITS_SQL),
+        (journeys.next_items(log("behavior_log"), target_rows=9), journeys.NEXT_ITEMS_SQL),
+        (journeys.ad_conversions(log("ad_click_log"), log("behavior_log"), target_rows=9),
+         journeys.AD_CONVERSIONS_SQL),
+        (journeys.suspect_logins(log("login_log"), log("behavior_log"), target_rows=5),
+         journeys.SUSPECT_LOGINS_SQL),
+        (topics.committed_messages(log("topic_log"), target_rows=9), topics.COMMITTED_MESSAGES_SQL),
+        (alerts.spikes(log("sensor_readings"), target_rows=50), alerts.SPIKES_SQL),
+    ]:
+        assert_same(df, sql, sf_small)
 
 
 def test_delay_quantiles_close_to_exact(spark, sf_mid):
