@@ -39,13 +39,17 @@ FROM (SELECT seq, id, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED
 
 
 def tag_late(readings: DataFrame, size: int = 5000, delay: int = 3000,
-             target_rows: int = T) -> DataFrame:
-    """Readings with ``wm``, their tumbling ``window_start`` and ``is_late``."""
+             target_rows: int = T, seen: int | None = None) -> DataFrame:
+    """Readings with ``wm``, their tumbling ``window_start`` and ``is_late``.
+
+    ``seen`` is the largest ``ts`` that arrived before these readings, if any.
+    """
     out = ordered.running(readings, None, "seq",
                           {"_max": ("max", F.col("ts"))}, exclusive=True,
                           target_rows=target_rows)
     start = floor_to("ts", size)
-    return (out.withColumn("wm", F.col("_max") - delay).drop("_max")
+    largest = F.greatest("_max", F.lit(seen).cast("long"))
+    return (out.withColumn("wm", largest - delay).drop("_max")
             .withColumn("window_start", start)
             .withColumn("is_late", F.coalesce(F.col("wm") >= start + size,
                                               F.lit(False))))

@@ -13,6 +13,7 @@ list already has it.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -156,18 +157,18 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
 
     Rows go in parallel to a staging table with Spark's JDBC writer (in
     batches of ``batch_size``), then one ``MERGE`` statement moves them into
-    the target inside the database. The merge is retried up to ``retries``
-    times; a replayed batch merges to the same content. ``df`` must already
+    the target inside the database. The whole flush is retried up to ``retries``
+    times; a replayed batch merges to the same content. Each call stages under a
+    name of its own and drops that table at the end. ``df`` must already
     hold one row per key. ``column_types`` sets staging column types where
     the dialect's defaults do not compare with the target's (Spark's
     ``createTableColumnTypes``).
     """
     props = dict(properties or {})
-    staging = f"{table}_staging"
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite").option("batchsize", batch_size)
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
-    writer.jdbc(url, staging, properties=props)
     q = (lambda name: f"{quote}{name}{quote}")
     cols = df.columns
     on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
@@ -176,7 +177,16 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str],
              f"WHEN MATCHED THEN UPDATE SET {sets} "
              f"WHEN NOT MATCHED THEN INSERT ({', '.join(q(c) for c in cols)}) "
              f"VALUES ({', '.join('s.' + q(c) for c in cols)})")
+    for attempt in range(retries + 1):
+        try:
+            writer.jdbc(url, staging, properties=props)
+            break
+        except Exception:
+            if attempt == retries:
+                raise
+            time.sleep(0.5 * (attempt + 1))
     run_jdbc(df.sparkSession, url, [merge], retries, props)
+    run_jdbc(df.sparkSession, url, [f"DROP TABLE {staging}"], retries, props)
 
 
 def run_jdbc(spark, url: str, statements: Sequence[str], retries: int = 3,

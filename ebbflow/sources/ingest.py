@@ -13,6 +13,7 @@ whole feed is checked in a single pass with no Python in the data path.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -121,15 +122,15 @@ def write_ingested(raw: DataFrame, out_dir: str, strict: bool = False,
     """Write one parquet table per record kind and a quarantine table.
 
     With ``strict`` the first invalid line fails the job instead of being
-    quarantined. The tagged feed is written once to ``out_dir/_tagged`` and
-    the per-kind tables are read back from it, so the raw lines are split
-    and checked a single time.
+    quarantined. The tagged feed is written once, to a new folder under
+    ``out_dir/_tagged`` for each run, and the per-kind tables are read back from
+    it, so the raw lines are split and checked a single time.
     """
     tagged = tag_records(raw)
     if strict:
         tagged = fail_fast(tagged)
-    staged = os.path.join(out_dir, "_tagged")
-    tagged.write.mode(mode).partitionBy("source").parquet(staged)
+    staged = os.path.join(out_dir, "_tagged", uuid.uuid4().hex)
+    tagged.write.partitionBy("source").parquet(staged)
     spark = raw.sparkSession
     stored = spark.read.parquet(staged)
     for source in LAYOUTS:

@@ -7,6 +7,7 @@ records default to failing fast on a malformed line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbflow.sources.ingest import LAYOUTS
@@ -14,17 +15,19 @@ from ebbflow.sources.ingest import LAYOUTS
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per line (column ``value``), as a batch or a file stream.
+    """One row per line (column ``line``), as a batch or a file stream.
 
-    A bounded stream is read with ``trigger(availableNow=True)`` by the
-    caller; an unbounded one keeps picking up new files under ``path``.
+    A batch also has ``seq``: unique, and rising through each file. A bounded
+    stream is read with ``trigger(availableNow=True)`` by the caller; an
+    unbounded one keeps picking up new files under ``path``.
     """
     if not stream:
-        return spark.read.text(path)
+        return spark.read.text(path).select(
+            F.monotonically_increasing_id().alias("seq"), F.col("value").alias("line"))
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
+    return reader.text(path).withColumnRenamed("value", "line")
 
 
 def record_schema(source: str) -> StructType:
@@ -59,12 +62,12 @@ def topic_options(servers: str, topic: str,
 
 def read_topic(spark: SparkSession, servers: str, topic: str,
                starting: str = "latest") -> DataFrame:
-    """Text messages of a topic as ``line, partition, offset`` (a stream).
+    """Text messages of a topic as ``seq, line, partition, offset`` (a stream).
 
-    Needs Spark's Kafka connector on the classpath.
+    ``seq`` is unique and rises with the offset within each partition. Needs
+    Spark's Kafka connector on the classpath.
     """
-    from pyspark.sql import functions as F
     raw = (spark.readStream.format("kafka")
            .options(**topic_options(servers, topic, starting)).load())
-    return raw.select(F.col("value").cast("string").alias("line"),
-                      "partition", "offset")
+    return raw.select((F.col("offset") * (1 << 16) + F.col("partition")).alias("seq"),
+                      F.col("value").cast("string").alias("line"), "partition", "offset")

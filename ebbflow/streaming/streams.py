@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ebbflow.functions.time import day_of_seconds
-from ebbflow.operators import sensors, text, traffic
+from ebbflow.operators import lateness, sensors, text, traffic
+from ebbflow.plans import ordered
 from ebbflow.session import checkpoint_dir
 
 EVENT_TIME = "event_time"
@@ -145,6 +146,8 @@ def running_word_counts(lines: DataFrame) -> DataFrame:
     State per word is one counter; occurrences in a micro-batch are counted
     in ``(seq, pos)`` order.
     """
+    if "seq" not in lines.columns:  # lines of a text stream carry no order
+        lines = lines.withColumn("seq", F.lit(0).cast("long"))
     tokens = text.tokenize(lines)
 
     def count(key, frames, state):
@@ -210,24 +213,21 @@ def start_dedupe(behavior: DataFrame, out: str, checkpoint: str | None = None,
                  trigger: dict | None = None) -> StreamingQuery:
     """Append each clickstream record once, at its first arrival.
 
-    A micro-batch keeps each record's smallest ``seq`` and drops records
-    already in ``out`` (a null-safe anti-join), so a replayed or restarted
-    batch writes nothing twice.
+    The state store remembers which records were seen; the output is never
+    read back, however long it grows.
     """
     checkpoint = checkpoint_for(behavior.sparkSession, "dedupe", checkpoint)
-    cols = list(RECORD_COLS)
-    spark = behavior.sparkSession
-    schema = behavior.select("seq", *cols).schema
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(out)
+    kinds = behavior.select(*RECORD_COLS).schema
+    record = F.to_json(F.struct(*RECORD_COLS)).alias("record")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        firsts = traffic.dedupe_redelivered(batch, RECORD_COLS)
-        seen = spark.read.schema(schema).parquet(out).select(*cols)
-        cond = [firsts[c].eqNullSafe(seen[c]) for c in cols]
-        firsts.join(seen, cond, "left_anti").write.mode("append").parquet(out)
+    def step(rows, state):
+        return rows[["seq", "record"]].head(0 if state else 1), (True,)
 
-    return _start(behavior.writeStream.foreachBatch(sink), checkpoint,
-                  trigger)
+    firsts = keyed_scan(behavior.select("seq", record), ["record"], ["seq"], step,
+                        "seq long, record string", "seen boolean")
+    return _start(firsts.select("seq", F.from_json("record", kinds).alias("r"))
+                  .select("seq", "r.*").writeStream.format("parquet").option("path", out)
+                  .outputMode("append"), checkpoint, trigger)
 
 
 def reconcile_stream(orders: DataFrame, receipts: DataFrame,
@@ -448,12 +448,11 @@ def running_sum_trace(readings: DataFrame) -> DataFrame:
     """Per reading: the sensor's first ts and running level total."""
     def step(rows, state):
         first, total = state if state else (int(rows["ts"].iloc[0]), None)
-        vc = rows["vc"].astype("float64")
-        seen = vc.notna().cumsum()
-        sums = vc.fillna(0).cumsum() + (total or 0)
+        seen = rows["vc"].notna().cumsum()
+        sums = rows["vc"].fillna(0).astype("int64").cumsum() + (total or 0)
         has = (seen > 0) | (total is not None)
         rows["first_ts"] = first
-        rows["total"] = sums.where(has).astype("Int64")
+        rows["total"] = sums.astype("Int64").where(has)
         last = rows["total"].iloc[-1]
         return (rows[["seq", "id", "first_ts", "total"]],
                 (first, None if pd.isna(last) else int(last)))
@@ -508,29 +507,145 @@ def login_fail_pairs_stream(logins: DataFrame, max_gap: int = 2) -> DataFrame:
                       "seq long, ts long, failed boolean")
 
 
-def tag_late_stream(readings: DataFrame, size_ms: int = 5000,
-                    delay: str = "3 seconds") -> DataFrame:
-    """Tag readings whose tumbling window had closed when they arrived.
+def _carry(spark, path: str, batch_id: int, new: int | None = None) -> int | None:
+    """A number kept from one micro-batch to the next beside the output.
 
-    The state function sees every row, late ones included, together with
-    the watermark in force for the micro-batch; a row is late when that
-    watermark has reached its window's end. Filter on ``is_late`` for the
-    late output and feed the rest to the window job.
+    Reads what the last batch before ``batch_id`` left; with ``new``, leaves it
+    for the next. A replayed batch reads and leaves the same.
     """
-    timed = with_event_time(readings, delay, unit="ms")
+    folder = os.path.join(path, "_carried")
+    if new is not None:
+        write_batch(spark.createDataFrame([(new,)], "value long"), folder, batch_id)
+        return new
+    spark.createDataFrame([], "value long, batch int").write.mode("ignore").partitionBy(
+        "batch").parquet(folder)
+    kept = (spark.read.schema("value long, batch int").parquet(folder)
+            .where(F.col("batch") < batch_id).agg(F.max_by("value", "batch")).first())
+    return kept[0]
+
+
+def start_split_late(rows: DataFrame, out: str, size: int = 5000, delay: int = 3000,
+                     checkpoint: str | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Write rows to ``out/on_time`` or, if their window had closed, to ``out/late``.
+
+    The watermark advances with every row in ``seq`` order and is carried between
+    micro-batches, so the split does not depend on where batches end. Jobs with
+    a watermark drop late rows without a trace: let them read ``on_time``, of
+    which they drop none, and recompute what ``late`` touches with the batch
+    job. ``size`` 1 splits for jobs that follow single rows, not windows.
+    """
+    spark = rows.sparkSession
+    checkpoint = checkpoint_for(spark, "split_late", checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = _carry(spark, out, batch_id)
+        tagged = lateness.tag_late(batch, size, delay, seen=seen).drop("wm")
+        for name, part in (("on_time", ~F.col("is_late")), ("late", F.col("is_late"))):
+            write_batch(tagged.where(part), os.path.join(out, name), batch_id)
+        newest = batch.agg(F.max("ts")).first()[0]
+        largest = max((t for t in (seen, newest) if t is not None), default=None)
+        if largest is not None:
+            _carry(spark, out, batch_id, largest)
+
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def start_split(rows: DataFrame, outputs: dict[str, str], checkpoint: str,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Write the rows that meet each SQL condition to the folder of its own.
+
+    For instance blacklisted clicks or timed-out patterns beside all others.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for path, condition in outputs.items():
+            write_batch(batch.where(condition), path, batch_id)
+        batch.unpersist()
+
+    return _start(rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger)
+
 
-    def tag(key, frames, state: GroupState):
-        wm = state.getCurrentWatermarkMs()
-        for rows in frames:
-            start = (rows["ts"] // size_ms) * size_ms
-            rows = rows.assign(window_start=start,
-                               is_late=(wm > 0) & (wm >= start + size_ms))
-            yield rows[["seq", "id", "ts", "vc", "window_start", "is_late"]]
-
-    return timed.groupBy("id").applyInPandasWithState(
-        tag, "seq long, id string, ts long, vc int, window_start long, "
-             "is_late boolean", "unused int", "append",
-        GroupStateTimeout.NoTimeout)
+def start_numbered(rows: DataFrame, out: str, name: str, order: str = "seq",
+                   checkpoint: str | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Number the rows of a stream from 1 in ``order``, across micro-batches.
+
+    Over page views it gives the running count after every view; over
+    :func:`first_views` the running count of visitors.
+    """
+    spark = rows.sparkSession
+    checkpoint = checkpoint_for(spark, f"numbered_{name}", checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = _carry(spark, out, batch_id) or 0
+        batch.persist()
+        counted = ordered.row_number(batch, None, order, name)
+        write_batch(counted.withColumn(name, (F.col(name) + before).cast("long")),
+                    os.path.join(out, "rows"), batch_id)
+        _carry(spark, out, batch_id, before + batch.count())
+        batch.unpersist()
+
+    return _start(rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger)
+
+
+def first_views(behavior: DataFrame) -> DataFrame:
+    """Each viewer once, with the ``seq`` of the first view."""
+    def step(rows, state):
+        first = rows[["user_id", "seq"]].rename(columns={"seq": "first_seq"})
+        return first.head(0 if state else 1), (True,)
+
+    return keyed_scan(traffic.page_views(behavior), ["user_id"], ["seq"], step,
+                      "user_id long, first_seq long", "seen boolean")
+
+
+def committed_messages_stream(archive: DataFrame) -> DataFrame:
+    """Messages of an archived topic once their transaction has committed.
+
+    State per partition and producer is the messages of its open transaction.
+    Messages without a producer pass at once; those of an aborted
+    transaction are forgotten.
+    """
+    def run(key, frames, state: GroupState):
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
+        held = json.loads(state.get[0]) if state.exists else []
+        out = []
+        for seq, offset, producer, kind, value in rows[
+                ["seq", "offset", "producer", "kind", "value"]].itertuples(index=False):
+            if kind == "message":
+                held.append((int(seq), int(key[0]), int(offset), value))
+            if kind == "commit" or producer == "":
+                out += held
+            if kind != "message" or producer == "":
+                held = []
+        state.update((json.dumps(held),))
+        yield pd.DataFrame(out, columns=["seq", "partition", "offset", "line"])
+
+    known = archive.where(F.col("kind").isin("message", "commit", "abort"))
+    return (known.withColumn("producer", F.coalesce(F.col("producer_id").cast("string"), F.lit("")))
+            .groupBy("partition", "producer").applyInPandasWithState(
+        run, "seq long, partition int, offset long, line string", "held string",
+        "append", GroupStateTimeout.NoTimeout))
+
+
+def windowed_readings(readings: DataFrame, kind: str = "rows", delay: str = "3 seconds",
+                      size: str = "5 seconds", slide: str | None = None) -> DataFrame:
+    """Readings per sensor and window, each window once when it is complete.
+
+    ``kind`` is ``rows`` (their lists), ``sum`` (with the first row's time) or
+    ``avg``, as in the batch jobs.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("seq", "vc")))
+    values = {
+        "rows": [F.count(F.lit(1)).alias("n"), listed["seq"].alias("seqs"), listed["vc"].alias("vcs")],
+        "sum": [F.min_by("ts", "seq").alias("first_ts"),
+                F.sum(F.col("vc").cast("long")).alias("total")],
+        "avg": [F.avg("vc").alias("avg")],
+    }[kind]
+    window = F.window(EVENT_TIME, size, slide or size)
+    counted = with_event_time(readings, delay, unit="ms").groupBy("id", window.alias("w")).agg(*values)
+    return counted.select("id", F.unix_millis("w.start").alias("window_start"),
+                          F.unix_millis("w.end").alias("window_end"), *counted.columns[2:])
 
 
 def ordered_scan(df: DataFrame, key: str, extra: dict[str, str], step,

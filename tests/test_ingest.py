@@ -60,3 +60,13 @@ def test_writes_tables_and_quarantine(spark, sf_small):
                                                       "event_type", "tx_id", "ts"]
     with pytest.raises(Exception):
         ingest.write_ingested(raw, os.path.join(out, "strict"), strict=True)
+
+
+def test_second_run_appends_its_own_rows_only(spark, tmp_path):
+    # Made-up landing lines, one of them from a file with CRLF line ends.
+    raw = spark.createDataFrame([(1, "sensor", "s,1000,5"), (2, "sensor", "s,2000,6"),
+                                 (3, "sensor", "s,3000,7\r")], "seq long, source string, line string")
+    for _ in range(2):
+        ingest.write_ingested(raw, str(tmp_path / "out"), mode="append")
+    assert spark.read.parquet(str(tmp_path / "out/sensor")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2

@@ -240,26 +240,21 @@ def test_upsert_stream(spark, sf_small):
     assert normalise(stored.collect()) == normalise(last.collect())
 
 
-def test_transforms(spark, sf_small):
-    from pyspark.sql import functions as F
-    from ebbflow.operators import transforms
-    r = load(spark, sf_small, "sensor_readings")
-    q = transforms.table_query(spark, r, "id = 'sensor_1'", ["id", "vc"])
-    assert q.count() == r.where(F.col("id") == "sensor_1").count()
-    u = transforms.union_streams(r, r)
-    assert u.count() == 2 * r.count()
-    assert transforms.project(r, "id").columns == ["id"]
-
-
 def test_lateness_and_index_streams_run(spark, sf_small):
     import json
     from tests.test_sinks_sources import FileKV
     src = chunked(sf_small, "sensor_readings", 3)
     stream = load_stream(spark, src, "sensor_readings", max_files_per_trigger=1)
     run(_memory(streams.windows_with_lateness(stream), "late_upd", "update"))
-    fired = spark.sql("SELECT * FROM late_upd")
-    assert fired.count() > 0
-    assert set(fired.columns) == {"id", "window_start", "window_end", "n", "seqs"}
+    # The last firing of a window holds the most readings: all those that the
+    # window has, unless some came too late.
+    last = {}
+    for r in spark.sql("SELECT * FROM late_upd").collect():
+        last[r.id, r.window_start] = max(last.get((r.id, r.window_start), []), r.seqs, key=len)
+    whole = {(r.id, r.window_start): r.seqs for r in jobs.tumbling_window_rows(spark, sf_small).collect()}
+    assert set(last) <= set(whole)
+    assert all(set(v) <= set(whole[k]) for k, v in last.items())
+    assert sum(last[k] == whole[k] for k in last) > 0.9 * len(whole)
     root = tempfile.mkdtemp(prefix="idx-", dir="/tmp")
     recs = jobs.sensor_json_to_topic(spark, sf_small).join(
         load(spark, sf_small, "sensor_readings").select("seq", "id"), "seq")
@@ -290,17 +285,107 @@ def test_keyed_scans_match_batch(spark, sf_small, kind):
     assert normalise(got.collect()) == normalise(want(spark, sf_small).collect())
 
 
-def test_late_tags_follow_the_watermark(spark, sf_small):
-    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 4),
+@pytest.mark.parametrize("parts", [1, 5])
+def test_late_rows_are_split_as_in_batch(spark, sf_small, parts):
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", parts),
+                         "sensor_readings", max_files_per_trigger=1)
+    out = scratch()
+    run(streams.start_split_late(stream, out, checkpoint=scratch()))
+    want = jobs.split_late_rows(spark, sf_small)
+    for name, part in (("late", want.where("is_late")), ("on_time", want.where("not is_late"))):
+        got = spark.read.parquet(f"{out}/{name}").select(*want.columns)
+        assert part.count() > 0
+        assert normalise(got.collect()) == normalise(part.collect())
+
+
+def test_windows_lose_no_row_that_was_on_time(spark, sf_small):
+    # With the usual delay: what the split calls on time reaches a window.
+    out = scratch()
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 6),
+                         "sensor_readings", max_files_per_trigger=1)
+    run(streams.start_split_late(stream, out, checkpoint=scratch()))
+    on_time = spark.readStream.schema(load(spark, sf_small, "sensor_readings").schema).option(
+        "maxFilesPerTrigger", 3).parquet(f"{out}/on_time/batch=*")
+    run(_memory(streams.windowed_readings(on_time), "on_time_windows"))
+    seqs = [s for r in spark.sql("SELECT seqs FROM on_time_windows").collect() for s in r.seqs]
+    kept = spark.read.parquet(f"{out}/on_time")
+    newest = kept.agg({"ts": "max"}).first()[0]
+    # The last windows are still open when the stream ends.
+    closed = {r.seq for r in kept.where(f"window_start + 5000 <= {newest - 3000}").collect()}
+    assert len(seqs) == len(set(seqs)) and closed <= set(seqs)
+
+
+@pytest.mark.parametrize("kind,job,slide", [
+    ("rows", jobs.tumbling_window_rows, None), ("sum", jobs.tumbling_window_sum, None),
+    ("avg", jobs.tumbling_window_avg, None), ("rows", jobs.sliding_window_rows, "2 seconds")])
+def test_windowed_readings_match_batch(spark, sf_small, kind, job, slide):
+    import pyarrow as pa
+    # A made-up last reading far in the future closes every window.
+    flush = pa.table({"seq": [10**12], "id": ["end"], "ts": [4 * 10**12], "vc": [1]},
+                     schema=pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet")))
+    stream = load_stream(spark, chunked(sf_small, "sensor_readings", 3, flush),
                          "sensor_readings", max_files_per_trigger=1)
-    run(_memory(streams.tag_late_stream(stream), "late_tags"))
-    got = spark.sql("SELECT * FROM late_tags")
-    assert got.count() == load(spark, sf_small, "sensor_readings").count()
-    # A late tag needs a window that ended at least the delay before the
-    # newest reading of an earlier micro-batch.
-    newest = load(spark, sf_small, "sensor_readings").agg({"ts": "max"}).first()[0]
-    late = got.where("is_late").collect()
-    assert all(r.window_start + 5000 <= newest - 3000 for r in late)
+    name = f"win_{kind}_{'slide' if slide else 'tumble'}"
+    run(_memory(streams.windowed_readings(stream, kind, "800 days", slide=slide), name))
+    want = job(spark, sf_small)
+    got = spark.sql(f"SELECT * FROM {name}").where("id != 'end'").select(*want.columns)
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_running_counts_of_views_and_visitors(spark, sf_small):
+    def stream():
+        return load_stream(spark, chunked(sf_small, "behavior_log", 4), "behavior_log",
+                           max_files_per_trigger=1)
+
+    out = scratch()
+    run(streams.start_numbered(traffic.page_views(stream()), out, "pv", checkpoint=scratch()))
+    assert normalise(spark.read.parquet(f"{out}/rows").select("seq", "pv").collect()) == normalise(
+        jobs.page_view_trace(spark, sf_small).collect())
+    out = scratch()
+    run(streams.start_numbered(streams.first_views(stream()), out, "uv", "first_seq",
+                               checkpoint=scratch()))
+    assert normalise(spark.read.parquet(f"{out}/rows").select("user_id", "first_seq", "uv").collect()
+                     ) == normalise(jobs.unique_visitor_count(spark, sf_small).collect())
+
+
+def test_blacklisted_clicks_have_an_output_of_their_own(spark, sf_mid):
+    stream = load_stream(spark, chunked(sf_mid, "ad_click_log", 3), "ad_click_log",
+                         max_files_per_trigger=1)
+    out = scratch()
+    run(streams.start_split(streams.blacklist_stream(stream, delay="800 days"), {
+        f"{out}/all": "true", f"{out}/blacklist": "status = 'blacklisted'"}, scratch()))
+    want = jobs.ad_click_blacklist(spark, sf_mid)
+    assert spark.read.parquet(f"{out}/all").count() == want.count()
+    black = want.where("status = 'blacklisted'")
+    assert black.count() > 0
+    assert normalise(spark.read.parquet(f"{out}/blacklist").select("user_id", "ad_id", "day").collect()
+                     ) == normalise(black.select("user_id", "ad_id", "day").collect())
+
+
+def test_committed_messages_stream_matches_batch(spark, sf_small):
+    src, out, checkpoint = chunked(sf_small, "topic_log", 5), scratch(), scratch()
+    for _ in range(2):  # the second start finds nothing new and repeats nothing
+        stream = load_stream(spark, src, "topic_log", max_files_per_trigger=1)
+        run(streams.start_split(streams.committed_messages_stream(stream), {out: "true"}, checkpoint))
+    want = jobs.read_topic_stream(spark, sf_small)
+    assert normalise(spark.read.parquet(out).select(*want.columns).collect()) == normalise(
+        want.collect())
+
+
+def test_text_folder_feeds_word_counts(spark):
+    from ebbflow.operators import text
+    from ebbflow.sources.readers import read_lines
+    folder, out = scratch(), scratch()
+    with open(f"{folder}/a.txt", "w") as file:
+        file.write("a b a\nb  c \n")
+    want = {"a": 2, "b": 2, "": 1, "c": 1}
+    assert {r.word: r.n for r in text.word_count(read_lines(spark, folder)).collect()} == want
+    run(streams.start_recoverable_word_count(read_lines(spark, folder, stream=True),
+                                             f"{out}/topic", f"{out}/second", scratch()))
+    got = {}
+    for r in spark.read.parquet(f"{out}/second").collect():
+        got[r.word] = max(r.n, got.get(r.word, 0))
+    assert got == want
 
 
 @pytest.mark.parametrize("delay", ["800 days", "1 hour"])

@@ -83,3 +83,11 @@ def test_small_buckets_change_nothing(spark, sf_small, target):
                 windows.SESSION_WINDOW_ROWS_SQL, sf_small)
     assert_same(lateness.window_with_lateness(r, target_rows=target),
                 lateness.WINDOW_WITH_LATENESS_SQL, sf_small)
+
+
+def test_line_ends_are_ordinary_characters(spark):
+    from ebbflow.functions.text import split_tokens
+    lines = {"foo  \r": ["foo", "", "\r"], "a \n": ["a", "\n"], "a \x85": ["a", "\x85"],
+             "a  ": ["a"], "": [""], "  ": []}
+    rows = spark.createDataFrame([(k,) for k in lines], "line string")
+    assert {r[0]: r[1] for r in rows.select("line", split_tokens("line")).collect()} == lines
