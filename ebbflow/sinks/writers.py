@@ -101,22 +101,19 @@ def write_kv_latest(df: DataFrame, key: str, version: str, value: str,
 
 def write_kv_history(df: DataFrame, key: str, pos: str, value: str,
                      client_factory: Callable[[], object]) -> None:
-    """Append every value to its key's list, in ``pos`` order.
+    """Put every value at its position in its key's list.
 
-    Rows are hash-partitioned by key and sorted within partitions, so each
-    key's values reach the client in order. The client needs
-    ``append_at(key, pos, value)`` that appends only when ``pos`` is one past
-    the list's length, making retries idempotent.
+    Each record carries its position, so tasks write side by side in any order
+    and a busy key needs no task of its own. The client needs ``put_at(key, pos,
+    value)``, such as adding to a sorted set with ``pos`` as the score;
+    repeating it changes nothing.
     """
-    ordered = (df.select(key, pos, value).repartition(key)
-               .sortWithinPartitions(key, pos))
-
     def push(rows):
         client = client_factory()
         for r in rows:
-            client.append_at(r[key], r[pos], r[value])
+            client.put_at(r[key], r[pos], r[value])
 
-    ordered.foreachPartition(push)
+    df.select(key, pos, value).foreachPartition(push)
 
 
 def write_search_index(df: DataFrame, doc_id: str, version: str,

@@ -237,8 +237,10 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame,
     Without ``bound`` either side is kept forever, as the unbounded
     reconciliation requires. With ``bound`` (e.g. ``"20 minutes"``) both
     sides get watermarks and matches must lie within that much time of each
-    other in either direction, which lets Spark drop old state; that changes
-    the answer for partners further apart.
+    other in either direction, which lets Spark drop old state. Partners
+    further apart are then not matched but not lost either: once a row can
+    find no partner any more it comes out alone, the other side null, for
+    a later batch match (:func:`start_split` gives such rows their own output).
     """
     pays = (orders.where((F.col("event_type") == "pay")
                          & F.col("tx_id").isNotNull())
@@ -256,8 +258,9 @@ def reconcile_stream(orders: DataFrame, receipts: DataFrame,
         gap = F.expr(f"INTERVAL {bound}")
         cond = (pays["tx_id"] == recs["r_tx"]) & \
             (recs["_rt"] >= pays["_pt"] - gap) & (recs["_rt"] <= pays["_pt"] + gap)
-    joined = pays.join(recs, cond)
-    return joined.select("pay_seq", "receipt_seq", "order_id", "tx_id",
+    joined = pays.join(recs, cond, "full_outer" if bound else "inner")
+    return joined.select("pay_seq", "receipt_seq", "order_id",
+                         F.coalesce("tx_id", "r_tx").alias("tx_id"),
                          "pay_channel", "pay_ts", "receipt_ts")
 
 

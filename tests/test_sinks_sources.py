@@ -43,11 +43,13 @@ class FileKV:
         if cur is None or cur["v"] < version:
             self._save(key, {"v": version, "value": value})
 
-    def append_at(self, key, pos, value):
-        cur = self._load(key) or {"list": []}
-        if pos == len(cur["list"]) + 1:
-            cur["list"].append(value)
-            self._save(key, cur)
+    def put_at(self, key, pos, value):
+        self._save(f"{key}@{pos}", {"value": value})
+
+    def history(self, key):
+        names = [n for n in os.listdir(self.root) if n.startswith(f"{key}@")]
+        names.sort(key=lambda n: int(n[len(key) + 1:-5]))
+        return [self._load(n[:-5])["value"] for n in names]
 
     def bulk(self, pairs):
         for doc_id, doc in pairs:
@@ -67,7 +69,7 @@ def test_kv_latest_and_replay(spark, sf_small):
     assert got == {k: json.loads(v) for k, v in want.items()}
 
 
-def test_kv_history_appends_once(spark, sf_small):
+def test_kv_history_holds_each_record_once(spark, sf_small):
     root = tempfile.mkdtemp(prefix="kvh-", dir="/tmp")
     hist = jobs.sensor_history_to_kv(spark, sf_small)
     for _ in range(2):
@@ -76,7 +78,7 @@ def test_kv_history_appends_once(spark, sf_small):
     want = {}
     for r in hist.orderBy("key", "pos").collect():
         want.setdefault(r.key, []).append(r.value)
-    assert {k: kv._load(k)["list"] for k in want} == want
+    assert {k: kv.history(k) for k in want} == want
 
 
 def test_search_index_bulk(spark, sf_small):

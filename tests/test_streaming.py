@@ -133,6 +133,26 @@ def test_reconcile_stream(spark, sf_small):
         jobs.payment_reconciliation(spark, sf_small).collect())
 
 
+def test_bounded_reconciliation_loses_no_row(spark):
+    import pyarrow as pa
+    # Made-up payments: one pair close together, one a day apart, and last rows
+    # far in the future that let older ones expire.
+    pays = pa.table({"seq": [1, 2, 3], "order_id": [1, 2, 3], "event_type": ["pay"] * 3,
+                     "tx_id": ["a", "b", "z"], "ts": [1000, 2000, 10**9]})
+    receipts = pa.table({"seq": [1, 2, 3], "tx_id": ["a", "b", "y"], "pay_channel": ["w"] * 3,
+                         "ts": [1100, 90_000, 10**9]})
+    streams_in = []
+    for name, rows in (("order_log", pays), ("receipt_log", receipts)):
+        folder = scratch()
+        for i in range(3):
+            pq.write_table(rows.slice(i, 1), f"{folder}/{i}.parquet")
+            os.utime(f"{folder}/{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+        streams_in.append(load_stream(spark, folder, name, max_files_per_trigger=1))
+    run(_memory(streams.reconcile_stream(*streams_in, bound="20 minutes"), "bounded"))
+    got = {(r.pay_seq, r.receipt_seq) for r in spark.sql("SELECT * FROM bounded").collect()}
+    assert got == {(1, 1), (2, None), (None, 2)}
+
+
 def test_blacklist_stream(spark, sf_small):
     src = chunked(sf_small, "ad_click_log", 3)
     stream = load_stream(spark, src, "ad_click_log", max_files_per_trigger=1)
