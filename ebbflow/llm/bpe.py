@@ -34,6 +34,8 @@ _SPLIT = regex.compile(PATTERN.replace(r"[^\s", r"[^\p{White_Space}")
 BLOCK = 8_000_000
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Documents decoded at a time.
+ROWS = 500
 
 
 def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -199,6 +201,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             out.append(pa.table({"doc_id": owners, "ids": pa.ListArray.from_arrays(
                 pa.array(offsets, pa.int32()),
                 pa.array(_joined(np.concatenate(parts), starts, sizes, places), pa.int32()))}))
+        pa.default_memory_pool().release_unused()  # else each block adds to what workers hold
         return pa.concat_tables(out)
 
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -223,9 +226,10 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
         values = np.frombuffer(b"".join(t for t, _ in tokens), np.uint8)
         starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            found = [_joined(values, starts, sizes, ids.values.to_numpy()).tobytes()
-                     if ids.is_valid else None for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for part in (batch.slice(i, ROWS) for i in range(0, len(batch), ROWS)):
+                found = [_joined(values, starts, sizes, ids.values.to_numpy()).tobytes()
+                         if ids.is_valid else None for ids in part.column("ids")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())],
+                                                 [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, encoded.withColumn("decoded", F.lit(b"")).schema)
