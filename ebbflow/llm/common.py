@@ -27,9 +27,13 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept where every executor can read it."""
+    """``df``, computed once and kept where every executor can read it.
+
+    Writes at most four files for each core: each file costs the workers a
+    process of its own on some file systems, and small ones are slow to read.
+    """
     _shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).checkpoint()
 
 
 def written(df: DataFrame) -> DataFrame:

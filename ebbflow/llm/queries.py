@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import bpe, html_text, packing, quality_model, quality_rules, secrets, sharding, simhash, substrings, vectors
+from ebbflow.llm import (bpe, html_text, packing, quality_model, quality_rules,
+                         secrets, sharding, simhash, substrings, vectors)
 from ebbflow.llm.common import table
 
 

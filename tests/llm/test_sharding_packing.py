@@ -58,6 +58,7 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_components_of_a_long_chain(spark):
-    links = spark.range(200).select(((F.col("id") * 7) % 201).alias("a"), (((F.col("id") + 1) * 7) % 201).alias("b"))
+    step = [((F.col("id") + i) * 7 % 201).alias(name) for i, name in enumerate("ab")]
+    links = spark.range(200).select(*step)
     found = connected_components(links.union(spark.createDataFrame([(500, 501)], "a long, b long")))
     assert {r.node: r.root for r in found.collect()} == {**{i: 0 for i in range(1, 201)}, 501: 500}
