@@ -125,10 +125,10 @@ def remove_repeats(docs: DataFrame, min_words: int = 15) -> DataFrame:
     lie in whole repeated chunks. Chunks average some eight words and a
     passage begins and ends inside one, so 15 stands for passages of about 40
     words and more; a few words at either end of them stay. Repeats within
-    one document stay. One word over and over has no lowest place to cut, so such
-    a stretch only goes where its surroundings repeat too. Rows of the same id count as one document; rows
-    without id come last, as one document. Null and empty texts stay as they
-    are; other columns may have any name.
+    one document stay. One word over and over has no lowest place to cut, so
+    such a stretch only goes where its surroundings repeat too. Rows of the same
+    id count as one document; rows without id come last, as one document. Null
+    and empty texts stay as they are; other columns may have any name.
 
     The digests have 64 bits. Even among 10^12 chunks one in ten million
     meets a false partner, and a removal takes several such chunks in a row.
