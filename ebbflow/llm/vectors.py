@@ -18,10 +18,27 @@ from ebbflow.llm.common import checkpointed, connected_components
 
 #: A set of pivots is the bits of one long.
 PIVOTS = 64
+#: Vectors that the pivots are chosen from.
+SAMPLE = 1024
+#: Cosine from which a vector says nothing that a chosen pivot doesn't say.
+SAME_PLACE = 0.9
 #: Vectors of an inverted list that one task compares with as many others.
 BLOCK = 2048
 
 
+def spread_pivots(unit: np.ndarray) -> np.ndarray:
+    """Rows that lie far from each other, each the farthest from those before.
+
+    Pivots side by side in a large group of near copies would come in any order
+    for its members, which then share few of their nearest ones.
+    """
+    chosen, closest = [0], unit @ unit[0]
+    while len(chosen) < PIVOTS and closest.min() < SAME_PLACE:
+        chosen.append(int(np.argmin(closest)))
+        closest = np.maximum(closest, unit @ unit[chosen[-1]])
+    return unit[chosen]
+
+
 def nearest_pivots(unit: np.ndarray, pivots: np.ndarray, nearest: int) -> np.ndarray:
     """Numbers of the nearest pivots of each row, nearest first."""
     return np.argsort(-(unit @ pivots.T), axis=1, kind="stable")[:, :nearest]
@@ -109,8 +126,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, nearest:
     Takes ``vec_id, label, embedding``; returns a row for each of them with
     ``vec_id, n_links, component_id, kept``: the vectors linked directly, the
     smallest ``vec_id`` reachable, and whether that is its own. The pivots
-    are 64 vectors, the lowest by a hash; all vectors are indexed. Two vectors
-    are compared if they share ``shared`` of their ``nearest`` pivots.
+    are up to 64 vectors far from each other, out of the 1,024 lowest by a hash;
+    all vectors are indexed. Two vectors are compared if they share ``shared`` of
+    their ``nearest`` pivots.
 
     Vectors without id or label, or that are null, zero or hold a null or
     non-finite number, link with nothing, nor do vectors of unequal length.
@@ -126,15 +144,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, nearest:
         "vec_id is not null and label is not null and size(embedding) > 0"
         " and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
         " and exists(embedding, x -> x != 0)").distinct()
-    chosen = [r[0] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS)
+    sample = [r[0] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
               .select("embedding").collect()]
     alone = wanted.select("vec_id", F.lit(0).cast("long").alias("n_links"),
                           F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if not chosen:
+    if not sample:
         return alone
-    width = max(map(len, chosen))
-    pivots = np.array([np.pad(p, (0, width - len(p))) for p in chosen])
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    width = max(map(len, sample))
+    unit = np.array([np.pad(p, (0, width - len(p))) for p in sample])
+    pivots = spread_pivots(unit / np.linalg.norm(unit, axis=1, keepdims=True))
 
     index = usable.mapInArrow(_index(pivots, nearest), (
         "vec_id long, label long, size int, bits long, unit binary, pivots array<int>"))
@@ -148,7 +166,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, nearest:
              .select("vec_id", "bits", "unit", *group, "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     found = checkpointed(parts.groupBy(*group, "low", "high").applyInArrow(
-        _compare(threshold, min(shared, len(chosen))), "a long, b long, n long"))
+        _compare(threshold, min(shared, len(pivots))), "a long, b long, n long"))
     counts = found.where("n is not null").groupBy(F.col("a").alias("id")).agg(
         F.sum("n").alias("links"))
     roots = connected_components(found.where("b is not null").select("a", "b"))

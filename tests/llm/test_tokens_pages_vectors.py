@@ -60,6 +60,18 @@ def test_links_match_brute_force(spark, monkeypatch):
         assert np.mean([r.component_id == root[r.vec_id] for r in found]) >= 0.9
 
 
+def test_links_within_a_large_group_of_near_copies(spark):
+    random = np.random.default_rng(6)
+    rows = random.normal(size=(1500, 64))
+    rows[::3] = rows[0] + random.normal(size=(500, 64)) * 0.11
+    docs = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)],
+                                 "vec_id long, embedding array<double>, label int")
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    pairs = (unit @ unit.T >= 0.98).sum() - len(rows)
+    found = vectors.near_duplicate_vectors(docs).collect()
+    assert pairs > 100_000 and 0.9 <= sum(r.n_links for r in found) / pairs <= 1
+
+
 def test_odd_vectors_link_with_nothing(spark):
     one, nan, inf = [1.0, 2.0], float("nan"), float("inf")
     rows = [(1, one, 1), (2, one, 1), (2, one, 1), (3, one, None), (4, None, 1), (5, [0.0, 0.0], 1),
