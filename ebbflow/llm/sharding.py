@@ -18,7 +18,7 @@ SIZES = ["bytes", "tokens", "rows"]
 KEY = ["text_hash", "text_crc32", "piece"]
 #: A group beyond this share of a shard is placed before all others.
 LARGE = 1 / 64
-#: Groups that one task places.
+#: Groups that one task places, or more where they are large.
 SLICE = 20_000
 
 
@@ -44,7 +44,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, row_bytes: int = 16,
 
     Only groups above a 64th of a shard are placed on the driver: by their
     size there are at most 192 for each shard. All others are placed in
-    slices side by side, each with its part of the room that is left.
+    slices side by side, each with its part of the room that is left. Groups
+    that could fill half of such a part go first, in fewer slices.
     """
     text = F.col("text")
     rows = checkpointed(docs.select(
@@ -81,16 +82,27 @@ def assign_shards(docs: DataFrame, shards: int = 40, row_bytes: int = 16,
         [(int(h), None if pd.isna(c) else int(c), int(p), int(s))
          for h, c, p, s in large[[*KEY, "shard"]].itertuples(index=False)], kinds)
 
-    small = groups.where("not large")
-    slices = small.count() // SLICE + 1
-    part = room / slices
-
-    def place_slice(frame: pd.DataFrame) -> pd.DataFrame:
-        frame["shard"] = place(frame[SIZES].to_numpy(float), part.copy())
-        return frame[[*KEY, "shard"]]
-
-    rest = small.withColumn("slice", F.pmod(F.xxhash64("text_hash"), F.lit(slices))
-                            ).groupBy("slice").applyInPandas(place_slice, kinds)
+    def in_slices(some: DataFrame, slices: int) -> DataFrame:
+        part = room / slices
+
+        def place_slice(frame: pd.DataFrame) -> pd.DataFrame:
+            frame["shard"] = place(frame[SIZES].to_numpy(float), part.copy())
+            return frame[[*KEY, "shard", *SIZES]]
+
+        return some.withColumn("slice", F.pmod(F.xxhash64("text_hash"), F.lit(slices))
+                               ).groupBy("slice").applyInPandas(
+            place_slice, f"{kinds}, bytes double, tokens double, rows double")
+
+    rest, top = groups.where("not large"), LARGE
+    while (slices := rest.count() // SLICE + 1) * top > 0.5:
+        above = any_of([F.col(s) > top * LARGE for s in SIZES])
+        medium = rest.where(above)
+        done = checkpointed(in_slices(medium, min(medium.count() // SLICE + 1, int(0.5 / top))))
+        for shard, *used in done.groupBy("shard").agg(*(F.sum(s) for s in SIZES)).collect():
+            room[shard] -= used
+        first = first.union(done.select(*KEY, "shard"))
+        rest, top = rest.where(~above), top * LARGE
+    rest = in_slices(rest, slices).select(*KEY, "shard")
     placed = first.union(rest).select(
         *(F.col(k).alias(f"to_{k}") for k in KEY), "shard")
     found = checkpointed(rows.join(

@@ -18,6 +18,15 @@ def test_shards_are_even_and_slots_gapless(spark):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_shards_are_even_with_many_slices_and_medium_groups(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "SLICE", 100)
+    # A fifth of all bytes lies in groups of copies that outgrow a slice's part of a shard.
+    docs = spark.range(20_000).selectExpr("id as doc_id", """case when id < 4000
+        then concat('copy ', id div 70) else concat('text ', id) end as text""")
+    sums = sharding.assign_shards(docs, 4).groupBy("shard").agg(F.sum("size")).toPandas().iloc[:, 1]
+    assert len(sums) == 4 and sums.max() / sums.mean() < 1.01 and sums.min() / sums.mean() > 0.99
+
+
 def test_equal_texts_share_a_shard(spark):
     rows = [(i, prose(i // 3, 40)) for i in range(900)]
     found = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 4).toPandas()
