@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ EMPTY = set("area base br col embed hr img input link meta source track wbr".spl
 UNSEEN = set("script style title template noscript svg math object iframe textarea select "
              "button option canvas audio video".split())
 #: Elements, and words in an element's class, id or role, around what isn't the article.
-ASIDE = set("nav header footer aside form menu dialog".split())
+ASIDE = set("nav header footer aside menu dialog".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "
                   "cookie cookies consent disclaimer footer header menu modal nav navbar navigation "
                   "newsletter notice pagination popup promo promotion related reply share sharing "
@@ -38,6 +39,8 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcr
 #: Elements, and such words, around the article.
 ARTICLE = {"article", "main"}
 ARTICLE_NAMES = set("article content entry main post story".split())
+#: Words of a block that is a paragraph, not a heading or a caption.
+PARAGRAPH = 20
 
 #: Labelled blocks of made-up pages, a page on each line: where the block
 #: stands (a in an article, b beside it, n neither), its words, how many of them are links, and + if it
@@ -58,13 +61,24 @@ n1/1 n4/3 n11/0+ n75/0+ n6/0+ n95/4+ n3/3 n3/3 n3/3
 _LABEL = re.compile(r"([abn])(\d+)/(\d+)(\+?)")
 
 
+class _Place(NamedTuple):
+    """Where an element stands. Forms and the names of elements are only marks of
+    what isn't the article: some wrap the whole page, as in ``has-sidebar``."""
+
+    beside: bool = False
+    #: Marks since the nearest article or main element, and up to it.
+    marks: int = 0
+    outer: int = 0
+    inside: bool = False
+
+
 class _Page(HTMLParser):
-    """Collects ``text, words, link words, beside, inside`` of each block."""
+    """Collects ``text, words, link words, place`` of each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, _Place]] = []
+        self.open: list[tuple[str, _Place]] = []
         self.unseen: str | None = None
         self.parts: list[str] = []
         self.linked, self.link = 0, False
@@ -72,9 +86,8 @@ class _Page(HTMLParser):
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
-            beside, inside = self.open[-1][1:] if self.open else (False, False)
             self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)),
-                                beside, inside))
+                                self.open[-1][1] if self.open else _Place()))
         self.parts, self.linked, self.link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,12 +107,16 @@ class _Page(HTMLParser):
         if tag in BLOCKS and tag not in EMPTY:
             names = {w for k, v in attrs if k in ("class", "id", "role") and v
                      for w in re.split(r"[^a-z]+", v.lower())}
-            beside, inside = self.open[-1][1:] if self.open else (False, False)
+            around = self.open[-1][1] if self.open else _Place()
             hidden = any(k == "hidden" for k, _ in attrs)
-            page = tag in ("html", "body")  # their classes describe the whole page
-            self.open.append((
-                tag, beside or tag in ASIDE or hidden or (not page and bool(names & ASIDE_NAMES)),
-                inside or tag in ARTICLE or (not page and bool(names & ARTICLE_NAMES))))
+            if tag in ("html", "body"):  # their classes describe the whole page
+                names = set()
+            marks = around.marks + (tag == "form" or bool(names & ASIDE_NAMES))
+            article = tag in ARTICLE
+            self.open.append((tag, _Place(
+                around.beside or tag in ASIDE or hidden, 0 if article else marks,
+                around.outer + marks if article else around.outer,
+                around.inside or article or bool(names & ARTICLE_NAMES))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in UNSEEN:
@@ -124,6 +141,19 @@ class _Page(HTMLParser):
                 self.linked += len(data.split())
 
 
+def placed(blocks: list[tuple[str, int, int, _Place]]) -> tuple[list[bool], list[bool]]:
+    """Whether each block of a page stands beside, and inside, the article.
+
+    The article is in the article or main elements with the fewest marks around
+    them that hold a paragraph; those with more are comments or teasers.
+    """
+    found = [(words < PARAGRAPH, at.outer) for _, words, _, at in blocks
+             if at.inside and not at.beside and not at.marks]
+    outer = min(found, default=(True, 0))[1]
+    return ([at.beside or at.marks > 0 or at.outer > outer for *_, at in blocks],
+            [at.inside for *_, at in blocks])
+
+
 def features(words: np.ndarray, linked: np.ndarray, beside: np.ndarray,
              inside: np.ndarray) -> np.ndarray:
     """Words and link density of each block of a page and of its neighbours,
@@ -154,8 +184,8 @@ def main_text(html: str | None, tree: Tree) -> str:
     page.end_block()
     if not page.blocks:
         return ""
-    texts, *facts = zip(*page.blocks)
-    kept = score([tree], features(*map(np.array, facts))) >= 0.5
+    texts, words, linked, _ = zip(*page.blocks)
+    kept = score([tree], features(*map(np.array, (words, linked, *placed(page.blocks))))) >= 0.5
     return "\n".join(t for t, k in zip(texts, kept) if k)
 
 

@@ -39,6 +39,19 @@ def test_main_text_of_pages(spark):
     assert html_text.extract(pages.where("false")).count() == 0
 
 
+def test_wrappers_named_after_what_stands_beside_the_article():
+    tree, text = html_text.train(), prose(2, 60)
+    teaser = f'<div class="related"><article><p>{prose(3, 30)}</p></article></div>'
+    for before, after in (('<div class="content-sidebar-wrap"><main>', "</main></div>"),
+                          ('<main><h1>Title</h1><div class="has-sidebar"><article>', "</article></div></main>"),
+                          ('<form id="page"><article class="post category-social">', "</article></form>"),
+                          ("<main>", "</main>")):
+        for more in ("", teaser):
+            page = f"{before}<p>{text}</p>{more}{after}<footer>(c)</footer>"
+            assert html_text.main_text(page, tree).replace("Title\n", "") == text
+    assert html_text.main_text(f'<div class="sidebar"><p>{text}</p></div><p>(c)</p>', tree) == ""
+
+
 def test_links_match_brute_force(spark, monkeypatch):
     random = np.random.default_rng(4)
     centres = random.normal(size=(30, 16))
