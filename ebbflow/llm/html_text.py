@@ -29,7 +29,7 @@ BLOCKS = set("address article aside blockquote body caption dd details dialog di
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text nobody reads on the page.
 UNSEEN = set("script style title template noscript svg math object iframe textarea select "
-             "button option canvas audio video".split())
+             "button datalist canvas audio video".split())
 #: Elements, and words in an element's class, id or role, around what isn't the article.
 ASIDE = set("nav header footer aside menu dialog".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments "

@@ -52,6 +52,11 @@ def test_wrappers_named_after_what_stands_beside_the_article():
     assert html_text.main_text(f'<div class="sidebar"><p>{text}</p></div><p>(c)</p>', tree) == ""
 
 
+def test_options_without_end_tag_hide_nothing_else():
+    page = f'<main><datalist><option value="a"><option>b</datalist><p>{prose(2, 60)}</p></main>(c)'
+    assert html_text.main_text(page, html_text.train()) == prose(2, 60)
+
+
 def test_links_match_brute_force(spark, monkeypatch):
     random = np.random.default_rng(4)
     centres = random.normal(size=(30, 16))
