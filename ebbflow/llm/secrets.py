@@ -1,7 +1,8 @@
 """Find credentials in documents and tell them from look-alikes.
 
-A broad pattern proposes candidates. A random forest then removes the false
-ones: hashes, identifiers, paths, card numbers, long words. It judges a candidate by
+Broad patterns propose candidates: long runs of key characters, and any value
+given to a name such as ``password``. A random forest then removes the false
+ones: hashes, identifiers, paths, card numbers, words, code. It judges a candidate by
 its length, the transitions between its characters, how much of it dictionary
 words cover, the path it comes from and the words beside it.
 """
@@ -20,8 +21,15 @@ from pyspark.sql import functions as F
 
 from ebbflow.llm.trees import Tree, fit_forest, score
 
-#: Candidates: unbroken runs of the characters that keys and tokens use.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.\-])[A-Za-z0-9][A-Za-z0-9+/_=.\-]{14,}[A-Za-z0-9=]")
+#: Candidates: unbroken runs of the characters that keys and tokens use. In
+#: ``NAME=value`` the value is a run of its own.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9][A-Za-z0-9+/_.\-]{14,}(?:[A-Za-z0-9]=*|=+)")
+#: Also candidates, of any length and characters: values given to such a name.
+ASSIGNED = re.compile(
+    r"""(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|api_?key)
+        |(?<![A-Za-z])(?i:key|pass|auth)|(?<=[a-z])(?:Key|Pass|Auth))s?(?![a-z])[\w\-]{0,40}
+        ["']?[\ \t]{0,20}(?:=>|:=|=(?!=)|:(?!:))[\ \t]{0,20}
+        (?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""", re.VERBOSE)
 #: Characters of text looked at on either side.
 AROUND = 48
 #: Words beside a credential, and words beside a look-alike.
@@ -30,6 +38,8 @@ SECRET_WORDS = ("secret token password passwd pwd key apikey credential credenti
 BENIGN_WORDS = ("commit sha sha1 sha256 md5 hash checksum digest etag uuid guid id revision "
                 "version build card phone account order invoice url http https www href src "
                 "file path image import class function example").split()
+#: Names that a password is given to.
+PASSWORD_WORDS = "password password passwd pwd secret token key credential".split()
 #: Parts that identifiers and paths are made of.
 DICTIONARY = ("the and for with from that this user name file path data test main index "
               "config value table column model service client server request response handler "
@@ -64,8 +74,8 @@ def features(before: str, value: str, after: str, path: str) -> list[float]:
     vowels = sum(c in "aeiou" for c in low) / max(1, sum(c.isalpha() for c in low))
     return [
         size, *counts, spread, vowels,
-        sum(a != b for a, b in steps) / len(steps),
-        sum({a, b} == {0, 1} or {a, b} == {0, 2} for a, b in steps) / len(steps),
+        sum(a != b for a, b in steps) / max(1, len(steps)),
+        sum({a, b} == {0, 1} or {a, b} == {0, 2} for a, b in steps) / max(1, len(steps)),
         sum(len(m.group()) for m in _PARTS.finditer(low)) / size,
         max(map(len, re.split(r"[^A-Za-z]+", value))) / size,
         float(set(low) <= set("0123456789abcdef-")),
@@ -81,8 +91,9 @@ def starter_findings(rows: int = 4000, seed: int = 11) -> list[Finding]:
     """Labelled findings to begin with, until a team has its own.
 
     Made up by rule for training; none was ever a real credential. Half are random
-    keys where a credential stands, half are look-alikes: random hashes beside
-    words such as ``commit``, identifiers, paths, card numbers and dates.
+    keys and passwords where a credential stands, half are look-alikes: random
+    hashes beside words such as ``commit``, identifiers, paths, hosts, card numbers, and
+    words, numbers and code that are given to a credential's name.
     """
     random = np.random.default_rng(seed)
     hexes, digits = "0123456789abcdef", "0123456789"
@@ -98,6 +109,28 @@ def starter_findings(rows: int = 4000, seed: int = 11) -> list[Finding]:
     def prose() -> str:
         return " ".join(draw(letters, 2, 9) for _ in range(int(random.integers(0, 5))))
 
+    def assigned() -> tuple[str, str]:
+        name = pick(["", "", "my_", "db_", "app_"]) + pick(PASSWORD_WORDS)
+        quote = pick(['"', "'", ""])
+        return name + pick([" = ", "=", ": ", ":", '": ']) + quote, quote
+
+    def password() -> tuple[str, str, str]:
+        before, quote = assigned()
+        signs = "!@#$%^&*?+-_"
+        value = pick([draw(mixed + signs, 8, 20), draw(mixed, 8, 15),
+                      draw(letters, 3, 8).title() + draw(digits, 1, 4) + draw(signs, 1, 2),
+                      draw(letters, 2, 5) + draw(digits, 1, 3) + draw(signs, 1, 2) + draw(letters, 2, 6)])
+        return before, value, quote
+
+    def no_password() -> tuple[str, str, str]:
+        before, quote = assigned()
+        word, other = pick(DICTIONARY), pick(DICTIONARY)
+        return before, pick([
+            word, draw(letters, 2, 10), f"{word} {other}", f"{word}_{other}", f"{word}.{other}",
+            f"{word}.{other}()", f"get_{word}()", f"{word}[{other}]", f"${{{word}_{other}}}".upper(),
+            f"<{word}-{other}>", draw(digits, 1, 5), pick(["None", "null", "true", "False", "str"]),
+            "*" * int(random.integers(3, 12))]), quote
+
     def secret() -> tuple[str, str, str]:
         value = pick([draw(hexes, 32, 64), draw(mixed, 20, 64), draw(mixed + "+/", 40, 88),
                       pick(["sk_", "pk-", "tok_", "key-"]) + draw(mixed, 20, 40)])
@@ -116,17 +149,19 @@ def starter_findings(rows: int = 4000, seed: int = 11) -> list[Finding]:
             (draw(digits, 16, 19), True), ("/".join(words), True), ("_".join(words), True),
             ("".join(w.title() for w in words), True), (".".join(words), True),
             (draw(letters, 16, 32), True), ("-".join(draw(letters, 3, 9) for _ in range(4)), True),
-        ][int(random.integers(9))]
+            (f"{draw(letters, 3, 8)}{draw(digits, 0, 2)}.{draw(letters, 4, 12)}.{pick(['com', 'org', 'net'])}", True),
+        ][int(random.integers(10))]
         return (prose() + " " if free and random.random() < 0.7 else f"{name}{sign}"), value, quote
 
     found = []
     for i in range(rows):
-        before, value, after = (secret, look_alike)[i % 2]()
+        kinds = (secret, look_alike) if i % 8 < 4 else (password, no_password)
+        before, value, after = kinds[i % 2]()
         case = str.upper if random.random() < 0.1 else str
         path = pick(["", "", "src/app", "web", "config/prod", "tests/unit", "docs/guide"])
         found.append(Finding(case(f"{prose()} {before}"), case(value),
                              f"{after} {prose()}", path, i % 2 == 0))
-    return [f for f in found if len(f.value) >= 16]
+    return found
 
 
 def train(findings: list[Finding], trees: int = 40) -> list[Tree]:
@@ -137,10 +172,23 @@ def train(findings: list[Finding], trees: int = 40) -> list[Tree]:
 
 def candidates(text: str, path: str = "") -> Iterator[tuple[int, int, str, list[float]]]:
     """Start, end, value and features of each candidate in a text."""
+    spans = []
+    for m in ASSIGNED.finditer(text):
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # without quotes, what closes the sentence or call isn't part of it
+            end = start + len(m.group(3).rstrip(",;.\"'") or m.group(3))
+        spans.append((start, end))
+    given, at = spans, 0
+    spans = []
     for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        yield start, end, m.group(), features(
-            text[max(0, start - AROUND):start], m.group(), text[end:end + AROUND], path)
+        while at < len(given) and given[at][1] <= m.start():
+            at += 1
+        if at == len(given) or given[at][0] >= m.end():
+            spans.append(m.span())
+    for start, end in sorted(given + spans):
+        value = text[start:end]
+        yield start, end, value, features(
+            text[max(0, start - AROUND):start], value, text[end:end + AROUND], path)
 
 
 def scan(docs: DataFrame, forest: list[Tree], path: str | None = None) -> DataFrame:

@@ -39,6 +39,18 @@ def test_scan_finds_tokens_and_redacts_only_them(spark, odd_docs, no_docs):
     assert secrets.scan(no_docs, forest).count() == secrets.redact(no_docs, forest).count() == 0
 
 
+def test_short_passwords_are_found_by_their_name():
+    forest = secrets.train(secrets.starter_findings())
+    # All passwords here are made up for the test.
+    for text, value in (('password = "S3cr3t!pass"', "S3cr3t!pass"), ("DB_PASSWORD=x7#Kp2$q", "x7#Kp2$q"),
+                        ("pwd: 'Winter2031!'", "Winter2031!"), (f"API_TOKEN={TOKEN}", TOKEN)):
+        found = list(secrets.candidates(f"then set {text} and go on"))
+        assert [c[2] for c in found] == [value]
+        assert score(forest, np.array([found[0][3]]))[0] >= 0.5
+    for text in ("password: required", "token = None", "key = value", "password = get_password()"):
+        assert all(score(forest, np.array([c[3]]))[0] < 0.5 for c in secrets.candidates(text))
+
+
 def test_classifier_on_held_out_texts(spark, odd_docs, no_docs):
     def text(i):
         return prose(i, 60) if i % 4 else prose(i, 30).replace(" ", " | ")
