@@ -38,7 +38,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials by a mark."""
-    return _recounted(secrets.redact(docs, secrets.train(secrets.starter_findings())))
+    return _recounted(secrets.redact(docs, secrets.train(secrets.starter_findings()),
+                                     path="source" if "source" in docs.columns else None))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -158,7 +158,9 @@ def starter_findings(rows: int = 4000, seed: int = 11) -> list[Finding]:
         kinds = (secret, look_alike) if i % 8 < 4 else (password, no_password)
         before, value, after = kinds[i % 2]()
         case = str.upper if random.random() < 0.1 else str
-        path = pick(["", "", "src/app", "web", "config/prod", "tests/unit", "docs/guide"])
+        # Tests and guides hold far more look-alikes than credentials.
+        apart = random.random() < (0.1 if i % 2 == 0 else 0.4)
+        path = pick(["tests/unit", "docs/guide"] if apart else ["", "", "src/app", "web", "config/prod"])
         found.append(Finding(case(f"{prose()} {before}"), case(value),
                              f"{after} {prose()}", path, i % 2 == 0))
     return found
@@ -217,13 +219,14 @@ def scan(docs: DataFrame, forest: list[Tree], path: str | None = None) -> DataFr
 
 
 def redact(docs: DataFrame, forest: list[Tree], threshold: float = 0.5,
-           mark: str = "[secret]") -> DataFrame:
+           mark: str = "[secret]", path: str | None = None) -> DataFrame:
     """The same documents with each credential replaced by ``mark``.
 
-    Keeps all rows and columns; null and empty texts stay as they are.
+    Keeps all rows and columns; null and empty texts stay as they are. ``path``
+    names a column with the document's path.
     """
-    def clean(text: str) -> str:
-        found = list(candidates(text))
+    def clean(text: str, place: str) -> str:
+        found = list(candidates(text, place))
         if not found:
             return text
         kept, at = [], 0
@@ -236,7 +239,10 @@ def redact(docs: DataFrame, forest: list[Tree], threshold: float = 0.5,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            new = pa.array([None if t is None else clean(t) for t in batch.column(at).to_pylist()],
+            texts = batch.column(at).to_pylist()
+            places = [""] * len(texts) if path is None else batch.column(
+                batch.schema.get_field_index(path)).to_pylist()
+            new = pa.array([None if t is None else clean(t, str(p or "")) for t, p in zip(texts, places)],
                            batch.schema.field(at).type)
             yield batch.set_column(at, batch.schema.field(at), new)
 

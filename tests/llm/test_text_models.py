@@ -51,6 +51,15 @@ def test_short_passwords_are_found_by_their_name():
         assert all(score(forest, np.array([c[3]]))[0] < 0.5 for c in secrets.candidates(text))
 
 
+def test_path_counts(spark):
+    findings = secrets.starter_findings()
+    apart = [[f.path in ("tests/unit", "docs/guide") for f in findings if f.is_secret == s] for s in (True, False)]
+    assert np.mean(apart[0]) < np.mean(apart[1]) / 2
+    forest = secrets.train([secrets.Finding("token ", TOKEN, "", p, p == "src") for p in ("src", "tests")] * 50)
+    docs = spark.createDataFrame([(TOKEN, "src"), (TOKEN, "tests")], "text string, source string")
+    assert [r.text for r in secrets.redact(docs, forest, path="source").collect()] == ["[secret]", TOKEN]
+
+
 def test_classifier_on_held_out_texts(spark, odd_docs, no_docs):
     def text(i):
         return prose(i, 60) if i % 4 else prose(i, 30).replace(" ", " | ")
