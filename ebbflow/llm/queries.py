@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbflow.llm import (bpe, html_text, packing, quality_model, quality_rules,
-                         secrets, sharding, simhash, substrings, vectors)
+from ebbflow.llm import (bpe, filter_audit, html_text, language_id, packing, quality_model,
+                         quality_rules, resampling, secrets, sharding, simhash, substrings,
+                         vectors)
 from ebbflow.llm.common import table
 
 
@@ -90,3 +91,29 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract(table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source, in every order of running them."""
+    fails = filter_audit.failures(table(spark, data_dir, "documents"),
+                                  table(spark, data_dir, "labels"))
+    return filter_audit.interactions(fails, "ABCDE", {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of them.
+
+    A quarter, by a checksum of the id, is held out of training.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.train(docs.where(~held_out), bpe.read_ranks())
+    return language_id.identify(docs, model, ["doc_id"]).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.resample(table(spark, data_dir, "documents"),
+                               table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
