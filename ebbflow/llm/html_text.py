@@ -9,9 +9,10 @@ labelled table of blocks.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +58,18 @@ n12/12 n3/0 n7/0+ n60/0+ n150/3+ n2/2 n2/2 n9/0
 n2/2 n3/3 n2/2 n10/0+ n35/1+ n30/0+ n28/2+ n5/5 n14/12 n8/0
 n20/18 n6/0+ n300/12+ n15/0+ n220/0+ n16/15 n7/2
 n1/1 n4/3 n11/0+ n75/0+ n6/0+ n95/4+ n3/3 n3/3 n3/3
+a2/0+ a40/0+ a50/0+
+a60/0+
+a1/0+
+b5/5 b9/0 a7/0+ a35/2+ a12/0+ a4/0+
+b3/3 a9/0+ a110/0+ a6/6+
+b4/4 b2/0
+b50/0
+n9/0+ n45/0+ n60/2+
+n80/0+
+n6/0+ n30/0+ n120/5+ n11/0+
+n2/2 n3/3 n7/0+ n70/0+ n25/0+
+n3/3 n4/4
 """
 _LABEL = re.compile(r"([abn])(\d+)/(\d+)(\+?)")
 
@@ -72,16 +85,44 @@ class _Place(NamedTuple):
     inside: bool = False
 
 
-class _Page(HTMLParser):
+#: A comment, a tag with its attributes, or another declaration. Each reaches the end
+#: of the page if nothing closes it, so no part of a page is read twice.
+_MARKUP = re.compile(r"""
+    <!--(?:-?>|.*?(?:--!?>|\Z))
+    | <(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)
+      (?P<attrs>(?:[^=>]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)
+    | <[!?/][^>]*(?:>|\Z)""", re.VERBOSE | re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+)))?""")
+#: Elements whose content is not markup, with what ends them.
+_RAW = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.IGNORECASE)
+        for tag in ("script", "style", "title", "textarea", "iframe")}
+
+
+class _Page:
     """Collects ``text, words, link words, place`` of each block."""
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str) -> None:
         self.blocks: list[tuple[str, int, int, _Place]] = []
         self.open: list[tuple[str, _Place]] = []
+        self.counts: Counter[str] = Counter()
         self.unseen: str | None = None
         self.parts: list[str] = []
         self.linked, self.link = 0, False
+        at = 0
+        while found := _MARKUP.search(html, at):
+            self.add_text(html[at:found.start()])
+            at = found.end()
+            if not (tag := (found["tag"] or "").lower()):
+                continue
+            if found["end"]:
+                self.end_tag(tag)
+            elif tag not in UNSEEN or not found["attrs"].endswith("/"):
+                self.start_tag(tag, found["attrs"])
+                if tag in _RAW:
+                    close = _RAW[tag].search(html, at)
+                    at = close.start() if close else len(html)
+        self.add_text(html[at:])
+        self.end_block()
 
     def end_block(self) -> None:
         words = "".join(self.parts).split()
@@ -90,7 +131,7 @@ class _Page(HTMLParser):
                                 self.open[-1][1] if self.open else _Place()))
         self.parts, self.linked, self.link = [], 0, False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, written: str) -> None:
         if self.unseen:
             return
         if tag in UNSEEN:
@@ -99,13 +140,15 @@ class _Page(HTMLParser):
             self.end_block()
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
+                self.counts["p"] -= 1
         elif tag == "br":
             self.parts.append(" ")
         elif tag in ("td", "th"):
             self.parts.append(" ")
         self.link = self.link or tag == "a"
         if tag in BLOCKS and tag not in EMPTY:
-            names = {w for k, v in attrs if k in ("class", "id", "role") and v
+            attrs = [(k.lower(), unescape(a or b or c)) for k, a, b, c in _ATTRIBUTE.findall(written)]
+            names = {w for k, v in attrs if k in ("class", "id", "role")
                      for w in re.split(r"[^a-z]+", v.lower())}
             around = self.open[-1][1] if self.open else _Place()
             hidden = any(k == "hidden" for k, _ in attrs)
@@ -113,32 +156,30 @@ class _Page(HTMLParser):
                 names = set()
             marks = around.marks + (tag == "form" or bool(names & ASIDE_NAMES))
             article = tag in ARTICLE
+            self.counts[tag] += 1
             self.open.append((tag, _Place(
                 around.beside or tag in ASIDE or hidden, 0 if article else marks,
                 around.outer + marks if article else around.outer,
                 around.inside or article or bool(names & ARTICLE_NAMES))))
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in UNSEEN:
-            self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if self.unseen:
             self.unseen = None if tag == self.unseen else self.unseen
         elif tag == "a":
             self.link = False
         elif tag in BLOCKS:
             self.end_block()
-            for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
+            while self.counts[tag]:
+                last, _ = self.open.pop()
+                self.counts[last] -= 1
+                if last == tag:
                     break
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
-            self.parts.append(data)
+    def add_text(self, text: str) -> None:
+        if text and not self.unseen:
+            self.parts.append(text := unescape(text))
             if self.link:
-                self.linked += len(data.split())
+                self.linked += len(text.split())
 
 
 def placed(blocks: list[tuple[str, int, int, _Place]]) -> tuple[list[bool], list[bool]]:
@@ -178,10 +219,7 @@ def train(labelled: str = LABELLED) -> Tree:
 
 def main_text(html: str | None, tree: Tree) -> str:
     """The kept blocks of a page, one on each line."""
-    page = _Page()
-    page.feed(html or "")
-    page.close()
-    page.end_block()
+    page = _Page(html or "")
     if not page.blocks:
         return ""
     texts, words, linked, _ = zip(*page.blocks)

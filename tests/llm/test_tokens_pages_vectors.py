@@ -1,6 +1,10 @@
 """Byte-level BPE, main text of pages, and near-duplicate vectors."""
 
+import re
+import time
+
 import numpy as np
+import pytest
 
 from ebbflow.llm import bpe, html_text, vectors
 from tests.llm.conftest import prose
@@ -57,6 +61,39 @@ def test_options_without_end_tag_hide_nothing_else():
     assert html_text.main_text(page, html_text.train()) == prose(2, 60)
 
 
+#: Pages as fragments, each marked by hand with + if it belongs to the main text.
+MARKED = [
+    ["+<article><h1>{2}</h1>", "+<p>{40}</p>", "+<p>{50}</p></article>"],
+    ["+<main><p>{50}</p></main>"],
+    ["+<p>{60}</p>"],
+    ["+<h1>{5}</h1>", "+<p>{45}</p>", "+<p>{50}</p>"],
+    ["-<nav><a>{1}</a></nav>", "+<article><p>{30}</p>", "+<p>{3}</p>", "+<ul><li><a>{4}</a></li></ul></article>"],
+    ["-<header>{6}</header>", "+<article><p>{80}</p>", "+<blockquote>{9}</blockquote></article>",
+     "-<div class='comments'><p>{70}</p></div>", "-<footer>{8}</footer>"],
+    ["-<nav><li><a>{2}</a></li></nav>", "-<aside>{40}</aside>"],
+    ["-<script>if (a < b) '<p>{30}</p>'</script>", "+<p title='a > b'>{25}</p>", "+<p>{30}", "-<!-- <p>{20}</p> -->"],
+]
+
+
+@pytest.mark.parametrize("page", MARKED)
+def test_blocks_marked_by_hand(page):
+    html, kept = "", []
+    for at, part in enumerate(page):
+        words = prose(at, int(re.search(r"\{(\d+)\}", part)[1]))
+        html += re.sub(r"\{\d+\}", words, part[1:])
+        kept += [words] if part[0] == "+" else []
+    assert html_text.main_text(html, html_text.train()) == "\n".join(kept)
+
+
+@pytest.mark.parametrize("piece", ["<a", '<a "', "<a b='", "<!--", "<script>", "<", "</p>", "&",
+                                   "<div>", "<b><div></p>"])
+def test_broken_pages_take_time_in_proportion(piece):
+    page = piece * (1_000_000 // len(piece))
+    began = time.process_time()
+    html_text.main_text(page, html_text.train())
+    assert time.process_time() - began < 5
+
+
 def test_links_match_brute_force(spark, monkeypatch):
     random = np.random.default_rng(4)
     centres = random.normal(size=(30, 16))
