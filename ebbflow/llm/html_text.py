@@ -70,6 +70,11 @@ n80/0+
 n6/0+ n30/0+ n120/5+ n11/0+
 n2/2 n3/3 n7/0+ n70/0+ n25/0+
 n3/3 n4/4
+n1/1 n90/0+ n1/1
+n80/0+ n2/2
+b60/0 n1/0
+b9/2 n3/0
+n2/2 n6/0+ n55/1+ n40/0+ n3/3
 """
 _LABEL = re.compile(r"([abn])(\d+)/(\d+)(\+?)")
 
