@@ -24,12 +24,13 @@ from ebbflow.llm.trees import Tree, fit_forest, score
 #: Candidates: unbroken runs of the characters that keys and tokens use. In
 #: ``NAME=value`` the value is a run of its own.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.\-])[A-Za-z0-9][A-Za-z0-9+/_.\-]{14,}(?:[A-Za-z0-9]=*|=+)")
-#: Also candidates, of any length and characters: values given to such a name.
-ASSIGNED = re.compile(
-    r"""(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|api_?key)
-        |(?<![A-Za-z])(?i:key|pass|auth)|(?<=[a-z])(?:Key|Pass|Auth))s?(?![a-z])[\w\-]{0,40}
-        ["']?[\ \t]{0,20}(?:=>|:=|=(?!=)|:(?!:))[\ \t]{0,20}
-        (?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""", re.VERBOSE)
+#: A name that is given a value.
+NAMED = re.compile(r"""(?<![\w\-])([\w\-]++)["']?[ \t]*+(?:=>|:=|=(?!=)|:(?!:))""")
+#: Names of credentials. What they are given is a candidate, of any length and characters.
+CREDENTIAL = re.compile(r"""(?:(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|api_?key)
+    |(?<![A-Za-z])(?i:key|pass|auth)|(?<=[a-z])(?:Key|Pass|Auth))s?(?![a-z])""", re.VERBOSE)
+#: The value, or the first one of a list, an object or a call.
+VALUE = re.compile(r"""[ \t\[({]*+(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'\[({]\S*))""")
 #: Characters of text looked at on either side.
 AROUND = 48
 #: Words beside a credential, and words beside a look-alike.
@@ -70,6 +71,7 @@ def features(before: str, value: str, after: str, path: str) -> list[float]:
     counts = [kinds.count(k) / size for k in range(4)]
     steps = list(zip(kinds, kinds[1:]))
     words = re.findall(r"[a-z0-9]+", before.lower())[-4:]
+    words = [w.removesuffix("s") if w not in SECRET_WORDS + BENIGN_WORDS else w for w in words]
     spread = -sum(n / size * math.log2(n / size) for n in map(value.count, set(value)))
     vowels = sum(c in "aeiou" for c in low) / max(1, sum(c.isalpha() for c in low))
     return [
@@ -81,7 +83,7 @@ def features(before: str, value: str, after: str, path: str) -> list[float]:
         float(set(low) <= set("0123456789abcdef-")),
         value.count("/") + value.count("."), value.count("-") + value.count("_"),
         sum(w in SECRET_WORDS for w in words), sum(w in BENIGN_WORDS for w in words),
-        float(bool(re.search(r"""[=:]\s*["']?$""", before))),
+        float(bool(re.search(r"""[=:][\s\[({]*["']?$""", before))),
         float(before[-1:] in "\"'" and after[:1] in "\"'" and bool(before)),
         float(bool(_TEST_PATH.search(path.lower()))),
     ]
@@ -173,21 +175,20 @@ def train(findings: list[Finding], trees: int = 40) -> list[Tree]:
 
 
 def candidates(text: str, path: str = "") -> Iterator[tuple[int, int, str, list[float]]]:
-    """Start, end, value and features of each candidate in a text."""
-    spans = []
-    for m in ASSIGNED.finditer(text):
-        start, end = m.span(m.lastindex)
-        if m.lastindex == 3:  # without quotes, what closes the sentence or call isn't part of it
-            end = start + len(m.group(3).rstrip(",;.\"'") or m.group(3))
-        spans.append((start, end))
-    given, at = spans, 0
-    spans = []
-    for m in CANDIDATE.finditer(text):
-        while at < len(given) and given[at][1] <= m.start():
-            at += 1
-        if at == len(given) or given[at][0] >= m.end():
-            spans.append(m.span())
-    for start, end in sorted(given + spans):
+    """Start, end, value and features of each candidate in a text.
+
+    A key inside a longer value is a candidate of its own, so they may overlap.
+    """
+    spans = {m.span() for m in CANDIDATE.finditer(text)}
+    end = 0
+    for name in NAMED.finditer(text):  # a name inside a value belongs to it
+        if name.end() > end and CREDENTIAL.search(name[1]) and (m := VALUE.match(text, name.end())):
+            start, end = m.span(m.lastindex)
+            if m.lastindex == 3:  # without quotes, what closes the sentence or list isn't part of it
+                closing = "".join(b for a, b in ("()", "[]", "{}") if a not in m[3])
+                end = start + len(m[3].rstrip(",;.\"'" + closing) or m[3])
+            spans.add((start, end))
+    for start, end in sorted(spans):
         value = text[start:end]
         yield start, end, value, features(
             text[max(0, start - AROUND):start], value, text[end:end + AROUND], path)
@@ -232,8 +233,8 @@ def redact(docs: DataFrame, forest: list[Tree], threshold: float = 0.5,
         kept, at = [], 0
         for (start, end, *_), s in zip(found, score(forest, np.array([c[3] for c in found]))):
             if s >= threshold:
-                kept += [text[at:start], mark]
-                at = end
+                kept += [text[at:start], mark] if start >= at else []
+                at = max(at, end)
         return "".join([*kept, text[at:]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Secret scan, quality classifier and quality rules."""
 
+import time
+
 import numpy as np
 
 from ebbflow.llm import quality_model, quality_rules, secrets
@@ -51,6 +53,25 @@ def test_short_passwords_are_found_by_their_name():
         assert all(score(forest, np.array([c[3]]))[0] < 0.5 for c in secrets.candidates(text))
 
 
+def test_credentials_anywhere_in_a_value():
+    """All made up for the test."""
+    forest = secrets.train(secrets.starter_findings())
+    token = "9f2c4b7a1e8d3056bb41c7e29a60d8f3417ce5ab"
+    for text in (f'tokens = ["{token}"]', f"tokens = ['{token}', 'x']", f'{{"auth": {{"token": "{token}"}}}}',
+                 f'connect(token="{token}")', f"secret_key                                  =  {token}",
+                 f"{'long_' * 20}password = '{token}'", f"keys: [{token}]", f"login(password=({token}))"):
+        found = list(secrets.candidates(text))
+        scores = secrets.score(forest, np.array([f[3] for f in found]))
+        assert max(s for f, s in zip(found, scores) if f[2] == token) >= 0.5, text
+
+
+def test_candidates_take_time_in_proportion():
+    for piece in ("token", "password=", "key = [", "a ", "token = ", "=", '"', "key:"):
+        began = time.process_time()
+        assert sum(1 for _ in secrets.candidates(piece * (400_000 // len(piece)))) >= 0
+        assert time.process_time() - began < 15, piece
+
+
 def test_path_counts(spark):
     findings = secrets.starter_findings()
     apart = [[f.path in ("tests/unit", "docs/guide") for f in findings if f.is_secret == s] for s in (True, False)]
