@@ -3,7 +3,7 @@
 A plain ``Window.partitionBy(key).orderBy(order)`` sends every row of a key to
 one task. That is right for most keys, and all the helpers here do where no key
 has more than ``target_rows`` rows. A larger key would become one huge sort, so
-its rows are cut into ranges ("buckets") of the leading order column:
+its rows are cut into ranges ("buckets") of the sort key:
 
 1. the order-dependent expression is computed inside each (key, bucket),
    which Spark spreads over all tasks;
@@ -12,10 +12,12 @@ its rows are cut into ranges ("buckets") of the leading order column:
    first rows);
 3. that table is joined back on (key, bucket). Keys may be null.
 
-Ranges end at quantiles of the key's own values, so each holds about
-``target_rows`` rows however unevenly the values lie, and a stray time stamp
-changes nothing. Whether any key is that large is counted when a helper is
-called; keys of ordinary size always stay whole.
+Ranges end at quantiles of the whole sort key, ties broken by its later columns.
+So each holds about ``target_rows`` rows however unevenly the times lie, and even if
+most rows share one time. A key of more than a thousand ranges is cut twice: into
+coarse ranges, and each of these into its own. The limits are estimated from a
+sample and written down once, so all parts of a plan cut alike. Whether any key is
+that large is counted when a helper is called; others always stay whole.
 """
 
 from __future__ import annotations
@@ -25,8 +27,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbflow.session import shared_folder
+
 DEFAULT_TARGET_ROWS = 1 << 20
 
+#: Most ranges that a group is cut into at once; a power of two.
+RANGES = 1 << 10
+#: Rows sampled for each range: few ranges then stray from their size by a third.
+SAMPLED = 200
+#: Range limits that are sent to every executor, some tens of MB at most.
+SENT_LIMITS = 1 << 20
+
 _B = "_bkt"
 
 
@@ -38,34 +49,55 @@ def _cols(names: Sequence[str] | str | None) -> list[str]:
     return list(names)
 
 
-def large_keys(df: DataFrame, keys: list[str], order_col: str,
-               target_rows: int) -> DataFrame | None:
-    """Range bounds of each key beyond ``target_rows`` rows, or None without any.
-
-    A key gets at most a thousand ranges; beyond that they grow with it.
-    """
+def _large_keys(df: DataFrame, keys: list[str], target_rows: int) -> DataFrame | None:
+    """Rows of each key beyond ``target_rows`` rows, or None without any."""
     if df.count() <= target_rows:
         return None
-    names = [F.col(c).alias(f"_of_{c}") for c in keys]
-    sizes = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows")).where(
-        F.col("_rows") > target_rows)
-    if sizes.isEmpty():
-        return None
-    quantiles = F.percentile_approx(
-        order_col, [i / 1000 for i in range(1, 1000)], 10_000).alias("_all")
-    step = F.greatest(F.lit(1), F.floor(F.lit(1000 * target_rows) / F.col("_rows")))
-    rows = _match(df, sizes, keys, "inner") if keys else df.crossJoin(sizes)
-    return (rows.groupBy(*names).agg(quantiles, F.first("_rows").alias("_rows"))
-            .withColumn("_step", step)
-            .select(*[f"_of_{c}" for c in keys], F.array_distinct(F.filter(
-                "_all", lambda x, i: (i + 1) % F.col("_step") == 0)).alias("_bounds")))
+    sizes = df.groupBy(*[F.col(c).alias(f"_of_{c}") for c in keys]).agg(
+        F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > target_rows)
+    return None if sizes.isEmpty() else sizes.withColumn(f"_of_{_B}", F.lit(0).cast("long"))
+
+
+def _limits(df: DataFrame, parts: list[str], order: list[str], sizes: DataFrame,
+            target_rows: int) -> DataFrame:
+    """Where to cut each group of ``sizes``: the sort keys at which its ranges begin.
+
+    At most ``RANGES`` for each group, from ``SAMPLED`` rows for each range. Also
+    returns ``_rows``, what a range should hold.
+    """
+    wanted = F.least(F.lit(RANGES), F.ceil(F.col("_rows") / target_rows))
+    share = F.least(F.lit(1.0), SAMPLED * wanted / F.col("_rows"))
+    rows = _match(df.select(*parts, F.struct(*order).alias("_at")), F.broadcast(
+        sizes.withColumn("_share", share)), parts, "inner", keep=True).where(
+        F.rand(1) < F.col("_share"))
+    names = [f"_of_{c}" for c in parts]
+    found = rows.groupBy(*names).agg(
+        F.sort_array(F.collect_list("_at")).alias("_all"), F.first("_share").alias("_share"))
+    held = F.size("_all") / F.col("_share")
+    ranges = F.least(F.lit(RANGES), F.ceil(held / target_rows)).cast("int")
+    return found.select(*names, (held / ranges).alias("_rows"), F.when(
+        ranges > 1, F.transform(F.sequence(F.lit(1), ranges - 1), lambda i: F.get(
+            "_all", F.floor(i * F.size("_all") / ranges).cast("int")))).otherwise(
+        F.slice("_all", 1, 0)).alias("_bounds"))
+
+
+def _range_sizes(limits: DataFrame, keys: list[str]) -> DataFrame:
+    """About how many rows each range of ``limits`` holds. A limit that repeats, since
+    many rows tie, begins one range of so many times the rows."""
+    names = [f"_of_{c}" for c in keys]
+    starts = limits.select(*names, f"_of_{_B}", "_rows", F.posexplode(
+        F.concat(F.array(F.lit(None)), "_bounds")).alias("_at", "_start"))
+    return starts.groupBy(*names, f"_of_{_B}", "_start").agg(
+        F.max("_at").alias("_at"), F.sum("_rows").alias("_rows"), F.count("*").alias("_n")).select(
+        *names, (F.col(f"_of_{_B}") * RANGES + F.col("_at")).alias(f"_of_{_B}"), "_rows", "_n")
 
 
 def _match(df: DataFrame, small: DataFrame, keys: list[str],
-           how: str = "left") -> DataFrame:
+           how: str = "left", keep: bool = False) -> DataFrame:
     """Join a table whose keys are named ``_of_<key>``; null keys match."""
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
-    return df.join(small, same, how).drop(*[f"_of_{c}" for c in keys])
+    joined = df.join(small, same, how)
+    return joined if keep else joined.drop(*[f"_of_{c}" for c in keys])
 
 
 def _rejoin(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
@@ -74,21 +106,38 @@ def _rejoin(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     return _match(df, small.withColumnsRenamed({c: f"_of_{c}" for c in on}), on)
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str] | str | None, order_col: str,
+def with_bucket(df: DataFrame, keys: Sequence[str] | str | None, order: Sequence[str] | str,
                 target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame | None:
-    """Add the bucket column used by the helpers below; None if no key is large."""
-    keys = _cols(keys)
-    bounds = large_keys(df, keys, order_col, target_rows)
-    if bounds is None:
+    """Add the bucket column used by the helpers below; None if no key is large.
+
+    Buckets rise with the sort key ``order``. Only rows that tie in all of it can
+    make one larger than twice ``target_rows``.
+    """
+    keys, order = _cols(keys), _cols(order)
+    sizes = _large_keys(df, keys, target_rows)
+    if sizes is None:
         return None
-    cut = _match(df, bounds, keys) if keys else df.crossJoin(bounds)
-    value = F.col(order_col)
-    found = F.aggregate(  # binary search: how many bounds the value reaches
-        F.array(*(F.lit(1 << i) for i in reversed(range(10)))), F.lit(0),
-        lambda at, jump: F.when(F.get("_bounds", at + jump - 1) <= value,
-                                at + jump).otherwise(at))
-    return cut.withColumn(_B, F.when(value.isNull(), -1).when(
-        F.col("_bounds").isNull(), 0).otherwise(found)).drop("_bounds")
+    shared_folder(df.sparkSession)
+    parts, before = [*keys, _B], float("inf")
+    cut = df.withColumn(_B, F.lit(0).cast("long"))
+    while True:
+        limits = _limits(cut, parts, order, sizes, target_rows).checkpoint()
+        ranges = _range_sizes(limits, keys)
+        count, largest = ranges.agg(F.sum("_n"), F.max("_rows")).first()
+        small = F.broadcast(limits) if count <= SENT_LIMITS else limits
+        cut = _match(cut, small.drop("_rows"), parts).withColumn(
+            _B, F.col(_B) * RANGES + _reached(F.struct(*order))).drop("_bounds")
+        if largest <= 2 * target_rows or largest > before / 2:  # the rest ties
+            return cut
+        sizes, before = ranges.where(F.col("_rows") > 2 * target_rows).drop("_n"), largest
+
+
+def _reached(value: Column) -> Column:
+    """How many of the ordered ``_bounds`` the value reaches, by binary search."""
+    steps = F.array(*(F.lit(RANGES >> i) for i in range(1, RANGES.bit_length())))
+    return F.when(F.col("_bounds").isNull(), 0).otherwise(F.aggregate(
+        steps, F.lit(0), lambda at, jump: F.when(
+            F.get("_bounds", at + jump - 1) <= value, at + jump).otherwise(at)))
 
 
 def _window(keys: list[str], *extra: str):
@@ -117,7 +166,7 @@ def running(df: DataFrame, keys: Sequence[str] | str | None,
     the value covers strictly earlier rows.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, keys, order[0], target_rows)
+    d = with_bucket(df, keys, order, target_rows)
     last = -1 if exclusive else Window.currentRow
     if d is None:
         w = _window(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
@@ -191,7 +240,7 @@ def neighbors(df: DataFrame, keys: Sequence[str] | str | None,
     if opens is None and before <= 1 and after <= 1:
         return _adjacent(df, keys, order, payload, before, after, position,
                          target_rows)
-    d = with_bucket(df, keys, order[0], target_rows)
+    d = with_bucket(df, keys, order, target_rows)
     if d is None:
         return _plain_neighbors(df, keys, order, payload, before, after, position, opens)
     item = F.struct(*[F.col(c) for c in payload])
@@ -303,7 +352,7 @@ def _adjacent(df: DataFrame, keys: list[str], order: list[str],
     A bucket's first and last rows are ``min_by``/``max_by`` aggregates over
     the input, combined map-side, so only one window pass touches the rows.
     """
-    d = with_bucket(df, keys, order[0], target_rows)
+    d = with_bucket(df, keys, order, target_rows)
     if d is None:
         return _plain_neighbors(df, keys, order, payload, before, after, position, None)
     item = F.struct(*[F.col(c) for c in payload])
@@ -371,7 +420,7 @@ def running_set(df: DataFrame, keys: Sequence[str] | str | None,
     distinct value once, at the bucket where it first appears.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, keys, order[0], target_rows)
+    d = with_bucket(df, keys, order, target_rows)
     if d is None:
         return df.withColumn(name, F.array_sort(F.collect_set(value).over(
             _window(keys).orderBy(*order).rowsBetween(
@@ -426,7 +475,7 @@ def running_top(df: DataFrame, keys: Sequence[str] | str | None,
     small table of per-bucket top-k lists, and the two lists are merged.
     """
     keys, order = _cols(keys), _cols(order)
-    d = with_bucket(df, keys, order[0], target_rows)
+    d = with_bucket(df, keys, order, target_rows)
     tops = F.array_compact(F.array(*[F.col(f"_m{j}") for j in range(1, k + 1)]))
     if d is None:
         return _chain_top(df, keys, order, F.col(value), k, "_m").withColumn(

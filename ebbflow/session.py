@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC so epoch conversions and calendar days
@@ -33,10 +35,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any.
 
     Read from ``spark.checkpoint.dir`` (or a folder already set on the
-    context); this library never sets it.
+    context).
     """
     sc = spark.sparkContext
     value = sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
         value = sc.getCheckpointDir()
     return value or None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and all executors see, for intermediate tables.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``. A local session
+    without that setting gets a temporary folder; a cluster gets an error, since
+    its executors would each write to a disk of their own.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = checkpoint_dir(spark)
+        if folder is None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ebbflow-"))
+    return context.getCheckpointDir()

@@ -172,3 +172,30 @@ def test_checkpoint_location_comes_from_session(spark, monkeypatch):
     monkeypatch.setattr(streams, "checkpoint_dir", lambda s: None)
     with pytest.raises(ValueError):
         streams.checkpoint_for(spark, "q")
+
+
+def _largest(df, keys=()):
+    from pyspark.sql import functions as F
+    sizes = df.groupBy(*keys, "_bkt").agg(F.count("*").alias("n")).agg(F.max("n"), F.count("*"))
+    return tuple(sizes.first())
+
+
+def test_a_hundred_thousand_ranges_keep_their_size(spark):
+    rows = spark.range(1_200_000).selectExpr("id * 7919 % 1200007 as t", "id as seq")
+    most, ranges = _largest(ordered.with_bucket(rows, None, ["t", "seq"], 12))
+    assert most <= 24 and ranges >= 100_000
+
+
+def test_ranges_keep_their_size_if_most_rows_share_a_time(spark):
+    from pyspark.sql import functions as F
+    rows = spark.range(300_000).selectExpr(
+        "if(id % 10 = 0, id, 777) as t", "id as seq", "if(id % 4 = 0, null, 'k') as k")
+    cut = ordered.with_bucket(rows, "k", ["t", "seq"], 1500)
+    most, ranges = _largest(cut, ["k"])
+    assert most <= 3000 and ranges >= 150
+    # Ranges follow the order of the sort key.
+    ends = cut.groupBy("k", "_bkt").agg(F.min(F.struct("t", "seq")), F.max(F.struct("t", "seq")))
+    last = {}
+    for k, _, low, high in sorted(ends.collect(), key=lambda r: (str(r[0]), r[1])):
+        assert low > last.get(k, (-1, -1))
+        last[k] = high
