@@ -17,7 +17,7 @@ import os
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -510,21 +510,34 @@ def login_fail_pairs_stream(logins: DataFrame, max_gap: int = 2) -> DataFrame:
                       "seq long, ts long, failed boolean")
 
 
-def _carry(spark, path: str, batch_id: int, new: int | None = None) -> int | None:
-    """A number kept from one micro-batch to the next beside the output.
+def _carried(spark, path: str, batch_id: int) -> int | None:
+    """The number that the micro-batch before ``batch_id`` left beside the output."""
+    if batch_id == 0:
+        return None
+    return spark.read.schema("value long").parquet(
+        _batch_dir(os.path.join(path, "_carried"), batch_id - 1)).first()[0]
 
-    Reads what the last batch before ``batch_id`` left; with ``new``, leaves it
-    for the next. A replayed batch reads and leaves the same.
-    """
-    folder = os.path.join(path, "_carried")
-    if new is not None:
-        write_batch(spark.createDataFrame([(new,)], "value long"), folder, batch_id)
-        return new
-    spark.createDataFrame([], "value long, batch int").write.mode("ignore").partitionBy(
-        "batch").parquet(folder)
-    kept = (spark.read.schema("value long, batch int").parquet(folder)
-            .where(F.col("batch") < batch_id).agg(F.max_by("value", "batch")).first())
-    return kept[0]
+
+def _carry(spark, path: str, batch_id: int, value: int | None) -> None:
+    """Leave a number for the next micro-batch. A replayed batch leaves the same."""
+    write_batch(spark.createDataFrame([(value,)], "value long"),
+                os.path.join(path, "_carried"), batch_id)
+
+
+def _start_tagged(rows: DataFrame, out: str, size: int, delay: int, checkpoint: str,
+                  trigger: dict | None, outputs: dict[str, Column]) -> StreamingQuery:
+    """Write the rows that meet each condition, tagged as :func:`lateness.tag_late` does."""
+    spark = rows.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        seen = _carried(spark, out, batch_id)
+        tagged = lateness.tag_late(batch, size, delay, seen=seen)
+        for name, part in outputs.items():
+            write_batch(tagged.where(part), os.path.join(out, name), batch_id)
+        newest = batch.agg(F.max("ts")).first()[0]
+        _carry(spark, out, batch_id, max((t for t in (seen, newest) if t is not None), default=None))
+
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, trigger)
 
 
 def start_split_late(rows: DataFrame, out: str, size: int = 5000, delay: int = 3000,
@@ -538,20 +551,76 @@ def start_split_late(rows: DataFrame, out: str, size: int = 5000, delay: int = 3
     which they drop none, and recompute what ``late`` touches with the batch
     job. ``size`` 1 splits for jobs that follow single rows, not windows.
     """
-    spark = rows.sparkSession
-    checkpoint = checkpoint_for(spark, "split_late", checkpoint)
+    checkpoint = checkpoint_for(rows.sparkSession, "split_late", checkpoint)
+    return _start_tagged(rows, out, size, delay, checkpoint, trigger, {
+        "on_time": ~F.col("is_late"), "late": F.col("is_late")})
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = _carry(spark, out, batch_id)
-        tagged = lateness.tag_late(batch, size, delay, seen=seen).drop("wm")
-        for name, part in (("on_time", ~F.col("is_late")), ("late", F.col("is_late"))):
-            write_batch(tagged.where(part), os.path.join(out, name), batch_id)
-        newest = batch.agg(F.max("ts")).first()[0]
-        largest = max((t for t in (seen, newest) if t is not None), default=None)
-        if largest is not None:
-            _carry(spark, out, batch_id, largest)
 
-    return _start(rows.writeStream.foreachBatch(sink), checkpoint, trigger)
+def start_clocked(rows: DataFrame, out: str, size: int = 5000, delay: int = 3000,
+                  checkpoint: str | None = None,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Write every row to ``out/rows`` with ``wm``, the watermark when it arrived.
+
+    Spark moves its own watermark only between micro-batches. Jobs in which each row
+    counts, such as :func:`window_firings`, follow this folder instead.
+    """
+    checkpoint = checkpoint_for(rows.sparkSession, "clocked", checkpoint)
+    return _start_tagged(rows, out, size, delay, checkpoint, trigger, {"rows": F.lit(True)})
+
+
+def window_firings(clocked: DataFrame, size: int = 5000, delay: int = 3000,
+                   lateness: int = 2000) -> DataFrame:
+    """Firings of each sensor's windows, one more for every late reading admitted.
+
+    ``clocked`` streams what :func:`start_clocked` wrote. A window fires once the
+    watermark has reached its end, and again for each reading that arrives within
+    ``lateness`` after that; firings and their contents are those of the batch job,
+    wherever micro-batches end. State is the window's readings, and goes when
+    nothing more can be admitted. Rows are held back from Spark's own watermark by
+    the window's size, since it judges single rows and not their windows.
+    """
+    back = delay + lateness + size
+
+    def run(key, frames, state: GroupState):
+        start, end = int(key[1]), int(key[1]) + size
+        firing, seqs = (state.get[0], list(state.get[1])) if state.exists else (-1, [])
+        out = []
+
+        def fire() -> None:
+            nonlocal firing
+            firing += 1
+            if seqs:
+                out.append((key[0], start, end, firing, len(seqs), list(seqs)))
+
+        if state.hasTimedOut:
+            if firing >= 0:
+                state.remove()
+                return
+            fire()
+            rows = pd.DataFrame({"seq": [], "wm": []})
+        else:
+            rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
+        for seq, wm in zip(rows["seq"], rows["wm"]):
+            if not pd.isna(wm) and wm >= end + lateness:
+                continue
+            if not pd.isna(wm) and wm >= end:
+                if firing < 0:
+                    fire()
+                seqs.append(int(seq))
+                fire()
+            else:
+                seqs.append(int(seq))
+        if seqs or firing >= 0:
+            state.update((firing, seqs))
+            # Spark's watermark lags the newest reading by ``back``.
+            due = end + delay - back if firing < 0 else end + delay + lateness - back
+            state.setTimeoutTimestamp(max(due - 1, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame(out, columns=["id", "window_start", "window_end", "firing", "n", "seqs"])
+
+    timed = with_event_time(clocked, f"{back} milliseconds", unit="ms")
+    return timed.groupBy("id", "window_start").applyInPandasWithState(
+        run, "id string, window_start long, window_end long, firing int, n long, seqs array<long>",
+        "firing int, seqs array<long>", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_split(rows: DataFrame, outputs: dict[str, str], checkpoint: str,
@@ -581,7 +650,7 @@ def start_numbered(rows: DataFrame, out: str, name: str, order: str = "seq",
     checkpoint = checkpoint_for(spark, f"numbered_{name}", checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        before = _carry(spark, out, batch_id) or 0
+        before = _carried(spark, out, batch_id) or 0
         batch.persist()
         counted = ordered.row_number(batch, None, order, name)
         write_batch(counted.withColumn(name, (F.col(name) + before).cast("long")),

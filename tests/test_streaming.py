@@ -318,6 +318,36 @@ def test_late_rows_are_split_as_in_batch(spark, sf_small, parts):
         assert normalise(got.collect()) == normalise(part.collect())
 
 
+@pytest.mark.parametrize("parts,files", [(1, 1), (7, 2)])
+def test_windows_fire_again_as_in_batch(spark, sf_small, parts, files):
+    """Also after a restart, and wherever the two streams cut their batches."""
+    source, out = chunked(sf_small, "sensor_readings", parts), scratch()
+    clock, firings, found = scratch(), scratch(), scratch()
+    schema = load(spark, sf_small, "sensor_readings").schema.add("wm", "long").add(
+        "window_start", "long")
+
+    def follow():
+        run(streams.start_clocked(load_stream(spark, source, "sensor_readings", max_files_per_trigger=1),
+                                  out, checkpoint=clock))
+        clocked = spark.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(
+            f"{out}/rows/batch=*")
+        run(streams.window_firings(clocked).writeStream.format("parquet").option("path", found).option(
+            "checkpointLocation", firings).trigger(availableNow=True).start())
+
+    follow()
+    # Made up: a reading of a later day, by which time every window has closed.
+    last = pq.read_table(os.path.join(sf_small, "sensor_readings.parquet")).slice(0, 1).to_pylist()[0]
+    import pyarrow as pa
+    pq.write_table(pa.Table.from_pylist([last | {"seq": 10**12, "id": "end", "ts": 4 * 10**12}],
+                   pq.read_schema(os.path.join(sf_small, "sensor_readings.parquet"))),
+                   os.path.join(source, "part-9999.parquet"))
+    follow()
+    got = spark.read.parquet(found).collect()
+    want = jobs.window_with_lateness(spark, sf_small).collect()
+    assert any(r.firing > 0 for r in want)
+    assert normalise(got) == normalise(want)
+
+
 def test_windows_lose_no_row_that_was_on_time(spark, sf_small):
     # With the usual delay: what the split calls on time reaches a window.
     out = scratch()
