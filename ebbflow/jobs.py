@@ -419,3 +419,39 @@ def next_item_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_spike_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far above the level around them."""
     return alerts.spikes(load(spark, data_dir, "sensor_readings"))
+
+
+def stuck_sensor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of an hour or more in which a sensor's level never changes."""
+    return alerts.stuck_sensors(load(spark, data_dir, "sensor_readings"))
+
+
+def revised_traffic_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures that late rows changed after they were published."""
+    return traffic.revised_hours(load(spark, data_dir, "behavior_log"))
+
+
+def app_installed_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App users gained, lost and standing, per day and marketing channel."""
+    return journeys.installed_base(load(spark, data_dir, "marketing_log"))
+
+
+def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of items that the same users buy on the same day."""
+    return journeys.bought_together(load(spark, data_dir, "behavior_log"))
+
+
+def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts connected through shared login addresses."""
+    return fraud.account_rings(load(spark, data_dir, "login_log"))
+
+
+def log_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rows of each log arrive behind its newest one."""
+    return lateness.delay_profile({name: (load(spark, data_dir, name), unit)
+                                   for name, unit in lateness.LOG_UNITS.items()})
+
+
+def wall_clock_sensor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of each sensor's readings by when they arrive."""
+    return windows.wall_clock_sessions(load(spark, data_dir, "sensor_readings"))

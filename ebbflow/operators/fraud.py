@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.time import day_of_seconds, is_exactly
 from ebbflow.plans import ordered
+from ebbflow.plans.graphs import connected_components
 
 T = ordered.DEFAULT_TARGET_ROWS
 
@@ -174,3 +175,21 @@ SELECT ip, pseq AS first_seq, seq AS last_seq, puser AS first_user,
   WINDOW w AS (PARTITION BY ip ORDER BY ts, seq))
 WHERE event_type = 'fail' AND pet = 'fail' AND ts - pts <= 2
 """
+
+
+def account_rings(logins: DataFrame) -> DataFrame:
+    """Accounts connected by logins from one address on one day, directly or through others.
+
+    Each user is linked to the smallest one of an address and day, which connects
+    the same users as all pairs would, however many share the address.
+    """
+    seen = logins.where(is_exactly("event_type", "success") & F.col("ip").isNotNull()
+                        & F.col("ts").isNotNull()).select(
+        "ip", day_of_seconds("ts").alias("day"), "user_id").distinct()
+    shared = seen.groupBy("ip", "day").agg(F.min("user_id").alias("first"), F.count("*").alias("n"))
+    links = seen.join(shared.where("n > 1"), ["ip", "day"]).select(
+        F.col("user_id").alias("a"), F.col("first").alias("b"))
+    members = connected_components(links).toDF("user_id", "ring_id")
+    rings = members.groupBy("ring_id").agg((F.count("*") + 1).alias("accounts"))
+    return members.unionByName(rings.select(F.col("ring_id").alias("user_id"), "ring_id")).join(
+        rings, "ring_id").select("user_id", "ring_id", "accounts")

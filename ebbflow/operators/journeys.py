@@ -209,3 +209,76 @@ SELECT seq, user_id, ip, ts, fails,
         AND b.ts BETWEEN n.ts AND n.ts + 3600) AS buys
 FROM n WHERE event_type = 'success' AND fails >= 2
 """
+
+
+def installed_base(marketing: DataFrame, target_rows: int = T) -> DataFrame:
+    """Per day and channel, app users gained, lost and standing at the end of the day.
+
+    A user's events fall into stretches that begin with the install that gains the
+    user; the first uninstall after it loses the user for that install's channel. Equal
+    events at one time are one, delivered again.
+    """
+    events = (marketing.where((is_exactly("behavior", "install") | is_exactly("behavior", "uninstall"))
+                              & F.col("ts").isNotNull())
+              .groupBy("user_id", "behavior", "channel", "ts").agg(F.min("seq").alias("seq")))
+    d = ordered.neighbors(events, "user_id", ["ts", "seq"], ["ts", "seq", "behavior"], target_rows=target_rows,
+                          opens=lambda p, c: (c["behavior"] == "install") & (p["behavior"] == "uninstall"))
+    at = F.struct("ts", "seq")
+    held = d.groupBy("user_id", "seg_start").agg(
+        F.min_by("behavior", at).alias("first"), F.min_by("channel", at).alias("channel"),
+        F.min("ts").alias("gained"), F.min(F.when(F.col("behavior") == "uninstall", F.col("ts"))).alias("lost"))
+    had = held.where("first = 'install'")
+    changes = had.select("channel", F.lit(1).alias("change"), F.col("gained").alias("ts")).unionByName(
+        had.select("channel", F.lit(-1).alias("change"), F.col("lost").alias("ts"))).where("ts is not null")
+    days = changes.groupBy(day_of_millis("ts").alias("day"), "channel").agg(
+        F.count_if(F.col("change") > 0).alias("gained"), F.count_if(F.col("change") < 0).alias("lost"))
+    upto = Window.partitionBy("channel").orderBy("day")
+    return days.withColumn("installed", F.sum(F.col("gained") - F.col("lost")).over(upto))
+
+
+INSTALLED_BASE_SQL = """
+WITH e AS (SELECT user_id, behavior, channel, ts, min(seq) AS seq FROM marketing_log
+           WHERE behavior IN ('install', 'uninstall') AND ts IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, coalesce(lag(behavior) OVER w, 'uninstall') AS before FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY ts, seq)),
+c AS (SELECT * FROM p WHERE behavior <> before),
+g AS (SELECT ts, behavior, CASE WHEN behavior = 'install' THEN channel ELSE lag(channel) OVER (
+        PARTITION BY user_id ORDER BY ts, seq) END AS channel FROM c),
+d AS (SELECT CAST(to_timestamp(ts / 1000) AS DATE) AS day, channel,
+             count(*) FILTER (behavior = 'install') AS gained,
+             count(*) FILTER (behavior = 'uninstall') AS lost FROM g GROUP BY ALL)
+SELECT *, CAST(sum(gained - lost) OVER (PARTITION BY channel ORDER BY day) AS BIGINT) AS installed FROM d
+"""
+
+
+def bought_together(behavior: DataFrame, least: int = 2) -> DataFrame:
+    """Pairs of items that users buy on the same day, and how far that exceeds chance.
+
+    ``lift`` is the share of baskets with both items over what independent purchases
+    would give. Pairs in fewer than ``least`` baskets are left out.
+    """
+    bought = behavior.where(is_exactly("behavior", "buy") & F.col("ts").isNotNull()).select(
+        "user_id", day_of_seconds("ts").alias("day"), "item_id").distinct()
+    alone = bought.groupBy("item_id").agg(F.count("*").alias("n"))
+    # An item in too few baskets is in no pair that counts.
+    often = bought.join(alone.where(F.col("n") >= least), "item_id").withColumnsRenamed(
+        {"item_id": "item_a", "n": "baskets_a"})
+    other = often.withColumnsRenamed({"item_a": "item_b", "baskets_a": "baskets_b"})
+    pairs = often.join(other, ["user_id", "day"]).where("item_a < item_b").groupBy("item_a", "item_b").agg(
+        F.count("*").alias("baskets"), F.first("baskets_a").alias("baskets_a"),
+        F.first("baskets_b").alias("baskets_b")).where(F.col("baskets") >= least)
+    every = bought.select("user_id", "day").distinct().agg(F.count("*").alias("_all"))
+    lift = F.col("baskets") * F.col("_all") / (F.col("baskets_a") * F.col("baskets_b"))
+    return pairs.crossJoin(F.broadcast(every)).withColumn("lift", lift.cast("double")).drop("_all")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, CAST(to_timestamp(ts) AS DATE) AS day, item_id FROM behavior_log
+           WHERE behavior = 'buy' AND ts IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM b GROUP BY item_id),
+p AS (SELECT x.item_id AS item_a, y.item_id AS item_b, count(*) AS baskets
+      FROM b x JOIN b y USING (user_id, day) WHERE x.item_id < y.item_id GROUP BY ALL HAVING count(*) >= 2)
+SELECT item_a, item_b, baskets, u.n AS baskets_a, v.n AS baskets_b,
+       baskets * (SELECT count(*) FROM (SELECT DISTINCT user_id, day FROM b)) / (u.n * v.n) AS lift
+FROM p JOIN n u ON u.item_id = item_a JOIN n v ON v.item_id = item_b
+"""

@@ -9,6 +9,9 @@ row. A reading is late when its *window* has closed: ``wm >= window_end``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,3 +139,43 @@ SELECT l.id, l.ws, l.ws + 5000, CAST(l.f AS INTEGER),
        len(coalesce(b.seqs, []) || l.ls), coalesce(b.seqs, []) || l.ls
 FROM late l LEFT JOIN base b ON l.id = b.id AND l.ws = b.ws
 """
+
+
+def delay_profile(logs: Mapping[str, tuple[DataFrame, int]], target_rows: int = T) -> DataFrame:
+    """How far the rows of each log arrive behind its newest one, in milliseconds.
+
+    ``logs`` maps a name to the log and the milliseconds in a unit of its ``ts``. The
+    quantiles are exact: rows are counted by lag, and the counts summed up in order.
+    """
+    rows = reduce(DataFrame.unionByName, (
+        log.where(F.col("ts").isNotNull()).select(F.lit(name).alias("log"), "seq", (
+            F.col("ts").cast("long") * unit).alias("ts")) for name, (log, unit) in logs.items()))
+    newest = ordered.running(rows, "log", "seq", {"newest": ("max", F.col("ts"))}, exclusive=True,
+                             target_rows=target_rows)
+    lag = F.greatest(F.coalesce(F.col("newest") - F.col("ts"), F.lit(0)), F.lit(0)).cast("long")
+    counts = newest.groupBy("log", lag.alias("lag")).agg(F.count("*").alias("n"))
+    summed = ordered.running(counts, "log", "lag", {"upto": ("sum", F.col("n"))}, target_rows=target_rows)
+    totals = counts.groupBy("log").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)).alias("behind"),
+        F.sum(F.when(F.col("lag") > 3000, F.col("n")).otherwise(0)).alias("over_3s"),
+        F.max("lag").alias("lag_max"))
+    reached = summed.join(F.broadcast(totals), "log").groupBy("log", "total", "behind", "over_3s", "lag_max").agg(
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 99, F.col("lag"))).alias("lag_99"),
+        F.min(F.when(F.col("upto") * 1000 >= F.col("total") * 999, F.col("lag"))).alias("lag_999"))
+    return reached.select("log", "total", "behind", "over_3s", "lag_99", "lag_999", "lag_max")
+
+
+#: Milliseconds in a unit of each log's times.
+LOG_UNITS = {"behavior_log": 1000, "ad_click_log": 1000, "login_log": 1000, "order_log": 1000,
+             "receipt_log": 1000, "sensor_readings": 1, "config_updates": 1, "marketing_log": 1}
+
+DELAY_PROFILE_SQL = "WITH r AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS log, seq, ts * {unit} AS ts FROM {name} WHERE ts IS NOT NULL"
+    for name, unit in LOG_UNITS.items()) + """),
+l AS (SELECT log, greatest(coalesce(max(ts) OVER (
+        PARTITION BY log ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - ts, 0), 0) AS lag
+      FROM r)
+SELECT log, count(*) AS total, count(*) FILTER (lag > 0) AS behind, count(*) FILTER (lag > 3000) AS over_3s,
+       quantile_disc(lag, 0.99) AS lag_99, quantile_disc(lag, 0.999) AS lag_999, max(lag) AS lag_max
+FROM l GROUP BY log
+"""

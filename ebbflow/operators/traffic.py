@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.time import day_of_seconds, floor_to, is_exactly
+from ebbflow.operators import lateness
 from ebbflow.operators.windows import expand_panes, with_panes, with_windows
 from ebbflow.plans import ordered
 
@@ -378,3 +379,42 @@ SELECT item_id, CAST(to_timestamp(ts) AS DATE) AS day,
                  / count(*) FILTER (WHERE behavior = 'pv') END AS conversion
 FROM behavior_log WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def revised_hours(behavior: DataFrame, delay: int = 3,
+                  target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Hours with rows that arrived after the hour's figures were published.
+
+    An hour is published once a row ``delay`` seconds or more past its end has arrived.
+    Users are counted over one row for each hour and user, so a busy user costs no more.
+    """
+    timed = behavior.where(F.col("ts").isNotNull()).select("seq", "user_id", "behavior", "ts")
+    tagged = lateness.tag_late(timed, HOUR, delay, target_rows).withColumnRenamed(
+        "window_start", "hour_start")
+    on_time = ~F.col("is_late")
+    users = tagged.groupBy("hour_start", "user_id").agg(
+        F.count_if("is_late").alias("late"), F.count_if(on_time).alias("on_time"),
+        *(count for name in ("pv", "buy") for count in (
+            F.count_if(on_time & is_exactly("behavior", name)).alias(f"{name}_published"),
+            F.count_if(is_exactly("behavior", name)).alias(name))))
+    counts = ["late", "pv_published", "pv", "buy_published", "buy"]
+    return users.groupBy("hour_start").agg(
+        *(F.sum(c).alias(c) for c in counts), F.count_if(F.col("on_time") > 0).alias("users_published"),
+        F.count("user_id").alias("users")).where("late > 0")
+
+
+REVISED_HOURS_SQL = """
+WITH t AS (SELECT *, CAST(floor(ts / 3600.0) AS BIGINT) * 3600 AS hour_start,
+                  max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                AND 1 PRECEDING) - 3 AS wm
+           FROM behavior_log WHERE ts IS NOT NULL),
+l AS (SELECT *, coalesce(wm >= hour_start + 3600, false) AS is_late FROM t)
+SELECT hour_start, count(*) FILTER (is_late) AS late,
+       count(*) FILTER (NOT is_late AND behavior = 'pv') AS pv_published,
+       count(*) FILTER (behavior = 'pv') AS pv,
+       count(*) FILTER (NOT is_late AND behavior = 'buy') AS buy_published,
+       count(*) FILTER (behavior = 'buy') AS buy,
+       count(DISTINCT user_id) FILTER (NOT is_late) AS users_published,
+       count(DISTINCT user_id) AS users
+FROM l GROUP BY hour_start HAVING count(*) FILTER (is_late) > 0
+"""

@@ -158,3 +158,30 @@ SELECT id, min(ts) AS window_start, max(ts) + 3000 AS window_end, count(*) AS n,
        list(seq ORDER BY seq) AS seqs, list(vc ORDER BY seq) AS vcs
 FROM s GROUP BY id, sn
 """
+
+
+def wall_clock_sessions(readings: DataFrame, gap: int = 3000,
+                        target_rows: int = ordered.DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Sessions of readings by when they arrive, ended by more than ``gap`` of silence.
+
+    Logs carry no arrival times. The clock is the newest reading time seen so far,
+    over all sensors, so it never runs backwards.
+    """
+    clocked = ordered.running(readings, None, "seq", {"clock": ("max", F.col("ts"))},
+                              target_rows=target_rows)
+    d = ordered.neighbors(clocked.select("id", "seq", "clock"), "id", "seq", ["seq", "clock"],
+                          opens=lambda p, c: c["clock"] - p["clock"] > gap, target_rows=target_rows)
+    return d.groupBy("id", "seg_start").agg(
+        F.min("clock").alias("window_start"), (F.max("clock") + gap).alias("window_end"),
+        F.count("*").alias("n"), F.sort_array(F.collect_list("seq")).alias("seqs")).drop("seg_start")
+
+
+WALL_CLOCK_SESSIONS_SQL = """
+WITH c AS (SELECT id, seq, max(ts) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS clock
+           FROM sensor_readings),
+p AS (SELECT *, lag(clock) OVER (PARTITION BY id ORDER BY seq) AS before FROM c),
+s AS (SELECT *, sum(CASE WHEN clock - before <= 3000 THEN 0 ELSE 1 END) OVER (
+        PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS part FROM p)
+SELECT id, min(clock) AS window_start, max(clock) + 3000 AS window_end, count(*) AS n,
+       list(seq ORDER BY seq) AS seqs FROM s GROUP BY id, part
+"""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from ebbflow import jobs
-from ebbflow.operators import alerts, fraud, journeys, topics, traffic
+from ebbflow.operators import alerts, fraud, journeys, lateness, topics, traffic, windows
 from ebbflow.tables import load
 from tests.conftest import assert_same, duck
 
@@ -21,6 +21,12 @@ from tests.conftest import assert_same, duck
     (jobs.install_cohort_retention, journeys.COHORT_RETENTION_SQL),
     (jobs.next_item_paths, journeys.NEXT_ITEMS_SQL),
     (jobs.sensor_spike_report, alerts.SPIKES_SQL),
+    (jobs.stuck_sensor_report, alerts.STUCK_SENSORS_SQL),
+    (jobs.revised_traffic_hours, traffic.REVISED_HOURS_SQL),
+    (jobs.app_installed_base, journeys.INSTALLED_BASE_SQL),
+    (jobs.bought_together, journeys.BOUGHT_TOGETHER_SQL),
+    (jobs.log_delay_profile, lateness.DELAY_PROFILE_SQL),
+    (jobs.wall_clock_sensor_sessions, windows.WALL_CLOCK_SESSIONS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, job, sql, folder):
@@ -41,6 +47,9 @@ def test_small_ranges_change_nothing(spark, sf_small):
          journeys.SUSPECT_LOGINS_SQL),
         (topics.committed_messages(log("topic_log"), target_rows=9), topics.COMMITTED_MESSAGES_SQL),
         (alerts.spikes(log("sensor_readings"), target_rows=50), alerts.SPIKES_SQL),
+        (alerts.stuck_sensors(log("sensor_readings"), target_rows=50), alerts.STUCK_SENSORS_SQL),
+        (journeys.installed_base(log("marketing_log"), target_rows=5), journeys.INSTALLED_BASE_SQL),
+        (windows.wall_clock_sessions(log("sensor_readings"), target_rows=50), windows.WALL_CLOCK_SESSIONS_SQL),
     ]:
         assert_same(df, sql, sf_small)
 
@@ -67,3 +76,45 @@ def test_delay_quantiles_close_to_exact(spark, sf_mid):
             high = np.searchsorted(ds, v, side="right") / len(ds)
             eps = 0.01 + 1.0 / len(ds)
             assert low - eps <= q <= high + eps
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_account_rings_match_merging_by_hand(spark, data_root, folder):
+    ring, first = {}, {}
+
+    def root(user):
+        while ring.setdefault(user, user) != user:
+            user = ring[user]
+        return user
+
+    for ip, ts, user in duck("SELECT ip, ts, user_id FROM login_log WHERE event_type = 'success' "
+                             "AND ip IS NOT NULL AND ts IS NOT NULL AND user_id IS NOT NULL",
+                             f"{data_root}/{folder}"):
+        low, high = sorted((root(user), root(first.setdefault((ip, ts // 86400), user))))
+        ring[high] = low
+    sizes = {}
+    for user in ring:
+        sizes.setdefault(root(user), []).append(user)
+    want = sorted((u, r, len(users)) for r, users in sizes.items() for u in users if len(users) > 1)
+    assert sorted(map(tuple, jobs.account_rings(spark, f"{data_root}/{folder}").collect())) == want
+
+
+def test_small_reports_by_hand(spark):
+    """Rows made up for the test."""
+    readings = spark.createDataFrame([(1, "a", 0, 5), (2, "a", 4_000_000, 5), (3, "a", 4_000_000, 5),
+                                      (4, "a", 5_000_000, 6), (5, "a", 8_599_999, 6)],
+                                     "seq long, id string, ts long, vc int")
+    assert [tuple(r) for r in alerts.stuck_sensors(readings).select(
+        "id", "start_ts", "end_ts", "vc", "readings", "longest_gap_ms").collect()] == [
+        ("a", 0, 4_000_000, 5, 2, 4_000_000)]
+    clocks = spark.createDataFrame([(i, "a", t, 1) for i, t in enumerate([1000, 5000, 2000, 8001])],
+                                   readings.schema)
+    assert sorted(map(tuple, windows.wall_clock_sessions(clocks).collect())) == [
+        ("a", 1000, 4000, 1, [0]), ("a", 5000, 8000, 2, [1, 2]), ("a", 8001, 11001, 1, [3])]
+    day = 86_400_000
+    apps = spark.createDataFrame([(1, 7, "uninstall", "x", 0), (2, 7, "install", "x", 1), (3, 7, "install", "y", 2),
+                                  (4, 7, "uninstall", "y", day), (5, 8, "install", None, day)],
+                                 "seq long, user_id long, behavior string, channel string, ts long")
+    assert sorted((str(r.day), r.channel or "", r.gained, r.lost, r.installed)
+                  for r in journeys.installed_base(apps).collect()) == [
+        ("1970-01-01", "x", 1, 0, 1), ("1970-01-02", "", 1, 0, 1), ("1970-01-02", "x", 0, 1, 0)]
