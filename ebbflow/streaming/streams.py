@@ -17,7 +17,7 @@ import os
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -661,6 +661,81 @@ def start_numbered(rows: DataFrame, out: str, name: str, order: str = "seq",
     return _start(rows.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger)
 
 
+def start_lines(spark: SparkSession, path: str, out: str, checkpoint: str | None = None,
+                max_files_per_trigger: int | None = None,
+                trigger: dict | None = None) -> StreamingQuery:
+    """Number the lines of a growing folder of text files, from 0, into ``out/rows``.
+
+    Text files carry no ``seq``. Here lines get one by file time, file name and
+    place in the file, going on across micro-batches and restarts; a replayed batch
+    gives the same numbers. Jobs over lines follow what :func:`numbered_lines` reads.
+    """
+    checkpoint = checkpoint_for(spark, "lines", checkpoint)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    place = ["file_modification_time", "file_path", "file_block_start"]
+    lines = reader.text(path).select(F.col("value").alias("line"), *(f"_metadata.{p}" for p in place))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        before = _carried(spark, out, batch_id) or 0
+        batch = batch.withColumn("_row", F.monotonically_increasing_id()).persist()
+        numbered = ordered.row_number(batch, None, [*place, "_row"], "seq")
+        write_batch(numbered.select((F.col("seq") + (before - 1)).alias("seq"), "line"),
+                    os.path.join(out, "rows"), batch_id)
+        _carry(spark, out, batch_id, before + batch.count())
+        batch.unpersist()
+
+    return _start(lines.writeStream.foreachBatch(sink), checkpoint, trigger)
+
+
+def numbered_lines(spark: SparkSession, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of ``seq, line`` from the folder that :func:`start_lines` writes to."""
+    reader = spark.readStream.schema("seq long, line string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(os.path.join(out, "rows", "batch=*"))
+
+
+def start_visitor_panes(behavior: DataFrame, out: str, slide: int = traffic.HOUR,
+                        checkpoint: str | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep how many users were first seen in each hour, for :func:`with_all_visitors`.
+
+    State is one number for each user. A view that arrives late but is the user's
+    earliest moves the user to its hour: one more there, one less where it was.
+    """
+    checkpoint = checkpoint_for(behavior.sparkSession, "visitor_panes", checkpoint)
+
+    def step(rows, state):
+        pane = int(rows["ts"].min() // slide * slide)
+        if state and state[0] <= pane:
+            return pd.DataFrame({"pane": [], "n": []}), state
+        moved = [(pane, 1)] + ([(state[0], -1)] if state else [])
+        return pd.DataFrame(moved, columns=["pane", "n"]), (pane,)
+
+    moves = keyed_scan(traffic.page_views(behavior).where(F.col("ts").isNotNull()), ["user_id"],
+                       ["seq"], step, "pane long, n long", "pane long")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.groupBy("pane").agg(F.sum("n").alias("n")), out, batch_id)
+
+    return _start(moves.writeStream.outputMode("append").foreachBatch(sink), checkpoint, trigger)
+
+
+def with_all_visitors(windows: DataFrame, panes: DataFrame) -> DataFrame:
+    """Add ``cum_uv``, the users seen before each window's end, to closed windows.
+
+    ``panes`` is what :func:`start_visitor_panes` has written so far. Both tables have
+    few rows for each hour, so their running total is one small window.
+    """
+    changes = panes.select(F.col("pane").alias("at"), "n").unionByName(
+        windows.select((F.col("window_end") - 1).alias("at"), F.lit(0).cast("long").alias("n")))
+    upto = changes.groupBy("at").agg(F.sum("n").alias("n")).select(
+        (F.col("at") + 1).alias("window_end"), F.sum("n").over(Window.orderBy("at")).alias("cum_uv"))
+    return windows.join(upto, "window_end").select(*windows.columns, "cum_uv")
+
+
 def first_views(behavior: DataFrame) -> DataFrame:
     """Each viewer once, with the ``seq`` of the first view."""
     def step(rows, state):

@@ -572,3 +572,52 @@ def test_wall_clock_alert_stream_fires(spark):
     finally:
         q.stop()
     assert [r.id for r in rows] == ["s"]
+
+
+def test_text_files_feed_the_jobs_over_lines(spark):
+    """Lines keep their order over files, batches and a restart."""
+    from ebbflow.operators import text
+    source, out, numbers, counting, counts = (scratch() for _ in range(5))
+    lines = [f"a b{i % 7} a,{i}" for i in range(90)]
+
+    def more(file, part):
+        path = os.path.join(source, f"{file}.txt")
+        with open(path, "w") as f:
+            f.write("\n".join(part) + "\n")
+        os.utime(path, (1_000_000 + file, 1_000_000 + file))
+
+    def follow():
+        run(streams.start_lines(spark, source, out, numbers, max_files_per_trigger=2))
+        run(streams.running_word_counts(streams.numbered_lines(spark, out, 1)).writeStream.format(
+            "parquet").option("path", counts).option("checkpointLocation", counting).trigger(
+            availableNow=True).start())
+
+    for file in range(5):
+        more(file, lines[file * 10:file * 10 + 10])
+    follow()
+    more(7, lines[50:])
+    follow()
+    want = spark.createDataFrame(list(enumerate(lines)), "seq long, line string")
+    got = spark.read.parquet(f"{out}/rows").select("seq", "line")
+    assert sorted(map(tuple, got.collect())) == list(enumerate(lines))
+    assert normalise(spark.read.parquet(counts).collect()) == normalise(
+        text.running_word_count(want).collect())
+    log = scratch()
+    run(streams.start_token_log(streams.numbered_lines(spark, out), log, scratch()))
+    assert normalise(spark.read.parquet(log).collect()) == normalise(text.token_log(want).collect())
+
+
+def test_cumulative_visitors_match_batch_after_a_restart(spark, sf_small):
+    out, ck = scratch(), scratch()
+    source = chunked(sf_small, "behavior_log", 6)
+    last = os.path.join(source, "part-0005.parquet")
+    held = os.path.join(scratch(), "part.parquet")
+    os.rename(last, held)
+    for _ in range(2):
+        run(streams.start_visitor_panes(load_stream(
+            spark, source, "behavior_log", max_files_per_trigger=2), out, checkpoint=ck))
+        if os.path.exists(held):
+            os.rename(held, last)
+    want = jobs.windowed_unique_visitors(spark, sf_small)
+    got = streams.with_all_visitors(want.drop("cum_uv"), spark.read.parquet(out))
+    assert normalise(got.collect()) == normalise(want.collect())
