@@ -7,7 +7,7 @@ late they arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbflow.functions.time import day_of_millis, day_of_seconds, is_exactly
@@ -191,9 +191,15 @@ def suspect_logins(logins: DataFrame, behavior: DataFrame, gap: int = 2, fails:
         (F.count("*") - 1).alias("fails"))
         .where(is_exactly("last.event_type", "success") & (F.col("fails") >= fails))
         .select("last.seq", "user_id", "last.ip", "last.ts", "fails"))
+    # Joined by stretches of time too, so a busy account's purchases part company.
+    def stretch(ts: Column) -> Column:
+        return F.floor(ts / within)
+
     buys = behavior.where(is_exactly("behavior", "buy")).select(
-        F.col("user_id").alias("_user"), F.col("ts").alias("_ts"))
-    return (suspects.join(buys, (F.col("user_id") == F.col("_user"))
+        F.col("user_id").alias("_user"), F.col("ts").alias("_ts"), stretch(F.col("ts")).alias("_at"))
+    near = suspects.withColumn("_near", F.explode(F.array(
+        stretch(F.col("ts")), stretch(F.col("ts")) + 1)))
+    return (near.join(buys, (F.col("user_id") == F.col("_user")) & (F.col("_near") == F.col("_at"))
                           & F.col("_ts").between(F.col("ts"), F.col("ts") + within), "left")
             .groupBy("seq", "user_id", "ip", "ts", "fails").agg(F.count("_ts").alias("buys")))
 

@@ -102,20 +102,12 @@ def window_with_lateness(readings: DataFrame, key: str = "id",
         .alias("_base"),
         F.sort_array(F.collect_list(F.when(state == "admitted", F.col("seq"))))
         .alias("_late"))
-    first = (grouped.where(F.size("_base") > 0)
-             .select(key, "window_start", F.lit(0).alias("firing"),
-                     F.col("_base").alias("seqs")))
-    refire = (grouped.select(key, "window_start", "_base",
-                             "_late", F.posexplode("_late").alias("_i", "_s"))
-              .select(key, "window_start", (F.col("_i") + 1).alias("firing"),
-                      F.concat("_base", F.slice("_late", 1, F.col("_i") + 1))
-                      .alias("seqs")))
-    out = first.unionByName(refire)
-    return out.select(key, F.col("window_start").cast("long"),
-                      (F.col("window_start") + size).cast("long")
-                      .alias("window_end"),
-                      F.col("firing").cast("int"),
-                      F.size("seqs").cast("long").alias("n"), "seqs")
+    fired = F.sequence(F.when(F.size("_base") > 0, 0).otherwise(1), F.size("_late"))
+    firings = grouped.where(F.size("_base") + F.size("_late") > 0).withColumn("firing", F.explode(fired))
+    return firings.select(
+        key, F.col("window_start").cast("long"), (F.col("window_start") + size).cast("long").alias("window_end"),
+        F.col("firing").cast("int"), F.concat("_base", F.slice("_late", 1, F.col("firing"))).alias("seqs")).select(
+        key, "window_start", "window_end", "firing", F.size("seqs").cast("long").alias("n"), "seqs")
 
 
 WINDOW_WITH_LATENESS_SQL = """

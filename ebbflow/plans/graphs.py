@@ -11,9 +11,14 @@ from ebbflow.session import shared_folder
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df``, computed once and kept where every executor can read it.
 
-    Writes at most four files for each core: each file costs the workers a
-    process of its own on some file systems, and small ones are slow to read.
+    What computes the rows runs in as many tasks as it would otherwise. They are then
+    dealt out evenly and written in at most four files for each core: each file costs the
+    workers a process of its own on some file systems, and small ones are slow to read.
     """
+    return _kept(df.hint("rebalance"))
+
+
+def _kept(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).checkpoint()
 
@@ -29,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     chain. A node with very many links only takes part in pre-aggregated
     minima and in joins that Spark can split.
     """
-    edges = checkpointed(
+    edges = _kept(
         links.where("a != b")
         .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
         .distinct())
@@ -47,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 .select("hi", F.col("least").alias("lo")).distinct())
         own = wide.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("least"))
         pairs = wide.join(own, wide["hi"] == own["of"])
-        edges = checkpointed(
+        edges = _kept(
             pairs.select("hi", F.col("least").alias("lo"))
             .union(pairs.where("lo != least").select("lo", "least"))
             .distinct())

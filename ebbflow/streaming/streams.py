@@ -805,7 +805,8 @@ def ordered_scan(df: DataFrame, key: str, extra: dict[str, str], step,
     later rows cannot sort before them any more; then they are handed to
     ``step(key, ready, scan, watermark) -> (rows out, scan, wake_at)`` in
     event-time order. ``wake_at`` asks for a call once the watermark passes
-    that time even if no row arrives, which is how pending timers fire.
+    that time even if no row arrives, which is how pending timers fire. A
+    ``scan`` of None ends the key's state; later rows begin anew.
     Memory per key is the rows within the delay plus the scan state.
     """
     timed = with_event_time(df, delay, unit=unit)
@@ -830,7 +831,11 @@ def ordered_scan(df: DataFrame, key: str, extra: dict[str, str], step,
         out, scan, wake_at = step(group[0], ready.reset_index(drop=True), scan, wm)
         kept = tuple([None if pd.isna(v) else (int(v) if types[c] in
                       ("bigint", "int") else v) for v in keep[c]] for c in cols)
-        state.update(kept + tuple(scan))
+        if scan is None and keep.empty:
+            state.remove()
+            yield out
+            return
+        state.update(kept + tuple(initial if scan is None else scan))
         wakes = ([wake_at] if wake_at is not None else []) + [
             int(t) for t in keep["ts"]]
         if wakes:
@@ -1036,8 +1041,12 @@ def count_windows_stream(readings: DataFrame, size: int = 3,
     return out.withColumn("vcs", F.from_json("vcs", "array<int>"))
 
 
+#: Seconds after which an order without events is forgotten.
+FORGET = 30 * 86_400
+
+
 def order_pattern_stream(orders: DataFrame, within: int = 1800,
-                         delay: str = "1 minute") -> DataFrame:
+                         delay: str = "1 minute", forget: int = FORGET) -> DataFrame:
     """Order events matched against create-then-pay within ``within``.
 
     Emits two kinds of rows per order, in event-time order: ``lone`` pays
@@ -1046,6 +1055,9 @@ def order_pattern_stream(orders: DataFrame, within: int = 1800,
     and ``timeout`` creates not directly followed by such a pay. A create
     times out once the watermark passes its bound or the next row decides
     it. :func:`classify_order_events` turns the union into statuses.
+
+    An order's state goes ``forget`` seconds after its last event. A pay that comes
+    later still counts as one without a create.
     """
     def step(order, ready, scan, wm):
         last_seq, last_ts, last_type, creates, open_create = scan
@@ -1065,16 +1077,16 @@ def order_pattern_stream(orders: DataFrame, within: int = 1800,
             open_create = kind == "create"
             creates = creates or kind == "create"
             last_seq, last_ts, last_type = seq, ts, kind
-        wake = None
-        if open_create:
-            if wm >= last_ts + within:
-                out.append((order, last_seq, last_ts, "timeout", "create"))
-                open_create = False
-            else:
-                wake = last_ts + within
+        if open_create and wm >= last_ts + within:
+            out.append((order, last_seq, last_ts, "timeout", "create"))
+            open_create = False
+        scan, wake = (last_seq, last_ts, last_type, creates, open_create), None
+        if last_ts is not None:
+            wake = last_ts + (within if open_create else forget)
+            scan, wake = (None, None) if wm > wake else (scan, wake)
         frame = pd.DataFrame(out, columns=["order_id", "seq", "ts", "status",
                                            "kind"])
-        return frame, (last_seq, last_ts, last_type, creates, open_create), wake
+        return frame, scan, wake
 
     return ordered_scan(
         orders, "order_id", {"event_type": "string"}, step,
@@ -1245,7 +1257,7 @@ def until_stream(readings: DataFrame, match: str = "sensor_1",
 
 
 def order_session_stream(orders: DataFrame, gap: int = 1800,
-                         delay: str = "1 minute") -> DataFrame:
+                         delay: str = "1 minute", forget: int = FORGET) -> DataFrame:
     """Order sessions closed by event time, with per-order memory.
 
     A session closes when a row comes more than ``gap`` after its last row
@@ -1255,6 +1267,9 @@ def order_session_stream(orders: DataFrame, gap: int = 1800,
     null otherwise; ``kind`` marks sessions led by a create. Whether such a
     session is ``unpaid`` depends on later sessions, so
     :func:`classify_order_sessions` decides it from the emitted sessions.
+
+    An order's state goes ``forget`` seconds after its last event. A pay that comes
+    later still counts as one without a create.
     """
     def step(order, ready, scan, wm):
         start, last, n, first_seq, first_type, remembered = scan
@@ -1289,9 +1304,12 @@ def order_session_stream(orders: DataFrame, gap: int = 1800,
                 n = 0
             else:
                 wake = last + gap
+        scan = (start, last, n, first_seq, first_type, remembered)
+        if not n and last is not None:
+            scan, wake = (None, None) if wm > last + forget else (scan, last + forget)
         frame = pd.DataFrame(out, columns=["order_id", "session_start",
                                            "session_end", "status", "kind"])
-        return frame, (start, last, n, first_seq, first_type, remembered), wake
+        return frame, scan, wake
 
     return ordered_scan(
         orders, "order_id", {"event_type": "string"}, step,

@@ -621,3 +621,17 @@ def test_cumulative_visitors_match_batch_after_a_restart(spark, sf_small):
     want = jobs.windowed_unique_visitors(spark, sf_small)
     got = streams.with_all_visitors(want.drop("cum_uv"), spark.read.parquet(out))
     assert normalise(got.collect()) == normalise(want.collect())
+
+
+@pytest.mark.parametrize("kind", ["order_pattern_stream", "order_session_stream"])
+def test_finished_orders_leave_the_state(spark, sf_small, kind):
+    import pyarrow as pa
+    schema = pq.read_schema(os.path.join(sf_small, "order_log.parquet"))
+    # Made-up far-future event of an extra order, standing for end of input.
+    flush = pa.table({"seq": [10**12], "order_id": [-1], "event_type": ["x"],
+                      "tx_id": [None], "ts": [4_000_000_000]}, schema=schema)
+    stream = load_stream(spark, chunked(sf_small, "order_log", 3, flush), "order_log", max_files_per_trigger=1)
+    query = _memory(getattr(streams, kind)(stream, delay="1 hour"), f"gone_{kind}")
+    run(query)
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(held) > 100 and held[-1] <= 1
