@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbflow.session import checkpoint_dir
+from ebbflow.plans.graphs import checkpointed, connected_components
+from ebbflow.session import shared_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,32 +17,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder the cluster names in ``spark.checkpoint.dir``. Only where none
-    is named, as in a local session, a new temporary folder serves."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_dir(spark) or tempfile.mkdtemp(prefix="ebbflow-"))
-    return context.getCheckpointDir()
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df``, computed once and kept where every executor can read it.
-
-    Writes at most four files for each core: each file costs the workers a
-    process of its own on some file systems, and small ones are slow to read.
-    """
-    _shared_folder(df.sparkSession)
-    return df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism).checkpoint()
-
-
 def written(df: DataFrame) -> DataFrame:
     """``df``, written as Parquet to a new folder of the shared one and read again.
 
     Smaller than a checkpoint where rows are long; the files stay until the
     cluster clears its checkpoint folder.
     """
-    path = f"{_shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -76,36 +57,4 @@ def any_of(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, columns)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node.
-
-    ``links`` has long columns ``a`` and ``b``; direction and repeats don't
-    matter. Returns ``node, root`` for every node that is not its own root.
-    Each round rewires every node towards the smallest neighbour of its
-    neighbours, then towards its own smallest neighbour, until nothing
-    changes; the number of rounds grows with the logarithm of the longest
-    chain. A node with very many links only takes part in pre-aggregated
-    minima and in joins that Spark can split.
-    """
-    edges = checkpointed(
-        links.where("a != b")
-        .select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
-        .distinct())
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast(
-            "decimal(38,0)"))).first()
-        if state == seen or state[0] == 0:
-            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
-        seen = state
-        nearest = (edges.select(F.col("hi").alias("of"), F.col("lo").alias("to"))
-                   .union(edges.select("lo", "lo")).groupBy("of")
-                   .agg(F.min("to").alias("least")))
-        wide = (edges.join(nearest, edges["lo"] == nearest["of"])
-                .select("hi", F.col("least").alias("lo")).distinct())
-        own = wide.groupBy(F.col("hi").alias("of")).agg(F.min("lo").alias("least"))
-        pairs = wide.join(own, wide["hi"] == own["of"])
-        edges = checkpointed(
-            pairs.select("hi", F.col("least").alias("lo"))
-            .union(pairs.where("lo != least").select("lo", "least"))
-            .distinct())
+__all__ = ["any_of", "checkpointed", "connected_components", "numbered", "table", "written"]
