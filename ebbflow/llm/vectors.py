@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ebbflow.llm.common import checkpointed, connected_components, written
 
 #: Fewest and most pivots. Between them, they grow with the root of the largest label.
-PIVOTS = (64, 2048)
+PIVOTS = (32, 2048)
 #: Vectors that each pivot is chosen from.
 SAMPLE = 8
 #: Cosine from which a vector says nothing that a chosen pivot doesn't say.
@@ -145,7 +145,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98, nearest:
     Takes ``vec_id, label, embedding``; returns a row for each of them with
     ``vec_id, n_links, component_id, kept``: the vectors linked directly, the
     smallest ``vec_id`` reachable, and whether that is its own. Two vectors are
-    compared if they share ``shared`` of their ``nearest`` pivots. The pivots are 64 to
+    compared if they share ``shared`` of their ``nearest`` pivots. The pivots are 32 to
     2,048 vectors far from each other, out of 8 times as many, the lowest by a hash;
     all vectors are indexed.
 
