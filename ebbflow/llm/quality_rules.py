@@ -1,7 +1,9 @@
 """Keep documents whose characters and common words look like natural text.
 
 A document's shares of character classes and of common words are compared
-with those of each reference language by Jensen-Shannon distance. All of it is
+with those of each reference language by Jensen-Shannon distance. A text far from
+all of them may be in another language: it is then held to what all languages
+share, letters that form words and a few words that return often. All of it is
 column expressions: one scan, no shuffle.
 """
 
@@ -19,7 +21,7 @@ COMMON_WORDS = {
     "fr": "de la le et les des en un du une que pour est dans qui par sur pas au avec",
     "es": "de la que el en y los se las del un por con no una su para al es lo",
 }
-#: Shares of lower-case letters, capitals, digits, white space, punctuation and
+#: Shares of small letters (and those of scripts without capitals), capitals, digits, white space, punctuation and
 #: all other characters in running text of these languages.
 CLASS_SHARES = [0.795, 0.02, 0.005, 0.16, 0.019, 0.001]
 SPACE = r"[\x20\x09-\x0D]+"
@@ -92,20 +94,44 @@ def _word_distance(words: Column) -> Column:
     return _let(F.sort_array(F.filter(words, lambda w: w.isin(every))), nearest)
 
 
+def _profile_distance(words: Column, ranks: int = 20) -> Column:
+    """Distance of a text's own most frequent words from the shares such words take.
+
+    It needs no reference language: in running text a few words return often and most
+    are rare, unlike in lists (no word returns) or in the same few words over and over.
+    """
+    def lengths(placed: Column) -> Column:
+        starts = F.filter(F.transform(placed, lambda w, i: F.when(
+            (i == 0) | (F.get(placed, i - 1) != w), i)), lambda i: i.isNotNull())
+        return _let(starts, lambda s: F.transform(
+            s, lambda at, i: F.coalesce(F.get(s, i + 1), F.size(placed)) - at))
+
+    counts = _let(F.sort_array(F.transform(words, F.lower)), lengths)
+    top = F.transform(F.slice(F.concat(F.sort_array(counts, asc=False), F.array_repeat(
+        F.lit(0), ranks)), 1, ranks), lambda n: n / F.size(words))
+    shares = [word_share(i + 1) for i in range(ranks)]
+    return _let(top, lambda p: divergence(F.concat(p, F.array(
+        1 - F.aggregate(p, F.lit(0.0), lambda s, x: s + x))), [*shares, 1 - sum(shares)]))
+
+
 def judge(docs: DataFrame, max_class_distance: float = 0.185,
-          max_word_distance: float = 0.33, min_words: int = 25) -> DataFrame:
+          max_word_distance: float = 0.33, max_profile_distance: float = 0.25,
+          min_words: int = 25) -> DataFrame:
     """Measures and verdict of every document.
 
     Returns the columns of ``docs`` as the struct ``row`` with ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``base_failed``, ``class_distance``, ``word_distance`` and ``kept``.
+    ``base_failed``, ``class_distance``, ``word_distance``, ``profile_distance``
+    and ``kept``.
     ``base_failed`` marks texts of fewer than 20 words or with over 30 % of
-    their words in repeated windows. Others are kept unless a distance exceeds
-    its limit. Shares of short texts vary by chance, so the limits rise by
-    5/n and 3.5/n for n words, and texts below ``min_words`` are not held to
-    them. Null texts count as empty and so fail; rows may repeat, and other
-    columns may have any name. Texts in a language without a reference are
-    far from all of them: add its words to ``COMMON_WORDS``.
+    their words in repeated windows. Others are kept unless their characters are
+    far from those of running text, or their common words are far both from every
+    reference language and, by ``profile_distance``, from how often words return in
+    any language. (That distance is null where a reference matches.) So clean texts
+    stay in languages without a reference too. Shares of short texts vary by chance,
+    so in texts of n words the limits rise by 5/n (3.5/n for ``word_distance``), and
+    texts below ``min_words`` are not held to them. Null texts count as empty and so
+    fail; rows may repeat, and other columns may have any name.
     """
     text, rest = F.col("text"), F.col("rest")
     split = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
@@ -113,7 +139,7 @@ def judge(docs: DataFrame, max_class_distance: float = 0.185,
         "row", F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.char_length(text).alias("chars"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        F.regexp_replace(text, r"\p{Ll}+", "").alias("rest"))
+        F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("rest"))
     counted = cut.select(
         "row", "words", "chars", F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -133,11 +159,14 @@ def judge(docs: DataFrame, max_class_distance: float = 0.185,
         ((F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
          ).alias("base_failed"),
         divergence(shares, CLASS_SHARES).alias("class_distance"),
-        F.when(F.col("n_words") > 0, _word_distance(F.col("words"))).alias("word_distance"))
+        F.when(F.col("n_words") > 0, _word_distance(F.col("words"))).alias("word_distance"), "words")
+    strange = F.col("word_distance") > max_word_distance + 3.5 / F.col("n_words")
+    profiled = measured.withColumn("profile_distance", F.when(
+        (F.col("n_words") >= min_words) & strange, _profile_distance(F.col("words")))).drop("words")
     far = (F.col("n_words") >= min_words) & (
         (F.col("class_distance") > max_class_distance + 5 / F.col("n_words"))
-        | (F.col("word_distance") > max_word_distance + 3.5 / F.col("n_words")))
-    return measured.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+        | (F.col("profile_distance") > max_profile_distance + 5 / F.col("n_words")))
+    return profiled.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
 
 
 def keep_natural(docs: DataFrame, **limits: float) -> DataFrame:
