@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,6 +29,24 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_steps(docs: DataFrame, steps: list[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to what the one before it returned, by way of Parquet files.
+
+    A step's files go once the next step has written its own, so only the last
+    ones stay, in the shared folder.
+    """
+    spark = docs.sparkSession
+    path = None
+    for step in steps:
+        earlier, path = path, f"{shared_folder(spark)}/table-{uuid.uuid4()}"
+        step(docs).write.parquet(path)
+        docs = spark.read.parquet(path)
+        if earlier:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(earlier)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return docs
+
+
 def numbered(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """Add a gapless number from 0 to the rows of each group.
 
@@ -57,4 +76,4 @@ def any_of(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, columns)
 
 
-__all__ = ["any_of", "checkpointed", "connected_components", "numbered", "table", "written"]
+__all__ = ["any_of", "checkpointed", "connected_components", "in_steps", "numbered", "table", "written"]
