@@ -6,11 +6,13 @@ documents with all their columns; the last returns their places in batches.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbflow.llm import packing, quality_rules, secrets, simhash, substrings
-from ebbflow.llm.common import table, written
+from ebbflow.llm.common import in_steps, table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -58,7 +60,6 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
-    docs = table(spark, data_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, data_dir))
+    docs = in_steps(table(spark, data_dir, "documents"), [
+        partial(stage, spark, data_dir=data_dir) for _, stage in STAGES[:-1]])
     return STAGES[-1][1](spark, docs, data_dir)
