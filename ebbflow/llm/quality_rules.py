@@ -160,12 +160,13 @@ def judge(docs: DataFrame, max_class_distance: float = 0.185,
          ).alias("base_failed"),
         divergence(shares, CLASS_SHARES).alias("class_distance"),
         F.when(F.col("n_words") > 0, _word_distance(F.col("words"))).alias("word_distance"), "words")
-    strange = F.col("word_distance") > max_word_distance + 3.5 / F.col("n_words")
+    some = F.greatest("n_words", F.lit(1))
+    strange = F.col("word_distance") > max_word_distance + 3.5 / some
     profiled = measured.withColumn("profile_distance", F.when(
         (F.col("n_words") >= min_words) & strange, _profile_distance(F.col("words")))).drop("words")
     far = (F.col("n_words") >= min_words) & (
-        (F.col("class_distance") > max_class_distance + 5 / F.col("n_words"))
-        | (F.col("profile_distance") > max_profile_distance + 5 / F.col("n_words")))
+        (F.col("class_distance") > max_class_distance + 5 / some)
+        | (F.col("profile_distance") > max_profile_distance + 5 / some))
     return profiled.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
 
 
