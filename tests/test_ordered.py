@@ -199,3 +199,24 @@ def test_ranges_keep_their_size_if_most_rows_share_a_time(spark):
     for k, _, low, high in sorted(ends.collect(), key=lambda r: (str(r[0]), r[1])):
         assert low > last.get(k, (-1, -1))
         last[k] = high
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sets_are_built_only_where_a_value_first_appears(spark):
+    df = spark.range(100).selectExpr("id as seq", "'k' as k", "cast(id % 7 as int) as v")
+    for target in (10, 1000):
+        plan = _plan(ordered.running_set(df, "k", "seq", "v", "vals", target))
+        below = plan[plan.index("collect_set("):]
+        assert "Aggregate" in below and below.index("Aggregate") < below.index("Range")
+
+
+def test_rows_that_tie_share_one_set(spark):
+    df = spark.createDataFrame([("a", 1, 5), ("a", 1, 3), ("a", 2, None), (None, 1, 4), (None, 0, None)],
+                               "k string, seq long, v int")
+    for target in (1, 1000):
+        got = ordered.running_set(df, "k", "seq", "v", "vals", target).collect()
+        assert sorted((str(r.k), r.seq, r.vals) for r in got) == [
+            ("None", 0, []), ("None", 1, [4]), ("a", 1, [3, 5]), ("a", 1, [3, 5]), ("a", 2, [3, 5])]
