@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ebbflow.functions.time import floor_to
 from ebbflow.plans import ordered
+from ebbflow.session import shared_folder
 
 T = ordered.DEFAULT_TARGET_ROWS
 
@@ -138,6 +139,7 @@ def delay_profile(logs: Mapping[str, tuple[DataFrame, int]], target_rows: int =
 
     ``logs`` maps a name to the log and the milliseconds in a unit of its ``ts``. The
     quantiles are exact: rows are counted by lag, and the counts summed up in order.
+    The counts are written down once, so the logs are not scanned again for each use.
     """
     rows = reduce(DataFrame.unionByName, (
         log.where(F.col("ts").isNotNull()).select(F.lit(name).alias("log"), "seq", (
@@ -145,7 +147,8 @@ def delay_profile(logs: Mapping[str, tuple[DataFrame, int]], target_rows: int =
     newest = ordered.running(rows, "log", "seq", {"newest": ("max", F.col("ts"))}, exclusive=True,
                              target_rows=target_rows)
     lag = F.greatest(F.coalesce(F.col("newest") - F.col("ts"), F.lit(0)), F.lit(0)).cast("long")
-    counts = newest.groupBy("log", lag.alias("lag")).agg(F.count("*").alias("n"))
+    shared_folder(rows.sparkSession)
+    counts = newest.groupBy("log", lag.alias("lag")).agg(F.count("*").alias("n")).checkpoint()
     summed = ordered.running(counts, "log", "lag", {"upto": ("sum", F.col("n"))}, target_rows=target_rows)
     totals = counts.groupBy("log").agg(
         F.sum("n").alias("total"), F.sum(F.when(F.col("lag") > 0, F.col("n")).otherwise(0)).alias("behind"),

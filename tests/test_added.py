@@ -118,3 +118,10 @@ def test_small_reports_by_hand(spark):
     assert sorted((str(r.day), r.channel or "", r.gained, r.lost, r.installed)
                   for r in journeys.installed_base(apps).collect()) == [
         ("1970-01-01", "x", 1, 0, 1), ("1970-01-02", "", 1, 0, 1), ("1970-01-02", "x", 0, 1, 0)]
+
+
+def test_delay_profile_scans_the_logs_once(spark):
+    log = spark.range(100).selectExpr("id as seq", "id - 9 * int(id % 10 = 0) as ts")
+    profile = lateness.delay_profile({"a": (log, 1000)}, target_rows=30)
+    assert "Range (" not in profile._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in profile.collect()] == [("a", 100, 9, 9, 8000, 8000, 8000)]

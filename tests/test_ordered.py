@@ -220,3 +220,8 @@ def test_rows_that_tie_share_one_set(spark):
         got = ordered.running_set(df, "k", "seq", "v", "vals", target).collect()
         assert sorted((str(r.k), r.seq, r.vals) for r in got) == [
             ("None", 0, []), ("None", 1, [4]), ("a", 1, [3, 5]), ("a", 1, [3, 5]), ("a", 2, [3, 5])]
+
+
+def test_ranges_are_looked_up_by_compiled_code(spark):
+    df = spark.range(1000).selectExpr("id as seq", "'k' as k")
+    assert "lambda" not in _plan(ordered.with_bucket(df, "k", "seq", 10))
